@@ -11,15 +11,18 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "ictaflow") -> SparkSession:
+                  app_name: str = "ictaflow", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and single-machine runs.
 
     ANSI mode stays on (the Spark default); every parse uses try_* functions.
     The web UI is off. Time zone is pinned to UTC so that TIMESTAMP_NTZ
     arithmetic never depends on the machine.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -42,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+        if root and root.startswith("file:"):
+            root = root[len("file:"):]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; pass an explicit output folder "
@@ -58,7 +63,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the configured folder so that
     ``DataFrame.checkpoint()`` writes to the shared location."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(work_root(spark))
 
 
 _SHIPPED: set[str] = set()

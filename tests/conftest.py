@@ -20,13 +20,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from ictaflow.session import local_session, ship_package
-    s = local_session(cores=4, shuffle_partitions=4, app_name="ictaflow-tests")
+    from ictaflow.session import ensure_checkpoint_dir, local_session, ship_package
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s = local_session(cores=4, shuffle_partitions=4, app_name="ictaflow-tests",
+                      checkpoint_dir=work)
     s.sparkContext.setLogLevel("ERROR")
     ship_package(s)
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s.conf.set("spark.checkpoint.dir", work)
-    s.sparkContext.setCheckpointDir(work + "/rdd")
+    ensure_checkpoint_dir(s)
     yield s
 
 
