@@ -20,27 +20,38 @@ from ictaflow.sources.tables import read_table
 
 class Archive:
     def __init__(self, spark: SparkSession, folder: str,
-                 horizon_s: int = labels.DEFAULT_HORIZON_S):
+                 horizon_s: int = labels.DEFAULT_HORIZON_S, listing: DataFrame | None = None):
+        """``listing`` replaces the stored ``tree_files`` table, for example
+        by the part of the listing that has arrived so far; header texts,
+        seizure lines and signal pieces are then limited to listed files."""
         self.spark = spark
         self.folder = folder
         self.horizon_s = horizon_s
+        self._listing = listing
 
     # ---- raw tables ------------------------------------------------------
     @cached_property
     def tree(self) -> DataFrame:
+        if self._listing is not None:
+            return self._listing.select("path", "length", "modified")
         return read_table(self.spark, self.folder, "tree_files")
 
+    def _listed(self, df: DataFrame) -> DataFrame:
+        if self._listing is None:
+            return df
+        return df.join(self.tree.select("path"), "path", "left_semi")
+
     @cached_property
     def head_texts(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "head_texts")
+        return self._listed(read_table(self.spark, self.folder, "head_texts"))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "seizure_lines")
+        return self._listed(read_table(self.spark, self.folder, "seizure_lines"))
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "signal_blocks")
+        return self._listed(read_table(self.spark, self.folder, "signal_blocks"))
 
     @cached_property
     def legacy(self) -> DataFrame:

@@ -332,3 +332,8 @@ FROM (VALUES ('inv'), ('surf')) d(dataset)"""
 UPSERT_RECORDINGS_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE) + """
 SELECT recording_id, patient_id, start_ts, num_samples, sample_freq, num_channels, elec_names, rec_id
 FROM recordings"""
+
+STREAM_CATALOG_FILES_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE) + """
+SELECT recording_id, patient_id, dataset, start_ts, num_samples, sample_freq, num_channels, rec_id,
+       data_file
+FROM recordings"""

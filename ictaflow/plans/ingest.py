@@ -166,7 +166,8 @@ def new_run_id() -> str:
 
 def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
            horizon_s: int = labels.DEFAULT_HORIZON_S, waves: int = 1,
-           max_waves: int | None = None, limit: int = status.MAX_FAILED_FILES) -> dict:
+           max_waves: int | None = None, limit: int = status.MAX_FAILED_FILES,
+           archive: Archive | None = None) -> dict:
     """Run (or resume) the chunk ingest of the archive tables in ``folder``
     into ``out``. Returns a summary dict.
 
@@ -174,7 +175,7 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
     status table and publish nothing. ``max_waves`` stops after that many
     waves (an interrupted run; the next call resumes).
     """
-    a = Archive(spark, folder, horizon_s=horizon_s)
+    a = archive or Archive(spark, folder, horizon_s=horizon_s)
     run_id = new_run_id()
     st = ingest_status(a).cache()
     (status_report(st).write.mode("append").parquet(f"{out}/file_status/run_id={run_id}"))
@@ -184,7 +185,8 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         st.unpersist()
         raise OverLimitError(f"patients over the failure limit: {sorted(over)}")
     fp = patient_fingerprints(a, horizon_s)
-    todo = st.select("patient_id").where(F.col("patient_id").isNotNull()).distinct().join(fp, "patient_id")
+    todo = (st.select("patient_id").unionByName(fp.select("patient_id"))
+            .where(F.col("patient_id").isNotNull()).distinct().join(fp, "patient_id"))
     pub = published(spark, out)
     if pub is not None:
         todo = todo.join(pub.select("patient_id", F.col("fingerprint").alias("_old")), "patient_id", "left")
