@@ -43,10 +43,14 @@ class OverLimitError(RuntimeError):
     """Strict mode: some patient has more failed files than allowed."""
 
 
-def ingest_status(a: Archive) -> DataFrame:
-    """Listing-based file status plus a load failure when the signal pieces
-    do not cover exactly the listed length."""
+def ingest_status(a: Archive, verify_pieces: bool = False) -> DataFrame:
+    """Listing-based file status. With ``verify_pieces`` a file whose signal
+    pieces do not cover exactly its listed length also fails to load; that
+    check reads the whole payload column once more, so it is off by default
+    (the decode refuses any block its pieces do not cover)."""
     st = a.status
+    if not verify_pieces:
+        return st.withColumn("n_windows", F.when(F.col("failed_stage").isNull(), F.col("n_windows")))
     ext = signal.piece_extents(a.blocks).withColumnRenamed("path", "data_file")
     j = st.join(ext, "data_file", "left")
     bad_pieces = (F.col("data_file").isNotNull() & (
@@ -167,7 +171,7 @@ def new_run_id() -> str:
 def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
            horizon_s: int = labels.DEFAULT_HORIZON_S, waves: int = 1,
            max_waves: int | None = None, limit: int = status.MAX_FAILED_FILES,
-           archive: Archive | None = None) -> dict:
+           archive: Archive | None = None, verify_pieces: bool = False) -> dict:
     """Run (or resume) the chunk ingest of the archive tables in ``folder``
     into ``out``. Returns a summary dict.
 
@@ -177,7 +181,7 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
     """
     a = archive or Archive(spark, folder, horizon_s=horizon_s)
     run_id = new_run_id()
-    st = ingest_status(a).cache()
+    st = ingest_status(a, verify_pieces).cache()
     (status_report(st).write.mode("append").parquet(f"{out}/file_status/run_id={run_id}"))
     failures = status.ingest_failures(st, limit)
     over = [r["patient_id"] for r in failures.where("over_limit").select("patient_id").collect()]

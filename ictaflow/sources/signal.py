@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from ictaflow.functions.decimation import overlap_frames, zero_phase
 from ictaflow.functions.joins import broadcast_if_small
 from ictaflow.functions.paths import recording_id_of
+from ictaflow.session import ensure_checkpoint_dir
 
 WINDOW_FRAMES = 256                  # output frames per one-second window
 BLOCK_WINDOWS = 60                   # windows per block (one minute at 256 Hz)
@@ -315,6 +316,10 @@ def decode(blocks_table: DataFrame, plan: DataFrame, mode: str) -> DataFrame:
     """Co-group assigned pieces with block rows (from :func:`block_plan`) and
     decode every block in the given mode."""
     cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
+    # The plan (one small row per block) feeds both the piece routing and the
+    # co-group; checkpointing it once keeps its inputs from being scanned twice.
+    ensure_checkpoint_dir(plan.sparkSession)
+    plan = plan.checkpoint(eager=True)
     geometry = (plan.where(F.col("block_id") == 0)
                 .select("path", "frame_bytes", "block_in", "overlap", "n_blocks"))
     pieces = assign_pieces(blocks_table, geometry)
