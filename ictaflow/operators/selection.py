@@ -43,9 +43,16 @@ def selection_size(selected: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> D
             .withColumn("n_pages", F.expr(f"CAST((n_rows + {page_size - 1}) DIV {page_size} AS BIGINT)")))
 
 
+def ordinals(selected: DataFrame, order_col: str = "id") -> DataFrame:
+    """(order_col, ordinal) of a selection: only the key column is sorted,
+    checkpointed and numbered, never the payloads."""
+    return with_ordinal(selected.select(order_col), [order_col])
+
+
 def numbered(selected: DataFrame, order_col: str = "id") -> DataFrame:
-    """Selection with its 0-based ``ordinal`` in ``order_col`` order."""
-    return with_ordinal(selected, [order_col])
+    """Selection with its 0-based ``ordinal`` in ``order_col`` order (the
+    narrow ordinal table joined back on the key)."""
+    return selected.join(ordinals(selected, order_col), order_col)
 
 
 def page(numbered_sel: DataFrame, k: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -54,6 +61,21 @@ def page(numbered_sel: DataFrame, k: int, page_size: int = DEFAULT_PAGE_SIZE) ->
     return numbered_sel.where((F.col("ordinal") >= lo) & (F.col("ordinal") < lo + page_size))
 
 
+def page_of(selected: DataFrame, k: int, page_size: int = DEFAULT_PAGE_SIZE,
+            order_col: str = "id") -> DataFrame:
+    """Page k of a selection reading only that page's rows: the narrow
+    ordinals give the page's key range, which becomes a scan filter, and the
+    page's (at most ``page_size``) ordinals are broadcast back."""
+    lo = k * page_size
+    ords = ordinals(selected, order_col).where(
+        (F.col("ordinal") >= lo) & (F.col("ordinal") < lo + page_size))
+    bounds = ords.agg(F.min(order_col).alias("a"), F.max(order_col).alias("b")).first()
+    if bounds["a"] is None:
+        return selected.where(F.lit(False)).withColumn("ordinal", F.lit(None).cast("bigint"))
+    rows = selected.where(F.col(order_col).between(bounds["a"], bounds["b"]))
+    return rows.join(F.broadcast(ords), order_col)
+
+
 def page_order(numbered_sel: DataFrame, seed: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """page_id -> page_rank: a permutation of page ids ordered by a seeded
     hash of the page id (ties by page id), the same in every epoch and run."""

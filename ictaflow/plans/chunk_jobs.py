@@ -18,6 +18,11 @@ from ictaflow.plans.catalog_reports import window_label_counts as _window_label_
 from ictaflow.session import fresh_dir
 
 CHUNK_PARTITIONS = ["patient_id", "seizure_state", "data_type"]
+ROWS_PER_FILE = 200_000       # about 100 MB of 64-value chunks per output file
+
+
+def _n_files(df: DataFrame) -> int:
+    return max(1, -(-df.count() // ROWS_PER_FILE))
 LEGACY_COLUMNS = ["id", "patient_id", "seizure_state", "data_type", "data"]
 
 
@@ -66,7 +71,7 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
             valid = (checked.where(F.size("reasons") == 0)
                      .select("id", "patient_id", "seizure_state", "data_type",
                              payloads.unpack_values(F.col("data")).alias("values")))
-            (valid.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), *CHUNK_PARTITIONS, "id")
+            (valid.repartitionByRange(_n_files(valid), *CHUNK_PARTITIONS, "id")
              .write.mode("append").partitionBy(*CHUNK_PARTITIONS)
              .parquet(f"{out}/chunks/range={k}"))
             (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")
@@ -175,7 +180,7 @@ def relayout_chunks(spark: SparkSession, folder: str, layout: str = "patient_sta
     legacy = Archive(spark, folder).legacy.select(F.col("id").cast("bigint").alias("id"),
                                                   "patient_id", "seizure_state", "data_type", "data")
     run = versions.new_run_id()
-    n = max(1, spark.sparkContext.defaultParallelism)
+    n = _n_files(legacy)
     versions.write_version(legacy.repartitionByRange(n, *cols, "id").sortWithinPartitions(*cols, "id"),
                            out, "chunks", run, partition_by=cols)
     versions.publish(spark, out, ["chunks"], run)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ictaflow.functions.joins import broadcast_if_small
 from ictaflow.operators import payloads, selection, stats
 from ictaflow.plans.archive import Archive
 from ictaflow.plans.catalog_reports import busiest_patient
@@ -67,9 +68,8 @@ def page_chunks(spark: SparkSession, folder: str, page_no: int = 0,
                 types=None, patient_id: int | None = None) -> DataFrame:
     """Page ``page_no`` of a selection in id order."""
     sel = selection.select_chunks(Archive(spark, folder).legacy, patient_id, states, types)
-    num = selection.numbered(sel.select("id", "seizure_state", "data_type", "data"))
-    return selection.page(num, page_no, page_size).select(
-        "ordinal", "id", "seizure_state", "data_type", "data")
+    pg = selection.page_of(sel.select("id", "seizure_state", "data_type", "data"), page_no, page_size)
+    return pg.select("ordinal", "id", "seizure_state", "data_type", "data")
 
 
 def shuffle_pages(spark: SparkSession, folder: str, seed: int = 0,
@@ -77,7 +77,7 @@ def shuffle_pages(spark: SparkSession, folder: str, seed: int = 0,
                   types=None) -> DataFrame:
     """Seeded permutation of the pages of a selection, rows kept in place."""
     sel = selection.select_chunks(Archive(spark, folder).legacy, None, states, types)
-    return selection.shuffle_pages(selection.numbered(sel.select("id")), seed, page_size)
+    return selection.shuffle_pages(selection.ordinals(sel), seed, page_size)
 
 
 def training_batches(spark: SparkSession, folder: str, batch_size: int = selection.DEFAULT_BATCH_SIZE,
@@ -115,15 +115,47 @@ def legacy_duplicate_chunks(spark: SparkSession, folder: str) -> DataFrame:
     ids of one duplicate set, which the report has to list anyway.
     """
     c = Archive(spark, folder).legacy
-    keys = ["patient_id", "seizure_state", "data_type", "data"]
-    g = (c.groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("n_copies"), F.min("id").alias("keep_id"),
-              F.array_sort(F.collect_list("id")).alias("ids"))
-         .where(F.col("n_copies") >= 2))
+    g = (duplicate_sets(c).groupBy("keep_id", "patient_id", "seizure_state", "data_type")
+         .agg(F.count(F.lit(1)).alias("n_copies"),
+              F.array_sort(F.collect_list("id")).alias("ids")))
     return g.select("keep_id", "patient_id", "seizure_state", "data_type", "n_copies",
                     F.slice("ids", 2, F.size("ids")).alias("dup_ids"))
 
 
+def duplicate_sets(chunks: DataFrame) -> DataFrame:
+    """(id, keep_id, keys) for every chunk that has an exact copy.
+
+    Sets are found by grouping the key columns with a SHA-256 of the payload
+    (partial aggregation keeps only one small row per set and task, however
+    large a set is); each set also keeps the payload of its smallest id.
+    Members are then matched to their set (broadcast when the set table is
+    small, otherwise a shuffle join that AQE splits for skew) and kept only
+    when their bytes equal the set's payload exactly; nulls equal nulls.
+    """
+    keys = ["patient_id", "seizure_state", "data_type"]
+    h = chunks.withColumn("_h", F.sha2("data", 256))
+    sets = (h.groupBy(*keys, "_h")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("keep_id"),
+                 F.min_by("data", "id").alias("_rep"))
+            .where(F.col("_n") >= 2).drop("_n"))
+    s = broadcast_if_small(sets.select(*[F.col(k).alias("s_" + k) for k in keys],
+                                       F.col("_h").alias("s_h"), "keep_id", "_rep"))
+    cond = None
+    for k in keys + ["_h"]:
+        c = h[k].eqNullSafe(s["s_" + k if k != "_h" else "s_h"])
+        cond = c if cond is None else cond & c
+    m = h.join(s, cond).where(F.col("data").eqNullSafe(F.col("_rep")))
+    return m.select("id", "keep_id", *keys)
+
+
+def legacy_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Long form of the duplicate report: one row per redundant copy with
+    the id it duplicates; no row ever holds a whole set of copies."""
+    d = duplicate_sets(Archive(spark, folder).legacy)
+    return d.where(F.col("id") != F.col("keep_id")).select(
+        "keep_id", F.col("id").alias("dup_id"), "patient_id", "seizure_state", "data_type")
+
+
 def find_unexpected_patients(spark: SparkSession, folder: str, allow_list=None) -> DataFrame:
     """Distinct chunk patients not on the allow-list of ``pat_N`` names
     (default: the patient folders of the archive)."""
