@@ -163,3 +163,81 @@ def approx_value_quantiles(spark: SparkSession, folder: str, probs=(0.01, 0.5, 0
         rank = F.greatest(F.lit(1), F.ceil(F.col("n") * p))
         aggs.append(F.min(F.when(F.col("cum") >= rank, F.col("value"))).cast("double").alias(name))
     return h.groupBy("dataset", "data_type").agg(*aggs)
+
+
+def _window_check(stored, recomputed):
+    """Co-group function: one window's stored channel rows against that
+    window recomputed from the raw signal. For each stored row: the largest
+    absolute difference to its own recomputed channel and the recomputed
+    channel it is closest to."""
+    import numpy as np
+    import pyarrow as pa
+
+    if stored.num_rows == 0 or recomputed.num_rows == 0:
+        return _CHECK_ARROW.empty_table()
+    frames = np.array(recomputed.column("frames")[0].as_py(), dtype=np.float64)    # (256, C)
+    ch = np.asarray(stored.column("channel_idx").to_numpy(), dtype=np.int64)
+    vals = np.array(stored.column("values").to_pylist(), dtype=np.float64)         # (n, 256)
+    if vals.ndim != 2 or vals.shape[1] != frames.shape[0]:
+        vals = np.full((len(ch), frames.shape[0]), np.nan)
+    diff = np.abs(vals[:, :, None] - frames[None, :, :]).max(axis=1)               # (n, C)
+    own = diff[np.arange(len(ch)), np.clip(ch, 0, frames.shape[1] - 1)]
+    filled = np.where(np.isnan(diff), np.inf, diff)
+    best = filled.min(axis=1)
+    # identical channels (a flat or shared signal) tie; the own channel wins ties
+    closest = np.where(own <= best, ch, filled.argmin(axis=1))
+    n = len(ch)
+    rid = stored.column("recording_id")[0].as_py()
+    cidx = int(stored.column("chunk_idx")[0].as_py())
+    return pa.table({
+        "recording_id": pa.array([rid] * n, pa.string()),
+        "chunk_idx": pa.array([cidx] * n, pa.int32()),
+        "channel_idx": pa.array(ch.astype(np.int32)),
+        "max_abs_diff": pa.array(own, pa.float64()),
+        "closest_channel": pa.array(closest.astype(np.int32)),
+        "matches": pa.array((closest == ch) & (own <= _TOLERANCE))}, schema=_CHECK_ARROW)
+
+
+_TOLERANCE = 1e-9
+
+
+def _check_schemas():
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    spark_schema = T.StructType([
+        T.StructField("recording_id", T.StringType()), T.StructField("chunk_idx", T.IntegerType()),
+        T.StructField("channel_idx", T.IntegerType()), T.StructField("max_abs_diff", T.DoubleType()),
+        T.StructField("closest_channel", T.IntegerType()), T.StructField("matches", T.BooleanType())])
+    arrow_schema = pa.schema([("recording_id", pa.string()), ("chunk_idx", pa.int32()),
+                              ("channel_idx", pa.int32()), ("max_abs_diff", pa.float64()),
+                              ("closest_channel", pa.int32()), ("matches", pa.bool_())])
+    return spark_schema, arrow_schema
+
+
+_CHECK_SPARK, _CHECK_ARROW = _check_schemas()
+
+
+def check_payloads_against_signal(spark: SparkSession, folder: str, stored: DataFrame) -> DataFrame:
+    """Per stored chunk row: its largest difference to the same channel of
+    the window recomputed from the raw signal, the recomputed channel it is
+    closest to, and ``matches`` (closest is its own channel, within 1e-9).
+    A row whose values came from another channel, as when a time-major
+    buffer is cut per channel, shows up as not matching.
+
+    Stored rows and recomputed windows are co-grouped by (recording,
+    window): each group holds one window's channels, bounded by the channel
+    count.
+    """
+    a = Archive(spark, folder)
+    good, _ = filter_files(a)
+    windows = signal.decode(a.blocks, signal.block_plan(good), "windows")
+    s = stored.select("recording_id", "chunk_idx", "channel_idx", "values")
+    g = s.groupBy("recording_id", "chunk_idx").cogroup(windows.groupBy("recording_id", "chunk_idx"))
+    return g.applyInArrow(_window_check, _CHECK_SPARK)
+
+
+def payload_to_signal_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the archive, then check every stored chunk against the raw
+    signal it came from."""
+    from ictaflow.plans.ingest import ingest_recordings
+    return check_payloads_against_signal(spark, folder, ingest_recordings(spark, folder))

@@ -197,12 +197,12 @@ def decode_block(mode: str):
                 "frame_idx": pa.array(np.arange(core_lo, core_hi, dtype=np.int64)),
                 "samples": _list_array(part.reshape(-1), c, n, pa.int32())})
         q = int(b["q"])
-        y = zero_phase(frames.astype(np.float64), q, at_start=in_lo == 0,
-                       at_end=int(b["in_hi"]) == int(b["n_frames"]))
         first = -(-core_lo // q) * q                    # first kept input frame
         keep = np.arange(first, core_hi, q)
-        y = y[keep - in_lo]
         j0 = first // q
+        y = zero_phase(frames.astype(np.float64), q, at_start=in_lo == 0,
+                       at_end=int(b["in_hi"]) == int(b["n_frames"]))
+        y = y[keep - in_lo]
         if mode != "decimated":
             y = _normalize(y)
         n = y.shape[0]

@@ -147,3 +147,22 @@ def test_channel_stats_match_numpy(spark, built):
         assert r["n_zero"] == (x == 0).sum()
     flat = {r["recording_id"].rsplit("/", 1)[1] for r in signal_jobs.flat_channels(spark, folder).collect()}
     assert flat == {"d_0000"}
+
+
+def test_payload_check_flags_mixed_channels(spark, built, work_dir):
+    folder, _ = built
+    out = tempfile.mkdtemp(prefix="check-", dir=work_dir)
+    stored = ingest.ingest_recordings(spark, folder, out=out)
+    ok = signal_jobs.check_payloads_against_signal(spark, folder, stored)
+    assert ok.count() == stored.count() and ok.where(~F.col("matches")).count() == 0
+    # rows carrying the next channel's values, as a per-channel cut of an
+    # interleaved buffer would produce
+    nxt = stored.select("recording_id", "chunk_idx", F.col("channel_idx").alias("src"), "values")
+    mixed = (stored.drop("values").join(
+        nxt, (stored["recording_id"] == nxt["recording_id"]) & (stored["chunk_idx"] == nxt["chunk_idx"])
+        & (nxt["src"] == (stored["channel_idx"] + 1) % 3)).select(
+        stored["recording_id"], stored["chunk_idx"], "channel_idx", "values")
+        .where(F.col("recording_id").startswith("inv/pat_12/adm_1/rec_0/")))
+    bad = signal_jobs.check_payloads_against_signal(spark, folder, mixed)
+    assert bad.count() == mixed.count() > 0
+    assert bad.where(F.col("matches")).count() == 0
