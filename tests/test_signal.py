@@ -157,12 +157,13 @@ def test_payload_check_flags_mixed_channels(spark, built, work_dir):
     assert ok.count() == stored.count() and ok.where(~F.col("matches")).count() == 0
     # rows carrying the next channel's values, as a per-channel cut of an
     # interleaved buffer would produce
-    nxt = stored.select("recording_id", "chunk_idx", F.col("channel_idx").alias("src"), "values")
-    mixed = (stored.drop("values").join(
-        nxt, (stored["recording_id"] == nxt["recording_id"]) & (stored["chunk_idx"] == nxt["chunk_idx"])
-        & (nxt["src"] == (stored["channel_idx"] + 1) % 3)).select(
-        stored["recording_id"], stored["chunk_idx"], "channel_idx", "values")
-        .where(F.col("recording_id").startswith("inv/pat_12/adm_1/rec_0/")))
+    first = stored.where(F.col("recording_id").startswith("inv/pat_12/adm_1/rec_0/"))
+    nxt = first.select(F.col("recording_id").alias("r"), F.col("chunk_idx").alias("k"),
+                       ((F.col("channel_idx") + 2) % 3).alias("channel_idx"), "values")
+    mixed = (first.select("recording_id", "chunk_idx", "channel_idx")
+             .join(nxt, (F.col("recording_id") == F.col("r")) & (F.col("chunk_idx") == F.col("k"))
+                   & ((first["channel_idx"]) == nxt["channel_idx"]))
+             .select("recording_id", "chunk_idx", first["channel_idx"], "values"))
     bad = signal_jobs.check_payloads_against_signal(spark, folder, mixed)
     assert bad.count() == mixed.count() > 0
     assert bad.where(F.col("matches")).count() == 0
