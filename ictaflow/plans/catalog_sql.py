@@ -337,3 +337,39 @@ STREAM_CATALOG_FILES_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE) + """
 SELECT recording_id, patient_id, dataset, start_ts, num_samples, sample_freq, num_channels, rec_id,
        data_file
 FROM recordings"""
+
+BUSIEST_SEIZURE_PATIENT = """(SELECT patient_id FROM seizures WHERE patient_id IS NOT NULL
+   GROUP BY patient_id ORDER BY count(*) DESC, patient_id LIMIT 1)"""
+
+APPEND_SEIZURES_SQL = _with(SEIZURE_PARSE_CTE) + f""",
+target AS (SELECT path FROM seizures WHERE patient_id = {BUSIEST_SEIZURE_PATIENT}
+           GROUP BY path ORDER BY count(*) DESC, path LIMIT 1),
+current_max AS (SELECT coalesce(max(seizure_seq), 0) AS m FROM seizures
+                WHERE patient_id = {BUSIEST_SEIZURE_PATIENT})
+SELECT patient_id, seizure_seq, onset_ts, offset_ts, onset_sample, offset_sample FROM seizures
+UNION ALL
+SELECT {BUSIEST_SEIZURE_PATIENT},
+       CAST((SELECT m FROM current_max) + row_number() OVER (ORDER BY line_no) AS INTEGER),
+       onset_ts, offset_ts, onset_sample, offset_sample
+FROM seizures WHERE path = (SELECT path FROM target)"""
+
+RELABEL_PATIENT_CHUNKS_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_CTE,
+                                   STATUS_CTE) + f""",
+p AS (SELECT {BUSIEST_SEIZURE_PATIENT} AS patient_id),
+cutoff AS (SELECT max(line_no) AS n FROM seizures WHERE patient_id = (SELECT patient_id FROM p)),
+w AS (SELECT * FROM windows WHERE patient_id = (SELECT patient_id FROM p)),
+lab AS (
+  SELECT w.recording_id, w.chunk_idx, w.patient_id,
+    CASE WHEN EXISTS (SELECT 1 FROM seizures s WHERE s.patient_id = w.patient_id AND s.line_no < (SELECT n FROM cutoff)
+                      AND s.onset_ts <= w.end_ts AND s.offset_ts >= w.start_ts) THEN 1
+         WHEN EXISTS (SELECT 1 FROM seizures s WHERE s.patient_id = w.patient_id AND s.line_no < (SELECT n FROM cutoff)
+                      AND s.onset_ts >= w.end_ts AND s.onset_ts - INTERVAL 3600 SECOND <= w.end_ts) THEN 2
+         ELSE 0 END AS old_state,
+    CASE WHEN EXISTS (SELECT 1 FROM seizures s WHERE s.patient_id = w.patient_id
+                      AND s.onset_ts <= w.end_ts AND s.offset_ts >= w.start_ts) THEN 1
+         WHEN EXISTS (SELECT 1 FROM seizures s WHERE s.patient_id = w.patient_id
+                      AND s.onset_ts >= w.end_ts AND s.onset_ts - INTERVAL 3600 SECOND <= w.end_ts) THEN 2
+         ELSE 0 END AS new_state
+  FROM w
+)
+SELECT recording_id, chunk_idx, patient_id, old_state, new_state FROM lab WHERE old_state <> new_state"""
