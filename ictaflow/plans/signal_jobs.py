@@ -24,13 +24,18 @@ def raw_files(a: Archive) -> tuple[DataFrame, DataFrame]:
     return signal.raw_files(a.accepted, signal.piece_extents(a.blocks))
 
 
-def filter_files(a: Archive) -> tuple[DataFrame, DataFrame]:
-    """Raw files that can be decimated to 256 Hz, and downsample failures."""
+def filter_files(a: Archive, allow_inexact: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Raw files that can be decimated to 256 Hz, and downsample failures.
+
+    A rate that is not a whole multiple of 256 Hz fails, unless
+    ``allow_inexact`` keeps the legacy floor division (a 400 Hz file then
+    keeps every sample and its "seconds" are 0.64 s long)."""
     ok, _ = raw_files(a)
     f = ok.drop("q", "n_windows").join(
         a.accepted.select("recording_id", "sample_freq", "start_ts", "elec_names"), "recording_id")
-    q = F.when(F.col("sample_freq") % TARGET_FREQ == 0,
-               (F.col("sample_freq") / TARGET_FREQ).cast("int"))
+    exact = F.when(F.col("sample_freq") % TARGET_FREQ == 0,
+                   (F.col("sample_freq") / TARGET_FREQ).cast("int"))
+    q = F.floor(F.col("sample_freq") / TARGET_FREQ).cast("int") if allow_inexact else exact
     f = f.withColumn("q", q)
     reason = (F.when(F.col("q").isNull() | (F.col("q") < 1), F.lit("rate_not_multiple_of_target"))
               .when(F.col("n_frames") <= FILTER_PAD, F.lit("too_short_to_filter")))
@@ -44,12 +49,13 @@ def filter_files(a: Archive) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def read_signal(spark: SparkSession, folder: str) -> DataFrame:
+def read_signal(spark: SparkSession, folder: str, sample_type: str = "uint16") -> DataFrame:
     """One row per frame of every complete data file with a valid header:
-    the unsigned 16-bit samples in channel order."""
+    the 16-bit samples in channel order (unsigned by default, as the
+    archive's files are written; ``sample_type='int16'`` reads signed)."""
     a = Archive(spark, folder)
     ok, _ = raw_files(a)
-    return signal.decode(a.blocks, signal.block_plan(ok, filtered=False), "raw")
+    return signal.decode(a.blocks, signal.block_plan(ok, filtered=False), "raw", sample_type)
 
 
 def load_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +64,10 @@ def load_failures(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
-def decimate_signal(spark: SparkSession, folder: str) -> DataFrame:
+def decimate_signal(spark: SparkSession, folder: str, allow_inexact: bool = False) -> DataFrame:
     """Low-passed and decimated frames at 256 Hz, channels as doubles."""
     a = Archive(spark, folder)
-    good, _ = filter_files(a)
+    good, _ = filter_files(a, allow_inexact)
     return signal.decode(a.blocks, signal.block_plan(good), "decimated")
 
 

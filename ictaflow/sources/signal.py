@@ -147,8 +147,13 @@ def _normalize(y: np.ndarray) -> np.ndarray:
     return out
 
 
-def decode_block(mode: str):
-    """The co-group function for one output mode (see :data:`MODES`)."""
+SAMPLE_TYPES = {"uint16": "<u2", "int16": "<i2"}
+
+
+def decode_block(mode: str, sample_type: str = "uint16"):
+    """The co-group function for one output mode (see :data:`MODES`).
+    Samples are little-endian ``uint16`` (the archive's format) or ``int16``."""
+    dtype = SAMPLE_TYPES[sample_type]
 
     def run(pieces: pa.Table, block: pa.Table) -> pa.Table:
         empty = pa.Table.from_batches([], schema=decode_schema(mode).arrow)
@@ -159,7 +164,7 @@ def decode_block(mode: str):
         raw = _assemble(pieces, int(b["byte_lo"]), int(b["byte_hi"]))
         if raw is None:
             return empty
-        frames = raw.view("<u2").reshape(-1, c)
+        frames = raw.view(dtype).reshape(-1, c)
         in_lo, core_lo, core_hi = int(b["in_lo"]), int(b["core_lo"]), int(b["core_hi"])
         rid = b["recording_id"]
         if mode == "stats":
@@ -173,15 +178,16 @@ def decode_block(mode: str):
                 "sum_value": pa.array(part.sum(axis=0)),
                 "sum_sq": pa.array((part * part).sum(axis=0)),
                 "n_zero": pa.array((part == 0).sum(axis=0).astype(np.int64)),
-                "n_full": pa.array((part == 65535).sum(axis=0).astype(np.int64))})
+                "n_full": pa.array((part == np.iinfo(dtype).max).sum(axis=0).astype(np.int64))})
         if mode == "histogram":
             part = frames[core_lo - in_lo:core_hi - in_lo]
             ch, val, cnt = [], [], []
             for j in range(c):
-                counts = np.bincount(part[:, j], minlength=1)
+                shift = -int(np.iinfo(dtype).min)
+                counts = np.bincount(part[:, j].astype(np.int64) + shift, minlength=1)
                 nz = np.nonzero(counts)[0]
                 ch.append(np.full(len(nz), j, dtype=np.int32))
-                val.append(nz.astype(np.int32))
+                val.append((nz - shift).astype(np.int32))
                 cnt.append(counts[nz].astype(np.int64))
             n = sum(len(v) for v in val)
             return pa.table({
@@ -312,7 +318,8 @@ INGEST_BLOCK_COLUMNS = BLOCK_COLUMNS + ["patient_id", "start_ts", "electrodes",
                                         "channel_types", "states"]
 
 
-def decode(blocks_table: DataFrame, plan: DataFrame, mode: str) -> DataFrame:
+def decode(blocks_table: DataFrame, plan: DataFrame, mode: str,
+           sample_type: str = "uint16") -> DataFrame:
     """Co-group assigned pieces with block rows (from :func:`block_plan`) and
     decode every block in the given mode."""
     cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
@@ -325,7 +332,7 @@ def decode(blocks_table: DataFrame, plan: DataFrame, mode: str) -> DataFrame:
     pieces = assign_pieces(blocks_table, geometry)
     rows = plan.select(*[c if c in plan.columns else F.lit(0).alias(c) for c in cols])
     grouped = pieces.groupBy("path", "block_id").cogroup(rows.groupBy("path", "block_id"))
-    return grouped.applyInArrow(decode_block(mode), decode_schema(mode).spark)
+    return grouped.applyInArrow(decode_block(mode, sample_type), decode_schema(mode).spark)
 
 
 def raw_files(headers_valid: DataFrame, extents: DataFrame) -> tuple[DataFrame, DataFrame]:

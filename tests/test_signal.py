@@ -167,3 +167,16 @@ def test_payload_check_flags_mixed_channels(spark, built, work_dir):
     bad = signal_jobs.check_payloads_against_signal(spark, folder, mixed)
     assert bad.count() == mixed.count() > 0
     assert bad.where(F.col("matches")).count() == 0
+
+
+def test_signed_samples_and_inexact_rates(spark, built):
+    folder, expected = built
+    signed = {(r["recording_id"], r["frame_idx"]): r["samples"] for r in
+              signal_jobs.read_signal(spark, folder, sample_type="int16").collect()}
+    rid = "surf30/pat_34/adm_1/rec_2/c_0000"
+    data = expected[rid][0].view("<i2")
+    assert signed[(rid, 5)] == data[5].tolist()
+    inexact = {r["recording_id"] for r in
+               signal_jobs.decimate_signal(spark, folder, allow_inexact=True)
+               .select("recording_id").distinct().collect()}
+    assert "inv/pat_12/adm_1/rec_4/e_0000" in inexact
