@@ -18,8 +18,6 @@ from ictaflow.sources import archive as archive_src
 from ictaflow.sources import headers as header_src
 from ictaflow.sources import seizure_lists
 
-CATALOG_TABLES = ("datasets", "patients", "recordings", "seizures",
-                  "rejected_headers", "rejected_lines", "unknown_roots")
 KEYS = {"datasets": ["name"], "patients": ["dataset", "patient_id"],
         "recordings": ["recording_id"], "seizures": ["path", "line_no"],
         "rejected_headers": ["recording_id"], "rejected_lines": ["path", "line_no"],

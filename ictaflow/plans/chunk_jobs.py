@@ -71,7 +71,8 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
             valid = (checked.where(F.size("reasons") == 0)
                      .select("id", "patient_id", "seizure_state", "data_type",
                              payloads.unpack_values(F.col("data")).alias("values")))
-            (valid.repartitionByRange(_n_files(valid), *CHUNK_PARTITIONS, "id")
+            n_files = _n_files(checked.where(F.size("reasons") == 0))
+            (valid.repartitionByRange(n_files, *CHUNK_PARTITIONS, "id")
              .write.mode("append").partitionBy(*CHUNK_PARTITIONS)
              .parquet(f"{out}/chunks/range={k}"))
             (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")

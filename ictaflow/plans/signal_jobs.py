@@ -16,7 +16,6 @@ from ictaflow.operators.status import FILTER_PAD, TARGET_FREQ
 from ictaflow.plans.archive import Archive
 from ictaflow.sources import signal
 
-SAMPLE_MAX = 65535
 
 
 def raw_files(a: Archive) -> tuple[DataFrame, DataFrame]:

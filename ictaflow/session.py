@@ -71,8 +71,9 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make the ``ictaflow`` package importable on Python workers by adding a
-    zip of it to the session (the usual ``--py-files`` route, done at run
-    time). Runs once per session."""
+    zip of it to the session, for local runs and notebooks where the package
+    is not installed on the workers. On a cluster, install the package on the
+    workers or pass it with ``--py-files`` instead. Runs once per session."""
     key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
