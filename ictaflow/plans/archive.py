@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ictaflow.operators import catalog, labels, status
 from ictaflow.sources import archive, headers, seizure_lists
+from ictaflow.session import ship_package
 from ictaflow.sources.tables import read_table
 
 
@@ -28,6 +29,8 @@ class Archive:
         self.folder = folder
         self.horizon_s = horizon_s
         self._listing = listing
+        if spark.sparkContext.master.startswith("local"):
+            ship_package(spark)
 
     # ---- raw tables ------------------------------------------------------
     @cached_property
