@@ -120,6 +120,60 @@ def append_seizures(spark: SparkSession, folder: str, list_path: str | None = No
         "patient_id", "seizure_seq", "onset_ts", "offset_ts", "onset_sample", "offset_sample")
 
 
+def append_seizures_to_catalog(spark: SparkSession, folder: str, out: str, list_path: str,
+                               patient_id: int) -> DataFrame:
+    """Append one list's seizures to the stored catalog in ``out`` as a new
+    version of its seizures table (stored chunks are not touched). Raises
+    ``ValueError`` for a patient not in the stored patients table."""
+    stored = versions.read_current(spark, out, "seizures")
+    pats = versions.read_current(spark, out, "patients")
+    if stored is None or pats is None:
+        raise ValueError(f"no catalog in {out}; build it first")
+    if pats.where(F.col("patient_id") == F.lit(int(patient_id))).limit(1).count() == 0:
+        raise ValueError(f"patient {patient_id} is not in the catalog; nothing appended")
+    a = Archive(spark, folder)
+    new = seizure_lists.read_seizure_lists(a.lines.where(F.col("path") == F.lit(list_path)))
+    current_max = (stored.where(F.col("patient_id") == F.lit(int(patient_id)))
+                   .agg(F.coalesce(F.max("seizure_seq"), F.lit(0))).first()[0])
+    w = Window.partitionBy("path").orderBy("line_no")
+    added = (new.withColumn("seizure_seq",
+                            (F.lit(int(current_max)) + F.row_number().over(w)).cast("int"))
+             .withColumn("patient_id", F.lit(int(patient_id)).cast("int"))
+             .select(*SEIZURE_COLUMNS))
+    run = versions.new_run_id()
+    versions.write_version(stored.select(*SEIZURE_COLUMNS).unionByName(added), out, "seizures", run)
+    versions.publish(spark, out, ["seizures"], run)
+    return versions.read_current(spark, out, "seizures")
+
+
+def merge_recordings_into_catalog(spark: SparkSession, folder: str, out: str,
+                                  batch_listing: DataFrame) -> DataFrame:
+    """Merge a batch of re-exported listing rows into the stored recordings
+    table of ``out`` by recording_id: recordings whose header or data file is
+    in the batch are recomputed from the stored listing plus the batch and
+    replace the stored rows (a now-rejected header removes its recording);
+    the merged table is published as a new version. Merging the same batch
+    twice changes nothing."""
+    stored = versions.read_current(spark, out, "recordings")
+    if stored is None:
+        raise ValueError(f"no catalog in {out}; build it first")
+    a = Archive(spark, folder)
+    listing = versions.read_current(spark, out, "listing")
+    base = listing if listing is not None else a.tree
+    merged_listing = (base.join(batch_listing.select("path"), "path", "left_anti")
+                      .unionByName(batch_listing.select("path", "length", "modified")))
+    affected = batch_listing.select(F.regexp_replace(F.regexp_replace("path", r"^/archive/", ""),
+                                                     r"\.(head|data)$", "").alias("recording_id")).distinct()
+    fresh = (_recordings_of(a, merged_listing).join(affected, "recording_id", "left_semi")
+             .select(*stored.columns))
+    merged = stored.join(affected, "recording_id", "left_anti").unionByName(fresh)
+    run = versions.new_run_id()
+    versions.write_version(merged, out, "recordings", run)
+    versions.write_version(merged_listing, out, "listing", run)
+    versions.publish(spark, out, ["recordings", "listing"], run)
+    return versions.read_current(spark, out, "recordings")
+
+
 def upsert_recordings(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
     """Recordings catalog of the listing up to ``cutoff`` (default: the 90th
     percentile of modification times), merged with the later rows.

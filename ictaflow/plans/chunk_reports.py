@@ -98,6 +98,11 @@ def pack_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.pack_payloads(payloads.unpack_payloads(Archive(spark, folder).legacy))
 
 
+def bad_payload_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads whose length is not a multiple of 8 bytes."""
+    return payloads.bad_payload_lengths(Archive(spark, folder).legacy)
+
+
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each payload as unsigned byte tokens 0-255."""
     return payloads.byte_tokens(Archive(spark, folder).legacy)

@@ -171,24 +171,34 @@ def new_run_id() -> str:
 def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
            horizon_s: int = labels.DEFAULT_HORIZON_S, waves: int = 1,
            max_waves: int | None = None, limit: int = status.MAX_FAILED_FILES,
-           archive: Archive | None = None, verify_pieces: bool = False) -> dict:
+           archive: Archive | None = None, verify_pieces: bool = False,
+           root_folders=None) -> dict:
     """Run (or resume) the chunk ingest of the archive tables in ``folder``
     into ``out``. Returns a summary dict.
 
     ``strict``: if any patient has more than ``limit`` failed files, write the
     status table and publish nothing. ``max_waves`` stops after that many
-    waves (an interrupted run; the next call resumes).
+    waves (an interrupted run; the next call resumes). ``root_folders``
+    limits the run to the patients of those dataset roots (for example
+    ``["/archive/inv"]``); by default every known root is processed.
     """
     a = archive or Archive(spark, folder, horizon_s=horizon_s)
     run_id = new_run_id()
-    st = ingest_status(a, verify_pieces).cache()
+    st = ingest_status(a, verify_pieces)
+    if root_folders is not None:
+        from ictaflow.plans.catalog_jobs import roots_mapping
+        st = st.where(F.col("dataset").isin(sorted(set(roots_mapping(root_folders).values()))))
+    st = st.cache()
     (status_report(st).write.mode("append").parquet(f"{out}/file_status/run_id={run_id}"))
     failures = status.ingest_failures(st, limit)
+    failures.write.mode("append").parquet(f"{out}/ingest_failures/run_id={run_id}")
     over = [r["patient_id"] for r in failures.where("over_limit").select("patient_id").collect()]
     if strict and over:
         st.unpersist()
         raise OverLimitError(f"patients over the failure limit: {sorted(over)}")
     fp = patient_fingerprints(a, horizon_s)
+    if root_folders is not None:
+        fp = fp.join(st.select("patient_id").distinct(), "patient_id", "left_semi")
     todo = (st.select("patient_id").unionByName(fp.select("patient_id"))
             .where(F.col("patient_id").isNotNull()).distinct().join(fp, "patient_id"))
     pub = published(spark, out)

@@ -107,3 +107,35 @@ def test_cascade_delete_counts(spark, sf001, work_dir):
     for name, (b, a) in res.items():
         assert a <= b, name
     assert res["chunks"][1] < res["chunks"][0]
+
+
+def test_append_and_merge_into_stored_catalog(spark, built, work_dir):
+    out = tempfile.mkdtemp(prefix="catalog-", dir=work_dir)
+    catalog_jobs.build_catalog(spark, built, out=out)
+    before = catalog_jobs.versions.read_current(spark, out, "seizures").count()
+    after = catalog_jobs.append_seizures_to_catalog(spark, built, out,
+                                                    "/archive/inv/pat_12/seizure_list", 12)
+    assert after.count() == before + 2
+    assert sorted(r[0] for r in after.where("patient_id = 12").select("seizure_seq").collect()) == [1, 2, 3, 4]
+    with pytest.raises(ValueError):
+        catalog_jobs.append_seizures_to_catalog(spark, built, out, "/archive/inv/pat_12/seizure_list", 999)
+    # a re-exported header (invented: the 'a' recording now has a bad rate word)
+    recs = catalog_jobs.versions.read_current(spark, out, "recordings")
+    n = recs.count()
+    batch = spark.createDataFrame([("/archive/inv/pat_12/adm_1/rec_0/a_0000.data", 5, None)],
+                                  "path string, length bigint, modified timestamp_ntz")
+    merged = catalog_jobs.merge_recordings_into_catalog(spark, built, out, batch)
+    a_row = merged.where(F.col("recording_id").endswith("/a_0000")).first()
+    assert merged.count() == n and a_row["data_file"].endswith("a_0000.data")
+    again = catalog_jobs.merge_recordings_into_catalog(spark, built, out, batch)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+
+
+def test_ingest_one_root_writes_failures(spark, built, work_dir):
+    out = tempfile.mkdtemp(prefix="ingest-root-", dir=work_dir)
+    summary = ingest.ingest(spark, built, out, root_folders=["/archive/surf30"])
+    assert summary["patients_published"] >= 1
+    chunks = ingest.read_chunks(spark, out)
+    assert {r[0] for r in chunks.select("patient_id").distinct().collect()} == {34}
+    fails = spark.read.parquet(f"{out}/ingest_failures")
+    assert {r[0] for r in fails.select("patient_id").collect()} == {34}
