@@ -1,4 +1,5 @@
-"""Dense 0-based ordinals in a total order, without a global window.
+"""Dense 0-based ordinals and running totals in a total order, without a
+global window.
 
 A global ``row_number()`` moves every row into one task. Instead the rows
 are range-partitioned and sorted on the order key, checkpointed to the shared
@@ -10,6 +11,7 @@ the running offset of the partitions before it.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,15 +25,24 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal",
                  num_partitions: int | None = None) -> DataFrame:
     """``df`` plus a bigint column ``name``: the 0-based position of each row
     in the order of ``order_cols`` (which must be a total order)."""
+    return with_running_total(df, order_cols, None, name, num_partitions)
+
+
+def with_running_total(df: DataFrame, order_cols: list[str], weight: str | None,
+                       name: str, num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``weight`` over all rows before each
+    row in the order of ``order_cols`` (a count of them when ``weight`` is
+    None)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n_parts, *order_cols)
                .sortWithinPartitions(*order_cols)
                .checkpoint(eager=True))
-    counts = (ordered.select(F.spark_partition_id().alias("pid"))
-              .groupBy("pid").count().collect())
-    sizes = {r["pid"]: r["count"] for r in counts}
+    w = F.lit(1) if weight is None else F.col(weight)
+    counts = (ordered.select(F.spark_partition_id().alias("pid"), w.cast("long").alias("_w"))
+              .groupBy("pid").agg(F.sum("_w").alias("total")).collect())
+    sizes = {r["pid"]: r["total"] for r in counts}
     offsets, run = {}, 0
     for pid in range(ordered.rdd.getNumPartitions()):
         offsets[pid] = run
@@ -41,9 +52,14 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal",
     def number(batches):
         start = offsets[TaskContext.get().partitionId()]
         for b in batches:
-            n = b.num_rows
-            idx = pa.array(range(start, start + n), type=pa.int64())
-            start += n
+            if weight is None:
+                w_np = np.ones(b.num_rows, dtype=np.int64)
+            else:
+                w_np = np.asarray(b.column(b.schema.get_field_index(weight))
+                                  .fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ends = np.cumsum(w_np)
+            idx = pa.array(start + ends - w_np, type=pa.int64())
+            start += int(ends[-1]) if len(ends) else 0
             yield pa.RecordBatch.from_arrays(list(b.columns) + [idx],
                                              names=list(b.schema.names) + [name])
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from ictaflow.functions.decimation import overlap_frames, zero_phase
 from ictaflow.functions.joins import broadcast_if_small
 from ictaflow.functions.paths import recording_id_of
+from ictaflow.operators.ordinals import with_running_total
 from ictaflow.session import ensure_checkpoint_dir
 
 WINDOW_FRAMES = 256                  # output frames per one-second window
@@ -76,7 +78,10 @@ def block_plan(files: DataFrame, filtered: bool = True,
         f = f.withColumn("overlap", F.lit(0).cast("bigint"))
     f = (f.withColumn("block_in", (F.lit(block_windows * WINDOW_FRAMES) * F.col("q")).cast("bigint"))
          .withColumn("n_blocks", F.ceil(F.col("n_frames") / F.col("block_in")).cast("bigint")))
-    b = (f.where(F.col("n_blocks") > 0)
+    # Blocks numbered consecutively over files in path order (a patient's
+    # files are adjacent), so consecutive blocks of one patient share a task.
+    f = with_running_total(f.where(F.col("n_blocks") > 0), ["data_file"], "n_blocks", "block_base")
+    b = (f
          .withColumn("block_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                       F.col("n_blocks") - 1))))
     core_lo = F.col("block_id") * F.col("block_in")
@@ -90,14 +95,16 @@ def block_plan(files: DataFrame, filtered: bool = True,
     return b.withColumnRenamed("data_file", "path")
 
 
-def assign_pieces(blocks: DataFrame, files: DataFrame) -> DataFrame:
-    """(path, block_id, byte_offset, payload) for every block a piece touches.
+def assign_pieces(blocks: DataFrame, files: DataFrame,
+                  blocks_per_task: int = 4) -> DataFrame:
+    """(path, block_id, task_no, byte_offset, payload) for every block a
+    piece touches.
 
     ``files`` is the per-file geometry (path, frame_bytes, block_in, overlap,
-    n_blocks); it has one small row per file and is broadcast when its
-    checked size allows.
+    n_blocks, block_base); it has one small row per file and is broadcast
+    when its checked size allows.
     """
-    geo = files.select("path", "frame_bytes", "block_in", "overlap", "n_blocks")
+    geo = files.select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base")
     p = blocks.join(broadcast_if_small(geo), "path")
     bb = F.col("block_in") * F.col("frame_bytes")
     pb = F.col("overlap") * F.col("frame_bytes")
@@ -108,7 +115,8 @@ def assign_pieces(blocks: DataFrame, files: DataFrame) -> DataFrame:
          .withColumn("block_id", F.explode(F.sequence(lo, hi))))
     touches = ((F.col("byte_offset") < (F.col("block_id") + 1) * bb + pb)
                & (end > F.col("block_id") * bb - pb))
-    return p.where(touches).select("path", "block_id", "byte_offset", "payload")
+    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
+    return p.where(touches).select("path", "block_id", task.alias("task_no"), "byte_offset", "payload")
 
 
 # ---- executor side ----------------------------------------------------------
@@ -155,7 +163,10 @@ def decode_block(mode: str, sample_type: str = "uint16"):
     Samples are little-endian ``uint16`` (the archive's format) or ``int16``."""
     dtype = SAMPLE_TYPES[sample_type]
 
-    def run(pieces: pa.Table, block: pa.Table) -> pa.Table:
+    def run(group: pa.Table) -> pa.Table:
+        is_block = pc.equal(group.column("kind"), "block")
+        block = group.filter(is_block)
+        pieces = group.filter(pc.invert(is_block))
         empty = pa.Table.from_batches([], schema=decode_schema(mode).arrow)
         if block.num_rows == 0:
             return empty
@@ -319,19 +330,31 @@ INGEST_BLOCK_COLUMNS = BLOCK_COLUMNS + ["patient_id", "start_ts", "electrodes",
 
 
 def decode(blocks_table: DataFrame, plan: DataFrame, mode: str,
-           sample_type: str = "uint16") -> DataFrame:
-    """Co-group assigned pieces with block rows (from :func:`block_plan`) and
-    decode every block in the given mode."""
+           sample_type: str = "uint16", blocks_per_task: int = 4) -> DataFrame:
+    """Decode every block of ``plan`` (from :func:`block_plan`) in the given
+    mode.
+
+    Pieces (routed to their blocks) and block rows are unioned and hash
+    partitioned on a task number: consecutive blocks in file-path order share
+    a task number, ``blocks_per_task`` at a time, so each task holds a
+    bounded run of blocks of one or two patients and writes few partition
+    folders. Grouping by (task, file, block) then needs no further shuffle,
+    and each group is one block's pieces plus its parameter row.
+    """
     cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
     # The plan (one small row per block) feeds both the piece routing and the
-    # co-group; checkpointing it once keeps its inputs from being scanned twice.
+    # grouping; checkpointing it once keeps its inputs from being scanned twice.
     ensure_checkpoint_dir(plan.sparkSession)
     plan = plan.checkpoint(eager=True)
     geometry = (plan.where(F.col("block_id") == 0)
-                .select("path", "frame_bytes", "block_in", "overlap", "n_blocks"))
-    pieces = assign_pieces(blocks_table, geometry)
-    rows = plan.select(*[c if c in plan.columns else F.lit(0).alias(c) for c in cols])
-    grouped = pieces.groupBy("path", "block_id").cogroup(rows.groupBy("path", "block_id"))
+                .select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base"))
+    pieces = assign_pieces(blocks_table, geometry, blocks_per_task).withColumn("kind", F.lit("piece"))
+    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
+    rows = plan.select(*[c if c in plan.columns else F.lit(0).alias(c) for c in cols],
+                       task.alias("task_no"), F.lit("block").alias("kind"))
+    both = pieces.unionByName(rows, allowMissingColumns=True)
+    n_tasks = max(1, -(-plan.count() // blocks_per_task))
+    grouped = both.repartition(n_tasks, "task_no").groupBy("task_no", "path", "block_id")
     return grouped.applyInArrow(decode_block(mode, sample_type), decode_schema(mode).spark)
 
 
