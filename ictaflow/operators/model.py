@@ -31,6 +31,27 @@ def features(data) -> "F.Column":
     return array_to_vector(vals)
 
 
+def feature_values(data) -> "F.Column":
+    """The payload's float64 values with non-finite values set to 0."""
+    return F.transform(unpack_values(data),
+                       lambda v: F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0))
+                       .otherwise(v))
+
+
+def example_rows(chunks: DataFrame, types=None) -> DataFrame:
+    """Chunks usable as examples: their values (array) and label."""
+    c = chunks.where(F.col("seizure_state").isin(0, 2) & (F.octet_length("data") == PAYLOAD_BYTES))
+    if types is not None:
+        c = c.where(F.col("data_type").isin([int(t) for t in types]))
+    return c.select("id", "patient_id", "seizure_state", "data_type",
+                    feature_values(F.col("data")).alias("values"),
+                    (F.col("seizure_state") == 2).cast("double").alias("label"))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("values")).drop("values")
+
+
 def examples(chunks: DataFrame, types=None) -> DataFrame:
     """Chunks usable as examples, with features and label."""
     c = chunks.where(F.col("seizure_state").isin(0, 2) & (F.octet_length("data") == PAYLOAD_BYTES))
@@ -46,10 +67,11 @@ def split_assignment(ex: DataFrame, seed: int = 0) -> DataFrame:
     return ex.withColumn("split", F.when(h < TRAIN_PERCENT, F.lit("train")).otherwise(F.lit("test")))
 
 
-REG_GRID = (100.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01)
+REG_GRID = (100.0, 1.0, 0.1, 0.01)
 
 
-def fit(train: DataFrame, max_iter: int = 100, seed: int = 0) -> LogisticRegressionModel:
+def fit(train: DataFrame, max_iter: int = 25, seed: int = 0,
+        parallelism: int = 4) -> LogisticRegressionModel:
     """Logistic regression with the L2 strength chosen on a seeded
     3-fold cross-validation of the training rows by accuracy. Strong penalties
     shrink the model towards the class prior, so a payload without signal
@@ -60,7 +82,7 @@ def fit(train: DataFrame, max_iter: int = 100, seed: int = 0) -> LogisticRegress
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                            metricName="accuracy")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, numFolds=3,
-                        seed=seed)
+                        seed=seed, parallelism=parallelism)
     return cv.fit(train).bestModel
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ictaflow.operators import model
 from ictaflow.plans.archive import Archive
@@ -13,13 +14,18 @@ from ictaflow.session import fresh_dir
 
 
 def train(spark: SparkSession, folder: str, out: str, types=None, seed: int = 0) -> dict:
-    """Fit on the train split and save the model and the split assignment
-    under ``out``."""
-    ex = model.split_assignment(model.examples(Archive(spark, folder).legacy, types), seed)
+    """Decode the examples once into ``out/examples`` (with their split),
+    fit on the cached train rows, and save the model and the split
+    assignment under ``out``. The optimiser's passes then read decoded
+    values, not payloads, and a lost executor recomputes from that table."""
+    rows = model.split_assignment(model.example_rows(Archive(spark, folder).legacy, types), seed)
+    rows.write.parquet(f"{out}/examples")
+    ex = spark.read.parquet(f"{out}/examples")
     ex.select("id", "patient_id", "split").write.parquet(f"{out}/split")
-    split = spark.read.parquet(f"{out}/split")
-    train_rows = ex.join(split.where(F.col("split") == "train").select("id"), "id", "left_semi")
+    train_rows = model.with_features(ex.where(F.col("split") == "train")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     m = model.fit(train_rows, seed=seed)
+    train_rows.unpersist()
     m.write().save(f"{out}/model")
     return {"model": f"{out}/model", "split": f"{out}/split"}
 
@@ -32,7 +38,8 @@ def _ensure_model(spark, folder, out, types, seed):
 
 
 def scored_examples(spark: SparkSession, folder: str, out: str, types=None, seed: int = 0) -> DataFrame:
-    ex = model.split_assignment(model.examples(Archive(spark, folder).legacy, types), seed)
+    """The decoded examples of ``out`` with their split and scores."""
+    ex = model.with_features(spark.read.parquet(f"{out}/examples"))
     m = LogisticRegressionModel.load(f"{out}/model")
     return model.score(m, ex)
 
