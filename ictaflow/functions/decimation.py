@@ -131,7 +131,7 @@ def zero_phase(x: np.ndarray, q: int, at_start: bool, at_end: bool) -> np.ndarra
     return y[lo:lo + x.shape[0]]
 
 
-def zero_phase_reference(x: np.ndarray, q: int) -> np.ndarray:
+def zero_phase_direct(x: np.ndarray, q: int) -> np.ndarray:
     """Whole-file forward-backward filtering by direct recursion with
     steady-state initial conditions (slow; used to check the blocked form)."""
     sos = cheby1_sections(q)

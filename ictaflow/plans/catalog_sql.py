@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metadata reports.
+"""Expected-result SQL (DuckDB dialect) for the metadata reports.
 
 Each constant states, over the raw tables registered as views under their
 names (tree_files, head_texts, seizure_lines, data_chunks), what the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chunk-table and time-line reports.
+"""Expected-result SQL (DuckDB dialect) for the chunk-table and time-line reports.
 
 Same conventions as :mod:`ictaflow.plans.catalog_sql`: the raw tables are
 views under their names and each constant states the result of the Spark

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against direct NumPy/Python
+"""Queries without expected-result SQL, checked against direct NumPy/Python
 recomputation over the same rows."""
 
 from __future__ import annotations

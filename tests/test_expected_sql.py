@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, on the sf0.01 tables and on the
+"""Each report against its expected-result SQL, on the sf0.01 tables and on the
 small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=lambda p: os.path.basename(p))
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, fn, sql):
+def test_matches_expected_sql(spark, folder, fn, sql):
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.skip("TEST_DATA_DIR is not set")
     assert_same(fn(spark, folder), folder, sql)

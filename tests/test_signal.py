@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import archive_builder
 from ictaflow.functions.decimation import (cheby1_sections, impulse_response, zero_phase,
-                                           zero_phase_reference)
+                                           zero_phase_direct)
 from ictaflow.plans import ingest, signal_jobs
 from ictaflow.plans.archive import Archive
 from ictaflow.plans.catalog_reports import window_label_counts
@@ -35,7 +35,7 @@ def test_blocked_filter_matches_recursion():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 65536, size=(2500, 2)).astype(float)
     for q in (1, 2, 4):
-        ref = np.stack([zero_phase_reference(x[:, c], q) for c in range(2)], axis=1)
+        ref = np.stack([zero_phase_direct(x[:, c], q) for c in range(2)], axis=1)
         whole = zero_phase(x, q, True, True)
         assert np.abs(whole - ref).max() <= 1e-9 * np.abs(x).max()
 
@@ -76,7 +76,7 @@ def test_decimation_independent_of_block_size(spark, built):
     for rid, y in small.items():
         data, fs, _ = expected[rid]
         q = fs // 256
-        ref = np.stack([zero_phase_reference(data[:, c].astype(float), q)
+        ref = np.stack([zero_phase_direct(data[:, c].astype(float), q)
                         for c in range(data.shape[1])], axis=1)[::q]
         scale = max(1.0, np.abs(data).max())
         assert y.shape == ref.shape
