@@ -56,3 +56,33 @@ def test_bucket_width_does_not_change_labels(spark):
     b = {(r[0], r[1]) for r in label_windows(w, s, bucket_s=86400)
          .select("chunk_idx", "seizure_state").collect()}
     assert a == b and len(a) == 2000
+
+
+def test_random_windows_match_direct_rule(spark):
+    import random
+    rng = random.Random(11)
+    seizures = []
+    for p in (1, 2, 3):
+        for _ in range(rng.randint(0, 6)):
+            a = rng.randint(0, 30000)
+            seizures.append((p, a, a + rng.randint(-5, 400)))      # includes offset < onset
+    windows = [(p, rng.randint(0, 36000)) for p in (1, 2, 3, 4) for _ in range(300)]
+    H = 1800
+
+    def direct(p, s):
+        e = s + 1
+        own = [(a, b) for q, a, b in seizures if q == p]
+        if any(a <= e and b >= s for a, b in own):
+            return 1
+        if any(a >= e and a - H <= e for a, b in own):
+            return 2
+        return 0
+
+    w = spark.createDataFrame([("r", i, p, ts(s), ts(s + 1)) for i, (p, s) in enumerate(windows)],
+                              "recording_id string, chunk_idx int, patient_id int, "
+                              "start_ts timestamp_ntz, end_ts timestamp_ntz")
+    s = spark.createDataFrame([(p, ts(a), ts(b)) for p, a, b in seizures] or [(9, ts(0), ts(1))],
+                              "patient_id int, onset_ts timestamp_ntz, offset_ts timestamp_ntz")
+    got = {r["chunk_idx"]: r["seizure_state"] for r in
+           label_windows(w, s, horizon_s=H, bucket_s=900).collect()}
+    assert got == {i: direct(p, st) for i, (p, st) in enumerate(windows)}
