@@ -99,11 +99,12 @@ def split_channels(spark: SparkSession, folder: str) -> DataFrame:
     """One row per window and channel with that channel's 256 values."""
     a = Archive(spark, folder)
     good, _ = filter_files(a)
-    plan = (signal.block_plan(good)
-            .withColumn("electrodes", F.slice("elec_names", 1, F.col("num_channels")))
-            .withColumn("channel_types", F.array_repeat(F.lit(0).cast("smallint"), F.col("num_channels")))
-            .withColumn("states", F.array_repeat(F.lit(0), F.lit(signal.BLOCK_WINDOWS)))
-            .withColumn("patient_id", F.lit(0)))
+    plan = signal.block_plan(good)
+    plan = plan.with_rows(
+        plan.rows.withColumn("electrodes", F.slice("elec_names", 1, F.col("num_channels")))
+        .withColumn("channel_types", F.array_repeat(F.lit(0).cast("smallint"), F.col("num_channels")))
+        .withColumn("states", F.array_repeat(F.lit(0), F.lit(signal.BLOCK_WINDOWS)))
+        .withColumn("patient_id", F.lit(0)))
     c = signal.decode(a.blocks, plan, "chunks")
     return c.select("recording_id", "chunk_idx", "channel_idx", "electrode",
                     F.timestamp_add("SECOND", F.col("chunk_idx"), F.col("rec_start_ts")).alias("start_ts"),

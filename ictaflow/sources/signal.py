@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ictaflow.functions.decimation import overlap_frames, zero_phase
-from ictaflow.functions.joins import broadcast_if_small
+from ictaflow.functions.joins import MAX_BROADCAST_ROWS
 from ictaflow.functions.paths import recording_id_of
-from ictaflow.operators.ordinals import with_running_total
-from ictaflow.session import ensure_checkpoint_dir
+from ictaflow.operators.ordinals import running_total
 
 WINDOW_FRAMES = 256                  # output frames per one-second window
 BLOCK_WINDOWS = 60                   # windows per block (one minute at 256 Hz)
@@ -61,29 +60,48 @@ def overlap_expr(qs: list[int]) -> "F.Column":
     return expr.cast("bigint")
 
 
+class BlockPlan:
+    """Block rows (one per (path, block_id)) with the file count, block
+    count and decimation factors that sized them."""
+
+    def __init__(self, rows: DataFrame, n_files: int, n_blocks: int, factors: list[int],
+                 geometry: DataFrame | None = None):
+        self.rows = rows
+        self.n_files = n_files
+        self.n_blocks = n_blocks
+        self.factors = factors
+        # per-file geometry, taken before callers add columns to the rows
+        self.geometry = geometry if geometry is not None else (
+            rows.where(F.col("block_id") == 0)
+            .select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base"))
+
+    def with_rows(self, rows: DataFrame) -> "BlockPlan":
+        """The same plan with extra per-block columns (labels, names)."""
+        return BlockPlan(rows, self.n_files, self.n_blocks, self.factors, self.geometry)
+
+
 def block_plan(files: DataFrame, filtered: bool = True,
-               block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+               block_windows: int = BLOCK_WINDOWS) -> BlockPlan:
     """One row per (path, block_id) of each file.
 
     ``files`` needs: data_file, recording_id, num_channels, n_frames and q
     (1 for a raw read); any other columns are carried to the block rows.
     Adds frame_bytes, block geometry (core and input frame ranges, byte
-    range) and first_chunk.
+    range), first_chunk and block_base: blocks are numbered consecutively over
+    files in path order (a patient's files are adjacent), so consecutive
+    blocks of one patient can share a task. The numbering, the counts and the
+    decimation factors present come from one small aggregation over the
+    per-file rows, which are checkpointed there.
     """
-    f = files.withColumn("frame_bytes", (2 * F.col("num_channels")).cast("bigint"))
-    if filtered:
-        qs = [r["q"] for r in f.select("q").distinct().collect()]
-        f = f.withColumn("overlap", overlap_expr(qs))
-    else:
-        f = f.withColumn("overlap", F.lit(0).cast("bigint"))
-    f = (f.withColumn("block_in", (F.lit(block_windows * WINDOW_FRAMES) * F.col("q")).cast("bigint"))
-         .withColumn("n_blocks", F.ceil(F.col("n_frames") / F.col("block_in")).cast("bigint")))
-    # Blocks numbered consecutively over files in path order (a patient's
-    # files are adjacent), so consecutive blocks of one patient share a task.
-    f = with_running_total(f.where(F.col("n_blocks") > 0), ["data_file"], "n_blocks", "block_base")
-    b = (f
-         .withColumn("block_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.col("n_blocks") - 1))))
+    f = (files.withColumn("frame_bytes", (2 * F.col("num_channels")).cast("bigint"))
+         .withColumn("block_in", (F.lit(block_windows * WINDOW_FRAMES) * F.col("q")).cast("bigint"))
+         .withColumn("n_blocks", F.ceil(F.col("n_frames") / F.col("block_in")).cast("bigint"))
+         .where(F.col("n_blocks") > 0))
+    f, n_files, n_blocks, qs = running_total(f, ["data_file"], "n_blocks", "block_base",
+                                             collect_set_of="q")
+    f = f.withColumn("overlap", overlap_expr(qs) if filtered else F.lit(0).cast("bigint"))
+    b = f.withColumn("block_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.col("n_blocks") - 1)))
     core_lo = F.col("block_id") * F.col("block_in")
     core_hi = F.least(core_lo + F.col("block_in"), F.col("n_frames"))
     b = (b.withColumn("core_lo", core_lo).withColumn("core_hi", core_hi)
@@ -92,20 +110,20 @@ def block_plan(files: DataFrame, filtered: bool = True,
          .withColumn("byte_lo", F.col("in_lo") * F.col("frame_bytes"))
          .withColumn("byte_hi", F.col("in_hi") * F.col("frame_bytes"))
          .withColumn("first_chunk", (F.col("block_id") * block_windows).cast("int")))
-    return b.withColumnRenamed("data_file", "path")
+    return BlockPlan(b.withColumnRenamed("data_file", "path"), n_files, n_blocks, qs)
 
 
-def assign_pieces(blocks: DataFrame, files: DataFrame,
+def assign_pieces(blocks: DataFrame, files: DataFrame, n_files: int,
                   blocks_per_task: int = 4) -> DataFrame:
     """(path, block_id, task_no, byte_offset, payload) for every block a
     piece touches.
 
     ``files`` is the per-file geometry (path, frame_bytes, block_in, overlap,
-    n_blocks, block_base); it has one small row per file and is broadcast
-    when its checked size allows.
+    n_blocks, block_base); it has ``n_files`` rows (counted when the plan was
+    made) and is broadcast when that count is within the broadcast bound.
     """
     geo = files.select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base")
-    p = blocks.join(broadcast_if_small(geo), "path")
+    p = blocks.join(F.broadcast(geo) if n_files <= MAX_BROADCAST_ROWS else geo, "path")
     bb = F.col("block_in") * F.col("frame_bytes")
     pb = F.col("overlap") * F.col("frame_bytes")
     end = F.col("byte_offset") + F.octet_length("payload")
@@ -329,7 +347,7 @@ INGEST_BLOCK_COLUMNS = BLOCK_COLUMNS + ["patient_id", "start_ts", "electrodes",
                                         "channel_types", "states"]
 
 
-def decode(blocks_table: DataFrame, plan: DataFrame, mode: str,
+def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
            sample_type: str = "uint16", blocks_per_task: int = 4) -> DataFrame:
     """Decode every block of ``plan`` (from :func:`block_plan`) in the given
     mode.
@@ -342,18 +360,14 @@ def decode(blocks_table: DataFrame, plan: DataFrame, mode: str,
     and each group is one block's pieces plus its parameter row.
     """
     cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
-    # The plan (one small row per block) feeds both the piece routing and the
-    # grouping; checkpointing it once keeps its inputs from being scanned twice.
-    ensure_checkpoint_dir(plan.sparkSession)
-    plan = plan.checkpoint(eager=True)
-    geometry = (plan.where(F.col("block_id") == 0)
-                .select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base"))
-    pieces = assign_pieces(blocks_table, geometry, blocks_per_task).withColumn("kind", F.lit("piece"))
+    rows = plan.rows
+    pieces = (assign_pieces(blocks_table, plan.geometry, plan.n_files, blocks_per_task)
+              .withColumn("kind", F.lit("piece")))
     task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
-    rows = plan.select(*[c if c in plan.columns else F.lit(0).alias(c) for c in cols],
-                       task.alias("task_no"), F.lit("block").alias("kind"))
-    both = pieces.unionByName(rows, allowMissingColumns=True)
-    n_tasks = max(1, -(-plan.count() // blocks_per_task))
+    params = rows.select(*[c if c in rows.columns else F.lit(0).alias(c) for c in cols],
+                         task.alias("task_no"), F.lit("block").alias("kind"))
+    both = pieces.unionByName(params, allowMissingColumns=True)
+    n_tasks = max(1, -(-plan.n_blocks // blocks_per_task))
     grouped = both.repartition(n_tasks, "task_no").groupBy("task_no", "path", "block_id")
     return grouped.applyInArrow(decode_block(mode, sample_type), decode_schema(mode).spark)
 
