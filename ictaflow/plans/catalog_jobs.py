@@ -258,6 +258,7 @@ def relabel_published(spark: SparkSession, folder: str, out: str, patient_ids,
     (fp.join(counts, "patient_id", "left")
      .select("patient_id", F.lit(run).alias("run_id"), "fingerprint",
              F.coalesce("n_chunks", F.lit(0)).cast("bigint").alias("n_chunks"),
-             F.current_timestamp().alias("published_at"))
+             F.current_timestamp().alias("published_at"),
+             F.array().cast("array<string>").alias("excluded"))
      .coalesce(1).write.mode("append").parquet(f"{out}/published"))
 

@@ -158,7 +158,8 @@ def remove_published_patients(spark: SparkSession, out: str, patient_ids) -> Non
     (spark.createDataFrame(ids, "patient_id int")
      .select("patient_id", F.lit(ingest_job.new_run_id()).alias("run_id"),
              F.lit("removed").alias("fingerprint"), F.lit(0).cast("bigint").alias("n_chunks"),
-             F.current_timestamp().alias("published_at"))
+             F.current_timestamp().alias("published_at"),
+             F.array().cast("array<string>").alias("excluded"))
      .coalesce(1).write.mode("append").parquet(f"{out}/published"))
 
 

@@ -119,6 +119,20 @@ def patient_fingerprints(a: Archive, horizon_s: int) -> DataFrame:
                                               F.lit(str(horizon_s))).alias("fingerprint")))
 
 
+def incomplete_recordings(st: DataFrame, written: DataFrame) -> DataFrame:
+    """Recordings whose written chunk count differs from the windows times
+    channels their metadata promises: a block whose pieces did not cover it
+    was refused by the decoder, so the file must not be published in part.
+    ``written`` holds (patient_id, recording_id, n) read back from the output,
+    one narrow column, never the values."""
+    expected = (st.where(F.col("failed_stage").isNull() & (F.col("n_windows") > 0))
+                .select("patient_id", "recording_id",
+                        (F.col("n_windows") * F.col("num_channels")).cast("bigint").alias("want")))
+    j = expected.join(written.select("recording_id", "n"), "recording_id", "left")
+    return (j.where(F.col("n").isNull() | (F.col("n") != F.col("want")))
+            .select("patient_id", "recording_id", F.lit("incomplete_pieces").alias("reason")))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -131,9 +145,9 @@ def published(spark: SparkSession, out: str) -> DataFrame | None:
     if not _exists(spark, f"{out}/published"):
         return None
     pub = spark.read.parquet(f"{out}/published")
-    latest = pub.groupBy("patient_id").agg(F.max_by(F.struct("run_id", "fingerprint", "n_chunks"),
-                                                    "published_at").alias("p"))
-    return latest.select("patient_id", "p.run_id", "p.fingerprint", "p.n_chunks")
+    latest = pub.groupBy("patient_id").agg(
+        F.max_by(F.struct("run_id", "fingerprint", "n_chunks", "excluded"), "published_at").alias("p"))
+    return latest.select("patient_id", "p.run_id", "p.fingerprint", "p.n_chunks", "p.excluded")
 
 
 def read_chunks(spark: SparkSession, out: str) -> DataFrame:
@@ -147,6 +161,9 @@ def read_chunks(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], _chunk_schema())
     paths = [f"{base}/run_id={r['run_id']}/patient_id={r['patient_id']}" for r in current]
     df = spark.read.option("basePath", base).schema(_stored_schema()).parquet(*paths)
+    excluded = sorted({x for r in current for x in (r["excluded"] or [])})
+    if excluded:
+        df = df.where(~F.col("recording_id").isin(excluded))
     return df.select(*CHUNK_COLUMNS)
 
 
@@ -223,14 +240,20 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         (rows.sortWithinPartitions("patient_id", "seizure_state", "data_type")
          .write.mode("append").partitionBy("patient_id", "seizure_state", "data_type")
          .parquet(path))
-        counts = (spark.read.schema(_stored_schema()).option("basePath", f"{out}/chunk_versions")
-                  .parquet(path).where(F.col("patient_id").isin(
-                      [r["patient_id"] for r in wave_patients.select("patient_id").collect()]))
-                  .groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_chunks")))
-        manifest = (wave_patients.join(counts, "patient_id", "left")
+        ids = [r["patient_id"] for r in wave_patients.select("patient_id").collect()]
+        written = (spark.read.schema(_stored_schema()).option("basePath", f"{out}/chunk_versions")
+                   .parquet(path).where(F.col("patient_id").isin(ids))
+                   .groupBy("patient_id", "recording_id").agg(F.count(F.lit(1)).alias("n")))
+        excluded = incomplete_recordings(st_w, written)
+        excluded.write.mode("append").parquet(f"{out}/excluded/run_id={run_id}")
+        counts = (written.join(excluded.select("recording_id"), "recording_id", "left_anti")
+                  .groupBy("patient_id").agg(F.sum("n").alias("n_chunks")))
+        bad = excluded.groupBy("patient_id").agg(F.collect_list("recording_id").alias("excluded"))
+        manifest = (wave_patients.join(counts, "patient_id", "left").join(bad, "patient_id", "left")
                     .select("patient_id", F.lit(run_id).alias("run_id"), "fingerprint",
                             F.coalesce("n_chunks", F.lit(0)).cast("bigint").alias("n_chunks"),
-                            F.current_timestamp().alias("published_at")))
+                            F.current_timestamp().alias("published_at"),
+                            F.coalesce("excluded", F.array().cast("array<string>")).alias("excluded")))
         manifest.coalesce(1).write.mode("append").parquet(f"{out}/published")
         n_written += manifest.count()
         done_waves += 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,32 @@ def test_signed_samples_and_inexact_rates(spark, built):
                signal_jobs.decimate_signal(spark, folder, allow_inexact=True)
                .select("recording_id").distinct().collect()}
     assert "inv/pat_12/adm_1/rec_4/e_0000" in inexact
+
+
+def test_file_with_missing_piece_is_never_published_in_part(spark, built, work_dir):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+    folder, _ = built
+    broken = tempfile.mkdtemp(prefix="archive-broken-", dir="/tmp")
+    for f in os.listdir(folder):
+        shutil.copy(os.path.join(folder, f), broken)
+    t = pq.read_table(os.path.join(folder, "signal_blocks.parquet")).to_pylist()
+    victim = "/archive/inv/pat_12/adm_1/rec_0/a_0000.data"
+    # drop one middle piece of file a (an invented fault)
+    t = [r for r in t if not (r["path"] == victim and r["byte_offset"] == 20000)]
+    pq.write_table(pa.Table.from_pylist(t, schema=pq.read_schema(
+        os.path.join(folder, "signal_blocks.parquet"))), os.path.join(broken, "signal_blocks.parquet"))
+    out = tempfile.mkdtemp(prefix="ingest-broken-", dir=work_dir)
+    chunks = ingest.ingest_recordings(spark, broken, out=out)
+    rids = {r[0] for r in chunks.select("recording_id").distinct().collect()}
+    assert "inv/pat_12/adm_1/rec_0/a_0000" not in rids
+    assert "inv/pat_12/adm_1/rec_1/b_0000" in rids
+    ex = spark.read.parquet(f"{out}/excluded")
+    assert [r["recording_id"] for r in ex.collect()] == ["inv/pat_12/adm_1/rec_0/a_0000"]
+    out2 = tempfile.mkdtemp(prefix="ingest-verify-", dir=work_dir)
+    ingest.ingest(spark, broken, out2, verify_pieces=True)
+    st = spark.read.parquet(f"{out2}/file_status")
+    row = st.where(F.col("recording_id") == "inv/pat_12/adm_1/rec_0/a_0000").first()
+    assert row["failed_stage"] == "load" and row["reason"] == "incomplete_pieces"
