@@ -78,6 +78,8 @@ def build_catalog(spark: SparkSession, folder: str, root_folders=None, reset: bo
     roots = roots_mapping(root_folders)
     a = Archive(spark, folder)
     run = versions.new_run_id()
+    # parsed headers and seizure lines feed several tables; keep them for the run
+    shared = [a.validated.cache(), a.seizures.cache()]
     tables = catalog_tables(a, roots)
     for name, df in tables.items():
         if not reset:
@@ -86,6 +88,8 @@ def build_catalog(spark: SparkSession, folder: str, root_folders=None, reset: bo
                 df = df.unionByName(old.join(df.select(*KEYS[name]), KEYS[name], "left_anti"))
         versions.write_version(df, out, name, run)
     versions.publish(spark, out, list(tables), run)
+    for df in shared:
+        df.unpersist()
     return versions.read_current(spark, out, "recordings")
 
 
