@@ -36,6 +36,8 @@ CASES = [
     (catalog_reports.patient_recordings, catalog_sql.PATIENT_RECORDINGS_SQL),
     (catalog_reports.dataset_overview, catalog_sql.DATASET_OVERVIEW_SQL),
     (catalog_jobs.upsert_recordings, catalog_sql.UPSERT_RECORDINGS_SQL),
+    (catalog_jobs.append_seizures, catalog_sql.APPEND_SEIZURES_SQL),
+    (catalog_jobs.relabel_patient_chunks, catalog_sql.RELABEL_PATIENT_CHUNKS_SQL),
     (catalog_reports.pre_seizure_horizon_sweep, chunk_sql.PRE_SEIZURE_HORIZON_SWEEP_SQL),
     (catalog_reports.patient_timeline, chunk_sql.PATIENT_TIMELINE_SQL),
     (catalog_reports.uncovered_seizures, chunk_sql.UNCOVERED_SEIZURES_SQL),
