@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: How texts are cut into words before merging; merges never cross a cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PARTS, MEMO_WORDS = 200_000, 800_000  # what a Python worker remembers
+WORDS = regex.compile(PATTERN)
+MEMO_WORDS = 500_000  # encoded words a Python worker remembers
 SHORT = 64  # bytes of a word up to which a scan beats a heap
 
 
@@ -61,42 +62,55 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return [p for p in parts if p is not None]
 
 
-class Encoder(dict):
-    """Token ids, as bytes of 32-bit integers, of texts that follow a blank.
+class Encoder:
+    """Encodes texts and remembers the ids, as bytes of 32-bit integers, of words.
 
-    A blank between two other characters always starts a new word, so what lies
-    between such blanks is encoded on its own, once for all its copies.
+    A blank starts a new word unless white space follows it, so texts are first
+    cut at blanks. Most parts are one word, or a word and a punctuation mark;
+    only the others need the full pattern.
     """
 
-    blanks = re.compile(r"\s\s|^\s|\s$")
-    between = re.compile(r"(?<=\S) (?=\S)")
-    words = regex.compile(PATTERN)
-
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
-        self.folded: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= MEMO_PARTS:
-            self.clear()
-        self[part] = found = self.fold(" " + part)
-        return found
-
-    def fold(self, text: str) -> bytes:
-        return b"".join([self.folded.get(word) or self.merge(word) for word in self.words.findall(text)])
-
-    def merge(self, word: str) -> bytes:
-        data = word.encode()
-        parts = [data] if data in self.ranks else (merge_short if len(data) <= SHORT else merge_long)(data, self.ranks)
-        if len(self.folded) >= MEMO_WORDS:
-            self.folded.clear()
-        self.folded[word] = ids = array("i", map(self.ranks.__getitem__, parts)).tobytes()
+        self.after_blank: dict[str, bytes] = {}  # words that begin with a blank, without it
+        self.others: dict[str, bytes] = {}
+
+    def word(self, word: str) -> bytes:
+        """Ids of one match of PATTERN."""
+        memo, key = (self.after_blank, word[1:]) if word[0] == " " and len(word) > 1 else (self.others, word)
+        if (ids := memo.get(key)) is None:
+            data = word.encode()
+            parts = [data] if data in self.ranks else (merge_short if len(data) <= SHORT else merge_long)(data, self.ranks)
+            if len(memo) >= MEMO_WORDS:
+                memo.clear()
+            memo[key] = ids = array("i", map(self.ranks.__getitem__, parts)).tobytes()
         return ids
 
-    def encode(self, text: str | None) -> array:
-        first, *rest = (self.between.split(text) if self.blanks.search(text) else text.split(" ")) if text else [""]
-        return array("i", self.fold(first) + b"".join(map(self.__getitem__, rest)))
+    def part(self, part: str) -> bytes:
+        """Ids of a blank and what follows it up to the next one."""
+        if not part or part[0].isspace():
+            raise ValueError("white space after a blank")
+        if part.isalpha():
+            return self.word(" " + part)
+        if part[-1] in ".,;:!?" and part[:-1].isalpha():
+            return self.word(" " + part[:-1]) + self.word(part[-1])
+        return b"".join(map(self.word, WORDS.findall(" " + part)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text."""
+        first, *rest = text.split(" ")
+        known = self.after_blank.get
+        try:
+            found = [*map(self.word, WORDS.findall(first)), *[known(part) or self.part(part) for part in rest]]
+        except ValueError:
+            found = map(self.word, WORDS.findall(text))
+        return np.frombuffer(b"".join(found), np.int32)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most 4 MB from now on in this
+    session: ids take several times the memory of their text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def read_encoder(df: DataFrame, path: str):
@@ -111,6 +125,7 @@ def encode(df: DataFrame, path: str, text: str = "text", ids: str = "ids") -> Da
     """Add the token ids of a text column, without special tokens. Null and
     empty texts give no ids. A column named like ``ids`` is replaced."""
     shared = read_encoder(df, path)
+    limit_batches(df.sparkSession)
 
     @F.pandas_udf("array<int>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
