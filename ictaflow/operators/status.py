@@ -28,7 +28,7 @@ def file_status(recordings: DataFrame, target_freq: int = TARGET_FREQ,
     target (the legacy behaviour), instead of rejecting them.
     """
     fb = 2 * F.col("num_channels")
-    n_frames = F.col("data_length") / fb
+    n_frames = F.try_divide(F.col("data_length"), fb)
     q = (F.when(F.lit(allow_inexact), F.floor(F.col("sample_freq") / target_freq))
          .otherwise(F.when(F.col("sample_freq") % target_freq == 0,
                            F.col("sample_freq") / target_freq))).cast("int")
@@ -38,7 +38,8 @@ def file_status(recordings: DataFrame, target_freq: int = TARGET_FREQ,
           .withColumn("q", q))
     load_reason = (F.when(F.col("data_file").isNull() | F.col("data_length").isNull(),
                           F.lit("missing_data_file"))
-                   .when(F.col("data_length") % F.col("frame_bytes") != 0,
+                   .when(F.col("num_channels") < 1, F.lit("no_channels"))
+                   .when(F.try_mod(F.col("data_length"), F.col("frame_bytes")) != 0,
                          F.lit("partial_frame")))
     ds_reason = (F.when(F.col("q").isNull() | (F.col("q") < 1),
                         F.lit("rate_not_multiple_of_target"))

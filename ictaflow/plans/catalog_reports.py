@@ -243,13 +243,13 @@ def file_size_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     fb = 2 * F.col("num_channels")
     exp = F.col("num_samples") * F.col("num_channels") * F.col("sample_bytes")
     st = (F.when(F.col("actual_bytes") == F.col("expected_bytes"), F.lit("match"))
-          .when(F.col("actual_bytes") % fb != 0, F.lit("partial_frame"))
+          .when(F.coalesce(F.try_mod(F.col("actual_bytes"), fb) != 0, F.lit(True)), F.lit("partial_frame"))
           .when(F.col("actual_bytes") < F.col("expected_bytes"), F.lit("short"))
           .otherwise(F.lit("long")))
     return (r.select("recording_id", "num_channels", exp.cast("bigint").alias("expected_bytes"),
                      F.col("data_length").alias("actual_bytes"))
             .select("recording_id", "expected_bytes", "actual_bytes",
-                    (F.col("actual_bytes") / fb).cast("bigint").alias("frames_actual"),
+                    F.try_divide(F.col("actual_bytes"), fb).cast("bigint").alias("frames_actual"),
                     st.alias("status")))
 
 
@@ -261,7 +261,7 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
     pats = a.patients.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_patients"))
     recs = (a.recordings.groupBy("dataset")
             .agg(F.count(F.lit(1)).alias("n_recordings"),
-                 (F.sum(F.col("num_samples") / F.col("sample_freq")) / 3600.0).alias("recorded_h")))
+                 (F.sum(F.try_divide(F.col("num_samples"), F.col("sample_freq"))) / 3600.0).alias("recorded_h")))
     heads = a.found.select("head_path", "dataset", "head_length")
     rej = (heads.join(a.validated.select(F.col("path").alias("head_path"), "valid"),
                       "head_path", "left")

@@ -128,12 +128,14 @@ def channel_signal_stats(spark: SparkSession, folder: str) -> DataFrame:
                 F.max("max_value").alias("max_value"),
                 F.sum(F.col("sum_value").cast(d)).alias("s"), F.sum(F.col("sum_sq").cast(d)).alias("ss"),
                 F.sum("n_zero").alias("n_zero"), F.sum("n_full").alias("n_full")))
-    var = (F.col("n").cast(d) * F.col("ss") - F.col("s") * F.col("s")) / (F.col("n").cast(d) * F.col("n").cast(d))
+    # exact numerator; a decimal quotient would keep only six places
+    spread = (F.col("n").cast(d) * F.col("ss") - F.col("s") * F.col("s")).cast("double")
+    var = spread / F.pow(F.col("n").cast("double"), F.lit(2.0))
     names = catalog.explode_channels(a.accepted)
     return (agg.where(F.col("n") > 0).join(names, ["recording_id", "channel_idx"], "left")
             .select("recording_id", "channel_idx", "electrode", "n", "min_value", "max_value",
                     (F.col("s").cast("double") / F.col("n")).alias("mean_value"),
-                    F.sqrt(F.greatest(var.cast("double"), F.lit(0.0))).alias("std_value"),
+                    F.sqrt(F.greatest(var, F.lit(0.0))).alias("std_value"),
                     "n_zero", "n_full"))
 
 

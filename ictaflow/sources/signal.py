@@ -380,11 +380,12 @@ def raw_files(headers_valid: DataFrame, extents: DataFrame) -> tuple[DataFrame,
     j = ext.join(headers_valid.select("recording_id", "num_channels"), "recording_id")
     fb = 2 * F.col("num_channels")
     reason = (F.when(~pieces_complete(), F.lit("incomplete_pieces"))
-              .when(F.col("piece_end") % fb != 0, F.lit("partial_frame")))
+              .when(F.col("num_channels") < 1, F.lit("no_channels"))
+              .when(F.try_mod(F.col("piece_end"), fb) != 0, F.lit("partial_frame")))
     j = j.withColumn("reason", reason)
     ok = (j.where(F.col("reason").isNull())
           .select(F.col("path").alias("data_file"), "recording_id", "num_channels",
-                  (F.col("piece_end") / fb).cast("bigint").alias("n_frames"),
+                  F.try_divide(F.col("piece_end"), fb).cast("bigint").alias("n_frames"),
                   F.lit(1).alias("q"), F.lit(0).alias("n_windows")))
     bad = j.where(F.col("reason").isNotNull()).select(
         "recording_id", F.col("path").alias("data_file"), F.lit("load").alias("stage"), "reason")
