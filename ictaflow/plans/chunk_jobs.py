@@ -51,21 +51,21 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
     8 bytes) are written with their payload decoded to float64 values,
     partitioned by patient, state and type; every other row goes to a
     quarantine table with its reasons. The import runs in id ranges of
-    ``range_ids`` ids; each committed range is recorded, and a restarted
-    import skips recorded ranges. Returns the imported valid rows.
+    ``range_ids`` ids. Each attempt at a range writes to a folder of its own
+    and is recorded once both tables are complete; readers take recorded
+    folders only, and a restarted import skips recorded ranges, so a stop at
+    any point neither loses nor repeats a row. Returns the imported valid rows.
     """
     out = out or fresh_dir(spark, "legacy-import")
     a = Archive(spark, folder)
     legacy = a.legacy
     bounds = legacy.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    done = set()
-    if versions.path_exists(spark, f"{out}/_ranges"):
-        done = {r["range_no"] for r in spark.read.parquet(f"{out}/_ranges").collect()}
+    done = imported_ranges(spark, out)
     if bounds["lo"] is not None:
-        first = bounds["lo"] // range_ids
-        for k in range(first, bounds["hi"] // range_ids + 1):
+        for k in range(bounds["lo"] // range_ids, bounds["hi"] // range_ids + 1):
             if k in done:
                 continue
+            attempt = f"{out}/ranges/{k}-{versions.new_run_id()}"
             part = legacy.where((F.col("id") >= k * range_ids) & (F.col("id") < (k + 1) * range_ids))
             checked = legacy_reasons(part, a.patients).cache()
             valid = (checked.where(F.size("reasons") == 0)
@@ -73,19 +73,36 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
                              payloads.unpack_values(F.col("data")).alias("values")))
             n_files = _n_files(checked.where(F.size("reasons") == 0))
             (valid.repartitionByRange(n_files, *CHUNK_PARTITIONS, "id")
-             .write.mode("append").partitionBy(*CHUNK_PARTITIONS)
-             .parquet(f"{out}/chunks/range={k}"))
+             .write.partitionBy(*CHUNK_PARTITIONS).parquet(f"{attempt}/chunks"))
             (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")
-             .write.mode("append").parquet(f"{out}/quarantine/range={k}"))
+             .write.parquet(f"{attempt}/quarantine"))
             checked.unpersist()
-            (spark.createDataFrame([(int(k),)], "range_no bigint")
-             .write.mode("append").parquet(f"{out}/_ranges"))
-    if not versions.path_exists(spark, f"{out}/chunks"):
-        return spark.createDataFrame([], "id bigint, patient_id int, seizure_state int, "
-                                         "data_type smallint, values array<double>")
-    return (spark.read.parquet(f"{out}/chunks")
-            .select("id", F.col("patient_id").cast("int"), F.col("seizure_state").cast("int"),
-                    F.col("data_type").cast("smallint"), "values"))
+            record_range(spark, out, k, attempt)
+    return imported_rows(spark, out, "chunks", IMPORTED)
+
+
+IMPORTED = "id bigint, patient_id int, seizure_state int, data_type smallint, values array<double>"
+QUARANTINED = ("id bigint, patient_id int, seizure_state int, data_type smallint, data binary, "
+               "reasons array<string>")
+
+
+def record_range(spark: SparkSession, out: str, range_no: int, attempt: str) -> None:
+    """Make an attempt's folder the imported one of its id range."""
+    (spark.createDataFrame([(int(range_no), attempt)], "range_no bigint, folder string")
+     .write.mode("append").parquet(f"{out}/_ranges"))
+
+
+def imported_ranges(spark: SparkSession, out: str) -> dict[int, str]:
+    """Folder of each recorded id range; of two imports at once, one counts."""
+    if not versions.path_exists(spark, f"{out}/_ranges"):
+        return {}
+    return dict(map(tuple, spark.read.parquet(f"{out}/_ranges").groupBy("range_no").agg(F.min("folder")).collect()))
+
+
+def imported_rows(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
+    """The ``chunks`` or ``quarantine`` rows of all recorded ranges."""
+    folders = [f"{f}/{table}" for f in imported_ranges(spark, out).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def legacy_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,11 +170,12 @@ def remove_patient_chunks(spark: SparkSession, folder: str, patient_ids=None) ->
 
 def remove_published_patients(spark: SparkSession, out: str, patient_ids) -> None:
     """Drop patients from a published chunk table: each gets a published row
-    with no chunks, so readers stop listing its folders at once."""
+    with no chunks, so readers stop listing its folders at once. Later ingests
+    leave them out unless told to restore removed patients."""
     ids = [(int(p),) for p in patient_ids]
     (spark.createDataFrame(ids, "patient_id int")
      .select("patient_id", F.lit(ingest_job.new_run_id()).alias("run_id"),
-             F.lit("removed").alias("fingerprint"), F.lit(0).cast("bigint").alias("n_chunks"),
+             F.lit(ingest_job.REMOVED).alias("fingerprint"), F.lit(0).cast("bigint").alias("n_chunks"),
              F.current_timestamp().alias("published_at"),
              F.array().cast("array<string>").alias("excluded"))
      .coalesce(1).write.mode("append").parquet(f"{out}/published"))
@@ -275,7 +293,7 @@ def compare_legacy_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _check(table: str, name: str, violating: DataFrame, key: str) -> DataFrame:
     return violating.agg(F.count(F.lit(1)).alias("n_violations"),
-                         F.min(F.col(key).cast("string")).alias("example")).select(
+                         F.min(key).cast("string").alias("example")).select(
         F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "n_violations", "example")
 
 

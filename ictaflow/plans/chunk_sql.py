@@ -183,17 +183,17 @@ heads AS (SELECT path, length, regexp_replace(path, '\.head$', '') AS stem FROM
 datas AS (SELECT path, regexp_replace(path, '\.data$', '') AS stem FROM tree_files
           WHERE regexp_matches(path, '^/archive/([^/]+)/pat_([0-9]+)/adm_[^/]+/rec_[^/]+/[^/]+\.data$'))
 SELECT 'data_chunks' AS table_name, 'duplicate_id' AS check_name, count(*) AS n_violations,
-       min(CAST(id AS VARCHAR)) AS example
+       CAST(min(id) AS VARCHAR) AS example
 FROM (SELECT id FROM data_chunks GROUP BY id HAVING count(*) > 1)
-UNION ALL SELECT 'data_chunks', 'null_patient_id', count(*), min(CAST(id AS VARCHAR))
+UNION ALL SELECT 'data_chunks', 'null_patient_id', count(*), CAST(min(id) AS VARCHAR)
 FROM data_chunks WHERE patient_id IS NULL
-UNION ALL SELECT 'data_chunks', 'orphan_patient', count(*), min(CAST(id AS VARCHAR))
+UNION ALL SELECT 'data_chunks', 'orphan_patient', count(*), CAST(min(id) AS VARCHAR)
 FROM data_chunks WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients)
-UNION ALL SELECT 'data_chunks', 'null_seizure_state', count(*), min(CAST(id AS VARCHAR))
+UNION ALL SELECT 'data_chunks', 'null_seizure_state', count(*), CAST(min(id) AS VARCHAR)
 FROM data_chunks WHERE seizure_state IS NULL
-UNION ALL SELECT 'data_chunks', 'null_data_type', count(*), min(CAST(id AS VARCHAR))
+UNION ALL SELECT 'data_chunks', 'null_data_type', count(*), CAST(min(id) AS VARCHAR)
 FROM data_chunks WHERE data_type IS NULL
-UNION ALL SELECT 'data_chunks', 'null_data', count(*), min(CAST(id AS VARCHAR))
+UNION ALL SELECT 'data_chunks', 'null_data', count(*), CAST(min(id) AS VARCHAR)
 FROM data_chunks WHERE data IS NULL
 UNION ALL SELECT 'tree_files', 'header_without_data', count(*), min(path)
 FROM heads WHERE stem NOT IN (SELECT stem FROM datas)
