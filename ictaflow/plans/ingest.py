@@ -19,6 +19,8 @@ Resume: each published row carries a fingerprint of the patient's inputs
 (recordings, listing sizes, seizure lines, horizon). A restarted run skips
 patients whose latest published fingerprint is unchanged, so stopping the
 job at any point and starting it again converges to one uninterrupted run.
+A patient with excluded files is taken up again, since their missing pieces
+may have arrived.
 Patients are processed in ``waves`` (hash buckets of patient id); each wave
 commits and publishes before the next starts, which bounds lost work.
 """
@@ -39,6 +41,9 @@ from ictaflow.schemas import CHUNK_COLUMNS
 from ictaflow.sources import signal
 
 
+REMOVED = "removed"    # fingerprint of a patient whose chunks were removed on purpose
+
+
 class OverLimitError(RuntimeError):
     """Strict mode: some patient has more failed files than allowed."""
 
@@ -190,7 +195,7 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
            horizon_s: int = labels.DEFAULT_HORIZON_S, waves: int = 1,
            max_waves: int | None = None, limit: int = status.MAX_FAILED_FILES,
            archive: Archive | None = None, verify_pieces: bool = False,
-           root_folders=None) -> dict:
+           root_folders=None, restore_removed: bool = False) -> dict:
     """Run (or resume) the chunk ingest of the archive tables in ``folder``
     into ``out``. Returns a summary dict.
 
@@ -198,14 +203,17 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
     status table and publish nothing. ``max_waves`` stops after that many
     waves (an interrupted run; the next call resumes). ``root_folders``
     limits the run to the patients of those dataset roots (for example
-    ``["/archive/inv"]``); by default every known root is processed.
+    ``["/archive/inv"]``), with all their recordings, also those under other
+    roots: a patient is published as a whole. By default every known root is
+    processed. Removed patients stay removed unless ``restore_removed``.
     """
     a = archive or Archive(spark, folder, horizon_s=horizon_s)
     run_id = new_run_id()
     st = ingest_status(a, verify_pieces)
     if root_folders is not None:
         from ictaflow.plans.catalog_jobs import roots_mapping
-        st = st.where(F.col("dataset").isin(sorted(set(roots_mapping(root_folders).values()))))
+        chosen = st.where(F.col("dataset").isin(sorted(set(roots_mapping(root_folders).values()))))
+        st = st.join(chosen.select("patient_id").distinct(), "patient_id", "left_semi")
     st = st.cache()
     (status_report(st).write.mode("append").parquet(f"{out}/file_status/run_id={run_id}"))
     failures = status.ingest_failures(st, limit)
@@ -221,8 +229,11 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
             .where(F.col("patient_id").isNotNull()).distinct().join(fp, "patient_id"))
     pub = published(spark, out)
     if pub is not None:
-        todo = todo.join(pub.select("patient_id", F.col("fingerprint").alias("_old")), "patient_id", "left")
-        todo = todo.where(F.col("_old").isNull() | (F.col("_old") != F.col("fingerprint"))).drop("_old")
+        old = pub.select("patient_id", F.col("fingerprint").alias("_old"), (F.size("excluded") > 0).alias("_partial"))
+        removed = F.lit(not restore_removed) & (F.col("_old") == REMOVED)
+        todo = (todo.join(old, "patient_id", "left")
+                .where(F.col("_old").isNull() | (~removed & (F.col("_partial") | (F.col("_old") != F.col("fingerprint")))))
+                .drop("_old", "_partial"))
     todo = todo.withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(waves))).cache()
     done_waves = 0
     n_written = 0
@@ -255,7 +266,7 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
                             F.current_timestamp().alias("published_at"),
                             F.coalesce("excluded", F.array().cast("array<string>")).alias("excluded")))
         manifest.coalesce(1).write.mode("append").parquet(f"{out}/published")
-        n_written += manifest.count()
+        n_written += len(ids)
         done_waves += 1
     todo.unpersist()
     st.unpersist()
