@@ -18,9 +18,10 @@ from ictaflow.sources import archive as archive_src
 from ictaflow.sources import headers as header_src
 from ictaflow.sources import seizure_lists
 
+#: What tells that an input has replaced a stored row: its key or its source file.
 KEYS = {"datasets": ["name"], "patients": ["dataset", "patient_id"],
-        "recordings": ["recording_id"], "seizures": ["path", "line_no"],
-        "rejected_headers": ["recording_id"], "rejected_lines": ["path", "line_no"],
+        "recordings": ["recording_id"], "seizures": ["path"],
+        "rejected_headers": ["recording_id"], "rejected_lines": ["path"],
         "unknown_roots": ["folder"]}
 
 
@@ -57,10 +58,10 @@ def catalog_tables(a: Archive, roots: dict[str, str]) -> dict[str, DataFrame]:
         "datasets": names,
         "patients": patients,
         "recordings": recs,
-        "seizures": a.seizures.select(*SEIZURE_COLUMNS),
+        "seizures": a.seizures.select(*SEIZURE_COLUMNS, F.lit(False).alias("appended")),
         "rejected_headers": rej.unionByName(empty),
         "rejected_lines": a.rejected_lines,
-        "unknown_roots": archive_src.unknown_root_folders(a.tree, roots),
+        "unknown_roots": archive_src.unknown_root_folders(a.tree, DATASET_ROOTS | roots),
     }
 
 
@@ -70,8 +71,9 @@ def build_catalog(spark: SparkSession, folder: str, root_folders=None, reset: bo
     catalog version and return the recordings table.
 
     Without ``reset`` the new version also keeps rows of the current version
-    that this input does not produce (by key; this input wins), so running
-    twice on the same input yields the same tables with no row twice. With
+    whose header or seizure list is not in this input, and seizures appended
+    by hand, so running twice on the same input yields the same tables with no
+    row twice, and a recording whose header is now rejected goes. With
     ``reset`` the version holds this input only.
     """
     out = out or fresh_dir(spark, "catalog")
@@ -81,11 +83,17 @@ def build_catalog(spark: SparkSession, folder: str, root_folders=None, reset: bo
     # parsed headers and seizure lines feed several tables; keep them for the run
     shared = [a.validated.cache(), a.seizures.cache()]
     tables = catalog_tables(a, roots)
+    headers = archive_src.discover_recordings(a.tree, roots).select("recording_id")
+    lists = a.lines.select("path").distinct()
+    replaced = {"recordings": headers, "rejected_headers": headers, "seizures": lists, "rejected_lines": lists}
     for name, df in tables.items():
         if not reset:
             old = versions.read_current(spark, out, name)
             if old is not None:
-                df = df.unionByName(old.join(df.select(*KEYS[name]), KEYS[name], "left_anti"))
+                kept = old.join(replaced.get(name, df).select(*KEYS[name]), KEYS[name], "left_anti")
+                if name == "seizures":
+                    kept = kept.where(~F.col("appended")).unionByName(old.where("appended"))
+                df = df.unionByName(kept)
         versions.write_version(df, out, name, run)
     versions.publish(spark, out, list(tables), run)
     for df in shared:
@@ -143,9 +151,9 @@ def append_seizures_to_catalog(spark: SparkSession, folder: str, out: str, list_
     added = (new.withColumn("seizure_seq",
                             (F.lit(int(current_max)) + F.row_number().over(w)).cast("int"))
              .withColumn("patient_id", F.lit(int(patient_id)).cast("int"))
-             .select(*SEIZURE_COLUMNS))
+             .select(*SEIZURE_COLUMNS, F.lit(True).alias("appended")))
     run = versions.new_run_id()
-    versions.write_version(stored.select(*SEIZURE_COLUMNS).unionByName(added), out, "seizures", run)
+    versions.write_version(stored.unionByName(added), out, "seizures", run)
     versions.publish(spark, out, ["seizures"], run)
     return versions.read_current(spark, out, "seizures")
 
@@ -259,10 +267,11 @@ def relabel_published(spark: SparkSession, folder: str, out: str, patient_ids,
      .write.partitionBy("patient_id", "seizure_state", "data_type").parquet(path))
     fp = ingest_job.patient_fingerprints(a, horizon_s).where(F.col("patient_id").isin(ids))
     counts = rows.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_chunks"))
-    (fp.join(counts, "patient_id", "left")
+    left_out = ingest_job.published(spark, out).select("patient_id", "excluded")    # stays to be retried
+    (fp.join(counts, "patient_id", "left").join(left_out, "patient_id", "left")
      .select("patient_id", F.lit(run).alias("run_id"), "fingerprint",
              F.coalesce("n_chunks", F.lit(0)).cast("bigint").alias("n_chunks"),
              F.current_timestamp().alias("published_at"),
-             F.array().cast("array<string>").alias("excluded"))
+             F.coalesce("excluded", F.array().cast("array<string>")).alias("excluded"))
      .coalesce(1).write.mode("append").parquet(f"{out}/published"))
 
