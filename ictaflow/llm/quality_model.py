@@ -104,7 +104,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Qual
     encoded = F.pandas_udf(lambda texts: texts.map(lambda t: encode_passages(t).ravel()), "array<double>")
     rows = labelled_sample(docs, labels, sample).select("label", encoded("text").alias("bag")).toPandas()
     width = encode_passages("").shape[1]
-    return fit_bags([b.reshape(-1, width) for b in rows.bag], rows.label.to_numpy(float)) if len(rows) else None
+    return fit_bags([np.asarray(b).reshape(-1, width) for b in rows.bag], rows.label.to_numpy(float)) if len(rows) else None
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
