@@ -5,13 +5,11 @@ passband ripple, cutoff 0.8/q of Nyquist, bilinear transform; run forwards
 then backwards, with 27 samples of odd reflection at each true end of the
 file and each pass started in its steady state for its first input value.
 
-Each pass is applied as a convolution with the filter's impulse response,
-truncated where its tail is below 1e-17 of its sum. Starting a pass in
-steady state equals extending its input with its first value for the length
-of that response, so the same code serves a whole file and a block cut from
-the middle of one: a block carries ``overlap_frames(q)`` extra input frames on
-each side, more than the response length, and its interior output then equals
-the whole-file result to round-off.
+Each pass runs the recursion in matrix steps of 128 frames, all channels at
+once. The same code serves a whole file and a block cut from the middle of one:
+a block carries ``overlap_frames(q)`` extra input frames on each side, the
+length after which the filter has forgotten its start to 1e-17, and its
+interior output then equals the whole-file result to round-off.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ ORDER = 8
 RIPPLE_DB = 0.05
 PAD = 27              # 3 * (2 * sections + 1): odd reflection at each file end
 _TAIL = 1e-17
+STEP = 128            # inputs that one matrix step of the recursion takes
 
 
 @lru_cache(maxsize=64)
@@ -92,21 +91,54 @@ def overlap_frames(q: int) -> int:
     return int(len(impulse_response(q)) + 2 * PAD + 8)
 
 
-def _steady_pass(x: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """Causal filtering of each column of x (n, C) started in steady state
-    for x[0]: FFT convolution with x extended by its first row."""
-    n, L = x.shape[0], len(h)
-    xe = np.concatenate([np.repeat(x[:1], L - 1, axis=0), x], axis=0)
-    size = xe.shape[0] + L - 1
-    nfft = 1 << int(np.ceil(np.log2(size)))
-    H = np.fft.rfft(h, nfft)
-    out = np.empty_like(x)
-    step = 16
-    for c in range(0, x.shape[1], step):
-        X = np.fft.rfft(xe[:, c:c + step], nfft, axis=0)
-        y = np.fft.irfft(X * H[:, None], nfft, axis=0)
-        out[:, c:c + step] = y[L - 1:L - 1 + n]
-    return out
+def _advance(sos: np.ndarray, state: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of the cascade for k signals at once: state (2 * sections, k)
+    and input (k,) give the next state and the output."""
+    after = np.empty_like(state)
+    for i, (b0, b1, b2, _, a1, a2) in enumerate(sos):
+        y = b0 * x + state[2 * i]
+        after[2 * i] = b1 * x - a1 * y + state[2 * i + 1]
+        after[2 * i + 1] = b2 * x - a2 * y
+        x = y
+    return after, x
+
+
+@lru_cache(maxsize=64)
+def _step_matrices(q: int) -> tuple[np.ndarray, ...]:
+    """The recursion over STEP inputs as matrices: outputs from inputs and from
+    the state, the next state from inputs and from the state, and the state
+    that a constant input of 1 settles in."""
+    sos = cheby1_sections(q)
+    n = 2 * len(sos)
+    # n unit states with no input, and one zero state with a unit impulse
+    state, out, impulse_states = np.eye(n, n + 1), np.empty((STEP, n + 1)), np.empty((n, STEP))
+    for k in range(STEP):
+        x = np.zeros(n + 1)
+        x[n] = k == 0
+        state, out[k] = _advance(sos, state, x)
+        impulse_states[:, k] = state[:, n]
+        if k == 0:
+            settled = np.linalg.solve(np.eye(n) - state[:, :n], state[:, n])
+    lag = np.subtract.outer(np.arange(STEP), np.arange(STEP))
+    forced = np.where(lag >= 0, out[np.maximum(lag, 0), n], 0.0)
+    return forced, out[:, :n].copy(), impulse_states[:, ::-1].copy(), state[:, :n].copy(), settled
+
+
+def _steady_pass(x: np.ndarray, q: int) -> np.ndarray:
+    """Causal filtering of each column of x (n, C) started in steady state for
+    x[0]. Each decaying tail keeps its relative accuracy, so frames of silence
+    after a signal can still be normalised."""
+    forced, free, gather, carry, settled = _step_matrices(q)
+    n, c = x.shape
+    steps = -(-n // STEP)
+    blocks = np.zeros((steps, STEP, c))
+    blocks.reshape(-1, c)[:n] = x
+    states = np.empty((steps, len(settled), c))
+    state = settled[:, None] * x[0]
+    for k, added in enumerate(gather @ blocks):
+        states[k] = state
+        state = carry @ state + added
+    return (forced @ blocks + free @ states).reshape(-1, c)[:n]
 
 
 def zero_phase(x: np.ndarray, q: int, at_start: bool, at_end: bool) -> np.ndarray:
@@ -116,7 +148,6 @@ def zero_phase(x: np.ndarray, q: int, at_start: bool, at_end: bool) -> np.ndarra
     file, where odd reflection is added; elsewhere the block's overlap
     absorbs the start-up of each pass.
     """
-    h = impulse_response(q)
     x = np.asarray(x, dtype=np.float64)
     parts, lo = [], 0
     if at_start:
@@ -126,8 +157,8 @@ def zero_phase(x: np.ndarray, q: int, at_start: bool, at_end: bool) -> np.ndarra
     if at_end:
         parts.append(2 * x[-1] - x[-2:-PAD - 2:-1])
     ext = np.concatenate(parts, axis=0) if len(parts) > 1 else x
-    y = _steady_pass(ext, h)
-    y = _steady_pass(y[::-1], h)[::-1]
+    y = _steady_pass(ext, q)
+    y = _steady_pass(y[::-1], q)[::-1]
     return y[lo:lo + x.shape[0]]
 
 

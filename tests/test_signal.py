@@ -210,3 +210,15 @@ def test_file_with_missing_piece_is_never_published_in_part(spark, built, work_d
     st = spark.read.parquet(f"{out2}/file_status")
     row = st.where(F.col("recording_id") == "inv/pat_12/adm_1/rec_0/a_0000").first()
     assert row["failed_stage"] == "load" and row["reason"] == "incomplete_pieces"
+
+
+def test_silence_after_a_signal_is_normalised_like_the_recursion():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 65536, size=(6000, 3)).astype(float)
+    x[1500:] = 0
+    for q in (1, 4):
+        ref = np.stack([zero_phase_direct(x[:, c], q) for c in range(3)], axis=1)
+        got = zero_phase(x, q, True, True)
+        want = ref / np.linalg.norm(ref, axis=1, keepdims=True)
+        assert np.abs(got / np.linalg.norm(got, axis=1, keepdims=True) - want).max() < 1e-9
+    assert not zero_phase(np.zeros((600, 2)), 1, True, True).any()
