@@ -33,6 +33,9 @@ from ictaflow.operators.ordinals import running_total
 WINDOW_FRAMES = 256                  # output frames per one-second window
 BLOCK_WINDOWS = 60                   # windows per block (one minute at 256 Hz)
 
+BLOCKS_PER_TASK = 4                  # consecutive blocks that share a task, at least
+MAX_TASKS = 20_000                   # larger archives put more blocks in a task
+
 MODES = ("raw", "stats", "histogram", "decimated", "normalized", "windows", "chunks")
 
 
@@ -114,7 +117,7 @@ def block_plan(files: DataFrame, filtered: bool = True,
 
 
 def assign_pieces(blocks: DataFrame, files: DataFrame, n_files: int,
-                  blocks_per_task: int = 4) -> DataFrame:
+                  blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
     """(path, block_id, task_no, byte_offset, payload) for every block a
     piece touches.
 
@@ -348,19 +351,20 @@ INGEST_BLOCK_COLUMNS = BLOCK_COLUMNS + ["patient_id", "start_ts", "electrodes",
 
 
 def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
-           sample_type: str = "uint16", blocks_per_task: int = 4) -> DataFrame:
+           sample_type: str = "uint16", max_tasks: int = MAX_TASKS) -> DataFrame:
     """Decode every block of ``plan`` (from :func:`block_plan`) in the given
     mode.
 
     Pieces (routed to their blocks) and block rows are unioned and hash
     partitioned on a task number: consecutive blocks in file-path order share
-    a task number, ``blocks_per_task`` at a time, so each task holds a
-    bounded run of blocks of one or two patients and writes few partition
-    folders. Grouping by (task, file, block) then needs no further shuffle,
+    a task number, so a task holds blocks of few patients and writes few
+    partition folders. There are at most ``max_tasks`` tasks, however large the
+    archive; a task decodes its blocks one at a time and sorts them on disk. Grouping by (task, file, block) then needs no further shuffle,
     and each group is one block's pieces plus its parameter row.
     """
     cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
     rows = plan.rows
+    blocks_per_task = max(BLOCKS_PER_TASK, -(-plan.n_blocks // max_tasks))
     pieces = (assign_pieces(blocks_table, plan.geometry, plan.n_files, blocks_per_task)
               .withColumn("kind", F.lit("piece")))
     task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
