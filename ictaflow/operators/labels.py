@@ -19,7 +19,7 @@ and no window is ever grouped or shuffled for the label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictaflow.functions.joins import broadcast_if_small, epoch_us
@@ -41,18 +41,30 @@ def windows_from_status(status: DataFrame, window_s: int = WINDOW_SECONDS) -> Da
                                     F.col("start_ts")).alias("end_ts")))
 
 
-def seizure_buckets(seizures: DataFrame, horizon_s: int = DEFAULT_HORIZON_S,
-                    bucket_s: int = 3600, window_s: int = WINDOW_SECONDS) -> DataFrame:
-    """(patient_id, bucket) -> array of (onset, offset) of every seizure whose
-    influence range touches the bucket of window ends."""
+def seizures_by_bucket(seizures: DataFrame, horizon_s: int = DEFAULT_HORIZON_S,
+                       bucket_s: int = 3600, window_s: int = WINDOW_SECONDS) -> DataFrame:
+    """(patient_id, onset_ts, offset_ts, bucket): each seizure under every
+    bucket of window ends that its influence range touches."""
     s = seizures.where(F.col("patient_id").isNotNull()
                        & F.col("onset_ts").isNotNull() & F.col("offset_ts").isNotNull())
     lo = epoch_us(F.timestamp_add("SECOND", F.lit(-horizon_s), F.col("onset_ts")))
     hi = epoch_us(F.greatest(F.col("onset_ts"),
                              F.timestamp_add("SECOND", F.lit(window_s), F.col("offset_ts"))))
     b = bucket_s * 1_000_000
-    return (s.select("patient_id", "onset_ts", "offset_ts",
-                     F.explode(F.sequence(F.floor(lo / b), F.floor(hi / b))).alias("bucket"))
+    return s.select("patient_id", "onset_ts", "offset_ts",
+                    F.explode(F.sequence(F.floor(lo / b), F.floor(hi / b))).alias("bucket"))
+
+
+def end_bucket(bucket_s: int = 3600) -> Column:
+    """The bucket of a window's end."""
+    return F.floor(epoch_us(F.col("end_ts")) / (bucket_s * 1_000_000))
+
+
+def seizure_buckets(seizures: DataFrame, horizon_s: int = DEFAULT_HORIZON_S,
+                    bucket_s: int = 3600, window_s: int = WINDOW_SECONDS) -> DataFrame:
+    """(patient_id, bucket) -> array of (onset, offset) of every seizure whose
+    influence range touches the bucket of window ends."""
+    return (seizures_by_bucket(seizures, horizon_s, bucket_s, window_s)
             .groupBy("patient_id", "bucket")
             .agg(F.collect_list(F.struct("onset_ts", "offset_ts")).alias("seizures")))
 
@@ -63,7 +75,7 @@ def label_windows(windows: DataFrame, seizures: DataFrame,
     """Adds ``seizure_state`` to windows (recording_id, chunk_idx, patient_id,
     start_ts, end_ts, ...). Patients without seizures get state 0."""
     buckets = broadcast_if_small(seizure_buckets(seizures, horizon_s, bucket_s, window_s))
-    w = windows.withColumn("bucket", F.floor(epoch_us(F.col("end_ts")) / (bucket_s * 1_000_000)))
+    w = windows.withColumn("bucket", end_bucket(bucket_s))
     joined = w.join(buckets, ["patient_id", "bucket"], "left")
     s, e = F.col("start_ts"), F.col("end_ts")
     in_seizure = F.exists("seizures", lambda z: (z["onset_ts"] <= e) & (z["offset_ts"] >= s))
@@ -99,3 +111,25 @@ def horizon_sweep(windows: DataFrame, seizures: DataFrame, horizons=(600, 1800,
                .select(F.lit(int(h)).alias("horizon_s"), "patient_id", "seizure_state", "n_windows"))
         out = lab if out is None else out.unionByName(lab)
     return out
+
+
+def windows_per_seizure(labelled: DataFrame, seizures: DataFrame,
+                        horizon_s: int = DEFAULT_HORIZON_S) -> DataFrame:
+    """Seizure rows with ``n_seizure``, the windows that touch the seizure, and
+    ``n_pre``, the pre-seizure windows within the horizon before its onset.
+
+    Only windows of state 1 or 2 can count. They meet each distinct seizure in
+    the bucket of their end, and repeated seizure rows share its counts.
+    """
+    key = ["patient_id", "onset_ts", "offset_ts"]
+    near = seizures_by_bucket(seizures.select(*key).distinct(), horizon_s)
+    w = (labelled.where(F.col("seizure_state") > 0)
+         .select("patient_id", "seizure_state", "start_ts", "end_ts", end_bucket().alias("bucket")))
+    s, e, onset = F.col("start_ts"), F.col("end_ts"), F.col("onset_ts")
+    pre = ((F.col("seizure_state") == 2) & (onset >= e)
+           & (F.timestamp_add("SECOND", F.lit(-horizon_s), onset) <= e))
+    counts = (w.join(near, ["patient_id", "bucket"]).groupBy(*key)
+              .agg(F.count_if((onset <= e) & (F.col("offset_ts") >= s)).alias("n_seizure"),
+                   F.count_if(pre).alias("n_pre")))
+    return (seizures.join(counts, key, "left")
+            .withColumns({n: F.coalesce(n, F.lit(0)).cast("bigint") for n in ("n_seizure", "n_pre")}))

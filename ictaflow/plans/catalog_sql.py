@@ -251,6 +251,15 @@ LABEL_WINDOWS_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_
                           STATUS_CTE, LABELS_CTE) + """
 SELECT recording_id, chunk_idx, patient_id, start_ts, end_ts, seizure_state FROM labelled"""
 
+WINDOWS_PER_SEIZURE_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_CTE,
+                                STATUS_CTE, LABELS_CTE) + """
+SELECT s.path, s.line_no, s.patient_id, s.onset_ts,
+       (SELECT count(*) FROM labelled w WHERE w.patient_id = s.patient_id
+        AND s.onset_ts <= w.end_ts AND s.offset_ts >= w.start_ts) AS n_seizure,
+       (SELECT count(*) FROM labelled w WHERE w.patient_id = s.patient_id AND w.seizure_state = 2
+        AND s.onset_ts - INTERVAL 3600 SECOND <= w.end_ts AND s.onset_ts >= w.end_ts) AS n_pre
+FROM seizures s"""
+
 WINDOW_LABEL_COUNTS_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_CTE,
                                 STATUS_CTE, LABELS_CTE) + """
 SELECT l.patient_id, t.data_type, l.seizure_state, count(*) AS n_windows

@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_same
 from ictaflow.plans import (catalog_reports, catalog_sql, chunk_jobs, chunk_reports, chunk_sql,
-                            catalog_jobs)
+                            catalog_jobs, state_reports)
 
 CASES = [
     (catalog_reports.discover_patients, catalog_sql.DISCOVER_PATIENTS_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (catalog_reports.deliver_seizure_lists, catalog_sql.DELIVER_SEIZURE_LISTS_SQL),
     (catalog_reports.label_windows, catalog_sql.LABEL_WINDOWS_SQL),
     (catalog_reports.window_label_counts, catalog_sql.WINDOW_LABEL_COUNTS_SQL),
+    (state_reports.windows_per_seizure, catalog_sql.WINDOWS_PER_SEIZURE_SQL),
     (catalog_reports.ingest_failures, catalog_sql.INGEST_FAILURES_SQL),
     (catalog_reports.recording_gaps, catalog_sql.RECORDING_GAPS_SQL),
     (catalog_reports.file_size_mismatch, catalog_sql.FILE_SIZE_MISMATCH_SQL),
