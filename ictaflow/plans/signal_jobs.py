@@ -87,12 +87,10 @@ def chunk_windows(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     good, _ = filter_files(a)
     w = signal.decode(a.blocks, signal.block_plan(good), "windows")
-    starts = good.select("recording_id", F.col("start_ts").alias("rec_start"))
-    return (w.join(starts, "recording_id")
-            .select("recording_id", "chunk_idx",
-                    F.timestamp_add("SECOND", F.col("chunk_idx"), F.col("rec_start")).alias("start_ts"),
-                    F.timestamp_add("SECOND", F.col("chunk_idx") + 1, F.col("rec_start")).alias("end_ts"),
-                    "frames"))
+    return w.select("recording_id", "chunk_idx",
+                    F.timestamp_add("SECOND", F.col("chunk_idx"), F.col("rec_start_ts")).alias("start_ts"),
+                    F.timestamp_add("SECOND", F.col("chunk_idx") + 1, F.col("rec_start_ts")).alias("end_ts"),
+                    "frames")
 
 
 def split_channels(spark: SparkSession, folder: str) -> DataFrame:

@@ -261,7 +261,9 @@ def decode_block(mode: str, sample_type: str = "uint16"):
             outer = pa.ListArray.from_arrays(
                 pa.array(np.arange(n_win + 1, dtype=np.int32) * WINDOW_FRAMES), inner)
             return pa.table({"recording_id": pa.array([rid] * n_win, pa.string()),
-                             "chunk_idx": pa.array(chunk_ids), "frames": outer})
+                             "chunk_idx": pa.array(chunk_ids),
+                             "rec_start_ts": pa.array([b["start_ts"]] * n_win, pa.timestamp("us")),
+                             "frames": outer})
         per_channel = np.ascontiguousarray(w.transpose(0, 2, 1)).reshape(-1)
         r = n_win * c
         names = np.asarray(b["electrodes"][:c], dtype=object)
@@ -323,9 +325,10 @@ def decode_schema(mode: str) -> _Schema:
         return _Schema(
             T.StructType([T.StructField("recording_id", T.StringType()),
                           T.StructField("chunk_idx", T.IntegerType()),
+                          T.StructField("rec_start_ts", T.TimestampNTZType()),
                           T.StructField("frames", T.ArrayType(T.ArrayType(T.DoubleType())))]),
             pa.schema([("recording_id", pa.string()), ("chunk_idx", pa.int32()),
-                       ("frames", pa.list_(pa.list_(pa.float64())))]))
+                       ("rec_start_ts", pa.timestamp("us")), ("frames", pa.list_(pa.list_(pa.float64())))]))
     return _Schema(
         T.StructType([T.StructField("recording_id", T.StringType()),
                       T.StructField("chunk_idx", T.IntegerType()),
@@ -346,6 +349,7 @@ def decode_schema(mode: str) -> _Schema:
 BLOCK_COLUMNS = ["path", "block_id", "recording_id", "num_channels", "n_frames", "q",
                  "core_lo", "core_hi", "in_lo", "in_hi", "byte_lo", "byte_hi",
                  "first_chunk", "n_windows"]
+WINDOW_BLOCK_COLUMNS = BLOCK_COLUMNS + ["start_ts"]
 INGEST_BLOCK_COLUMNS = BLOCK_COLUMNS + ["patient_id", "start_ts", "electrodes",
                                         "channel_types", "states"]
 
@@ -362,7 +366,7 @@ def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
     archive; a task decodes its blocks one at a time and sorts them on disk. Grouping by (task, file, block) then needs no further shuffle,
     and each group is one block's pieces plus its parameter row.
     """
-    cols = INGEST_BLOCK_COLUMNS if mode == "chunks" else BLOCK_COLUMNS
+    cols = {"chunks": INGEST_BLOCK_COLUMNS, "windows": WINDOW_BLOCK_COLUMNS}.get(mode, BLOCK_COLUMNS)
     rows = plan.rows
     blocks_per_task = max(BLOCKS_PER_TASK, -(-plan.n_blocks // max_tasks))
     pieces = (assign_pieces(blocks_table, plan.geometry, plan.n_files, blocks_per_task)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import numpy as np
@@ -222,3 +223,17 @@ def test_silence_after_a_signal_is_normalised_like_the_recursion():
         want = ref / np.linalg.norm(ref, axis=1, keepdims=True)
         assert np.abs(got / np.linalg.norm(got, axis=1, keepdims=True) - want).max() < 1e-9
     assert not zero_phase(np.zeros((600, 2)), 1, True, True).any()
+
+
+def test_windows_hold_normalised_frames_and_times(spark, built):
+    folder, expected = built
+    frames = {}
+    for r in signal_jobs.normalize_frames(spark, folder).collect():
+        frames.setdefault(r["recording_id"], {})[r["frame_idx"]] = r["values"]
+    rows = signal_jobs.chunk_windows(spark, folder).collect()
+    assert len(rows) == sum(len(f) // 256 for f in frames.values())
+    for r in rows:
+        first, start = r["chunk_idx"], expected[r["recording_id"]][2]
+        assert r["frames"] == [frames[r["recording_id"]][first * 256 + k] for k in range(256)]
+        assert r["start_ts"] == start + dt.timedelta(seconds=first)
+        assert r["end_ts"] == start + dt.timedelta(seconds=first + 1)
