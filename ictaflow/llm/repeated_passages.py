@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-RUN = 3  # sentences in a run
-MIN_WORDS = 8  # shorter runs are set phrases, not passages
+RUN = 2  # fewest sentences in a run
+MIN_WORDS = 15  # fewest words in a run; shorter ones are set phrases, not passages
 
 
 def sentences(text: str) -> list[str]:
@@ -19,16 +21,24 @@ def sentences(text: str) -> list[str]:
     return SENTENCE.findall(text)
 
 
-def run_hashes(text: str | None) -> dict[bytes, list[int]]:
-    """First sentence of every run of ``RUN`` sentences, by the run's 128-bit hash.
+def run_spans(sizes: list[int]) -> list[tuple[int, int]]:
+    """Runs of consecutive sentences, given the words of each: the shortest long
+    enough run that begins at each sentence, and the shortest that ends at each.
+    Together they cover any span that is itself long enough, whole."""
+    before, n = [0, *accumulate(sizes)], len(sizes)
+    spans = {(i, max(i + RUN, bisect_left(before, before[i] + MIN_WORDS))) for i in range(n)}
+    spans |= {(min(j - RUN, bisect_right(before, before[j] - MIN_WORDS) - 1), j) for j in range(1, n + 1)}
+    return sorted((i, j) for i, j in spans if 0 <= i and j <= n)
+
+
+def run_hashes(text: str | None) -> dict[bytes, list[tuple[int, int]]]:
+    """Places of every run of sentences in ``text``, by the run's 128-bit hash.
     Case and white space do not count."""
     parts = [" ".join(s.lower().split()) for s in sentences(text or "")]
-    sizes = [s.count(" ") + bool(s) for s in parts]
-    found: dict[bytes, list[int]] = {}
-    for i in range(len(parts) - RUN + 1):
-        if sum(sizes[i:i + RUN]) >= MIN_WORDS:
-            run = "\n".join(parts[i:i + RUN]).encode("utf-8", "surrogatepass")
-            found.setdefault(xxhash.xxh3_128_digest(run), []).append(i)
+    found: dict[bytes, list[tuple[int, int]]] = {}
+    for i, j in run_spans([s.count(" ") + bool(s) for s in parts]):
+        run = "\n".join(parts[i:j]).encode("utf-8", "surrogatepass")
+        found.setdefault(xxhash.xxh3_128_digest(run), []).append((i, j))
     return found
 
 
@@ -44,17 +54,18 @@ def without_runs(texts: pd.Series, seen: pd.Series) -> pd.DataFrame:
     for text, known in zip(texts, seen):
         parts, drop = sentences(text or ""), set()
         known = set() if known is None else {(k["high"], k["low"]) for k in known}
-        for h, starts in run_hashes(text).items():
+        for h, places in run_hashes(text).items():
             key = (int.from_bytes(h[:8], "big", signed=True), int.from_bytes(h[8:], "big", signed=True))
-            for i in starts if key in known else starts[1:]:
-                drop.update(range(i, i + RUN))
+            kept = 0 if key in known else places[0][1]
+            for i, j in places:
+                drop.update(range(max(i, kept), j))
         left = "".join(s for i, s in enumerate(parts) if i not in drop) if drop else text
         out.append((left, len(parts), len(drop)))
     return pd.DataFrame(out, columns=["text", "n_sentences", "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Keep each run of three sentences only where it comes first.
+    """Keep each run of at least two sentences and 15 words only where it comes first.
 
     The first place of a run is the document with the smallest ``doc_id``, and
     the earliest place in it. Sentences covered by any other copy of the run are

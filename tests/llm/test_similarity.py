@@ -114,3 +114,17 @@ def test_passage_inside_one_document_stays_once(docs_of):
     run = "First came the long cold winter. Then the roads froze over. Then the trains stopped. "
     out = remove_repeated_passages(docs_of([(1, run + "A new part. " + run, "s")])).first()
     assert out.text == run + "A new part. "
+
+
+def test_long_shared_spans_go_whole_and_short_ones_stay(docs_of):
+    draw = random.Random(8)
+    pool = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(1, 12))) + "." for _ in range(40)]
+    fresh = lambda: " ".join(f"n{draw.randrange(10**9)}" for _ in range(9)) + "."
+    docs, copied = [[fresh(), *pool, fresh()]], {}
+    for n in range(1, 80):
+        at, size = draw.randrange(35), draw.randrange(1, 6)
+        span = pool[at:at + size]
+        docs.append([fresh(), *span, fresh()])
+        copied[n] = len(span) if len(span) >= 2 and len(" ".join(span).split()) >= 15 else 0
+    out = remove_repeated_passages(docs_of([(n, " ".join(d), "s") for n, d in enumerate(docs)])).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {0: 0} | copied
