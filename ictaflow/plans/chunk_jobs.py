@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictaflow.functions.joins import broadcast_if_small
-from ictaflow.operators import labels, payloads, selection, stats
-from ictaflow.operators.ordinals import with_ordinal
+from ictaflow.operators import payloads, selection, stats
+from ictaflow.operators.ordinals import with_ordinal, with_running_total
 from ictaflow.plans import ingest as ingest_job
 from ictaflow.plans import versions
 from ictaflow.plans.archive import Archive
@@ -255,24 +255,27 @@ def cascade_delete(spark: SparkSession, folder: str, datasets=("surf",), patient
 
 # ---- ids, migration and integrity -------------------------------------------
 
-def new_chunk_keys(a: Archive) -> DataFrame:
-    """(recording_id, chunk_idx, channel_idx) of every chunk the ingest
-    writes, derived from metadata (windows times channels, no decoding)."""
+def first_chunk_ids(a: Archive) -> DataFrame:
+    """``first_id``, ``n_windows`` and ``num_channels`` of every recording the
+    ingest writes, from metadata. Ids continue after the current maximum in
+    (recording_id, chunk_idx, channel_idx) order, so only recordings are ordered."""
     st = ingest_job.ingest_status(a)
-    ok = st.where(F.col("failed_stage").isNull() & (F.col("n_windows") > 0))
-    w = labels.windows_from_status(ok).join(ok.select("recording_id", "num_channels"), "recording_id")
-    return w.select("recording_id", "chunk_idx",
-                    F.explode(F.sequence(F.lit(0), F.col("num_channels") - 1)).alias("channel_idx"))
+    ok = st.where(F.col("failed_stage").isNull() & (F.col("n_windows") > 0)).select(
+        "recording_id", F.col("n_windows").cast("long"), F.col("num_channels").cast("long"))
+    m = a.legacy.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    sized = ok.withColumn("n_chunks", F.col("n_windows") * F.col("num_channels"))
+    return with_running_total(sized, ["recording_id"], "n_chunks", "before").select(
+        "recording_id", "n_windows", "num_channels", (F.col("before") + 1 + F.lit(int(m))).alias("first_id"))
 
 
 def assign_chunk_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids for newly ingested chunks continuing after the current maximum,
     in (recording_id, chunk_idx, channel_idx) order, without gaps."""
-    a = Archive(spark, folder)
-    m = a.legacy.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    keys = with_ordinal(new_chunk_keys(a), ["recording_id", "chunk_idx", "channel_idx"])
-    return keys.select("recording_id", "chunk_idx", "channel_idx",
-                       (F.lit(int(m)) + 1 + F.col("ordinal")).alias("id"))
+    span = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    keys = (first_chunk_ids(Archive(spark, folder)).withColumn("chunk_idx", span("n_windows"))
+            .withColumn("channel_idx", span("num_channels")))
+    return keys.select("recording_id", F.col("chunk_idx").cast("int"), F.col("channel_idx").cast("int"),
+                       (F.col("first_id") + F.col("chunk_idx") * F.col("num_channels") + F.col("channel_idx")).alias("id"))
 
 
 def compare_legacy_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,15 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ictaflow.functions.paths import DATA_PATH_RE, DATASET_ROOTS, archive_root, recording_id_of
 from ictaflow.operators import catalog
 from ictaflow.plans import ingest as ingest_job
 from ictaflow.plans.archive import Archive
+from ictaflow.plans.versions import path_exists
 from ictaflow.schemas import TREE_FILES
 from ictaflow.sources import archive as archive_src
 from ictaflow.sources import headers as header_src
 from ictaflow.streaming import batches
 
+ARRIVALS = T.StructType([*TREE_FILES.fields, T.StructField("listed_at", T.TimestampType())])
 STREAM_RECORDING_COLUMNS = ["recording_id", "patient_id", "dataset", "start_ts", "num_samples",
                             "sample_freq", "num_channels", "rec_id", "data_file"]
 
@@ -134,7 +138,8 @@ def start_ingest_stream(spark: SparkSession, listing_stream: DataFrame, folder:
         if batches.is_committed(spark, out, "ingested", batch_id):
             return
         if not batches.is_committed(spark, out, "listing", batch_id):
-            lf = batches.write_batch(batch.select("path", "length", "modified"), out, "listing", batch_id)
+            arrived = batch.select("path", "length", "modified", F.current_timestamp().alias("listed_at"))
+            lf = batches.write_batch(arrived, out, "listing", batch_id)
             batches.commit(spark, out, "listing", batch_id, lf)
         seen = batches.read_committed(spark, out, "listing", TREE_FILES)
         a = Archive(spark, folder, listing=seen)
@@ -151,3 +156,36 @@ def current_chunks(spark: SparkSession, out: str) -> DataFrame:
     return ingest_job.read_chunks(spark, f"{out}/chunks").select(
         "recording_id", "chunk_idx", "channel_idx", "patient_id", "data_type", "seizure_state",
         "start_ts", "values")
+
+
+def ingest_latency(spark: SparkSession, out: str) -> DataFrame:
+    """Seconds from the arrival of each data file's listing row to its first
+    published chunks, for an ingest stream that writes to ``out``.
+
+    One row per data file under a known root; times are null for a file
+    without chunks. They come from what the stream has stored: the first
+    listing batch with the file, and the first run that published its patient
+    with the file whole. Later runs and restarts only add rows, so a recorded
+    time never changes.
+    """
+    chunks, path = f"{out}/chunks", F.col("path")
+    listing = batches.read_committed(spark, out, "listing", ARRIVALS)
+    if listing is None:
+        listing = spark.createDataFrame([], ARRIVALS)
+    files = (listing.where(path.rlike(DATA_PATH_RE) & archive_root(path).isin(*DATASET_ROOTS))
+             .groupBy(path.alias("data_file")).agg(F.min("listed_at").alias("listed_at"))
+             .withColumn("recording_id", recording_id_of(F.col("data_file"))))
+    counts = ingest_job.read_chunks(spark, chunks).groupBy("recording_id").agg(F.count("*").alias("n_chunks"))
+    found = files.join(counts, "recording_id", "left").withColumn("n_chunks", F.coalesce("n_chunks", F.lit(0)))
+    if path_exists(spark, f"{chunks}/published"):
+        runs = spark.read.parquet(f"{chunks}/published").select("patient_id", "run_id", "published_at", "excluded")
+        whole = ingest_job.file_status_table(spark, chunks).where("chunked AND n_windows > 0")
+        shown = (whole.select("patient_id", "run_id", "recording_id").join(runs, ["patient_id", "run_id"])
+                 .where(~F.array_contains("excluded", F.col("recording_id")))
+                 .groupBy("recording_id").agg(F.min("published_at").alias("published_at")))
+    else:
+        shown = spark.createDataFrame([], "recording_id string, published_at timestamp")
+    seconds = F.col("published_at").cast("double") - F.col("listed_at").cast("double")
+    return (found.join(shown, "recording_id", "left")
+            .withColumn("published_at", F.when(F.col("n_chunks") > 0, F.col("published_at")))
+            .select("data_file", "n_chunks", "listed_at", "published_at", seconds.alias("latency_s")))

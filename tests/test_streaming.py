@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import archive_builder
@@ -60,3 +61,26 @@ def test_catalog_stream_any_arrival_order(spark, work_dir):
     want = catalog_reports.recordings(spark, folder).select(*got.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_latency_keeps_recorded_times(spark, work_dir):
+    folder = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+    archive_builder.build(folder)
+    tree = pq.read_table(f"{folder}/tree_files.parquet")
+    feed, out, ckpt = (tempfile.mkdtemp(prefix=p, dir=work_dir) for p in ("feed-", "latency-", "ckpt-"))
+
+    def run():
+        src = spark.readStream.schema(TREE_FILES).option("maxFilesPerTrigger", 1).parquet(feed)
+        jobs.start_ingest_stream(spark, src, folder, out, ckpt)
+        return {r.data_file: r for r in jobs.ingest_latency(spark, out).collect()}
+
+    lists = pc.match_substring(tree["path"], "seizure_list")  # arrive last and relabel everything
+    pq.write_table(tree.filter(pc.invert(lists)), f"{feed}/a.parquet")
+    first = run()
+    pq.write_table(tree.filter(lists), f"{feed}/b.parquet")
+    assert run() == first
+    assert set(first) == {p for p in tree["path"].to_pylist() if p.endswith(".data")}
+    counts = dict(jobs.current_chunks(spark, out).groupBy("recording_id").count().collect())
+    for path, r in first.items():
+        assert r.n_chunks == counts.get(path[len("/archive/"):-len(".data")], 0)
+        assert r.latency_s > 0 if r.n_chunks else r.published_at is r.latency_s is None
