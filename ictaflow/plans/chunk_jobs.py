@@ -302,14 +302,20 @@ def _check(table: str, name: str, violating: DataFrame, key: str) -> DataFrame:
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate keys, orphans, missing required values and listing faults,
-    one row per (table, check), zero counts included. Every check is one
-    aggregate (or anti-join) over the table, not a per-row probe."""
+    one row per (table, check), zero counts included. One aggregation covers
+    all checks of single chunk rows, another the repeated ids."""
     from ictaflow.functions.paths import DATA_PATH_RE, HEADER_PATH_RE, archive_root
     a = Archive(spark, folder)
     c = a.legacy
     dup = c.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    orphan = (c.where(F.col("patient_id").isNotNull())
-              .join(a.patients.select("patient_id").distinct(), "patient_id", "left_anti"))
+    known = a.patients.select("patient_id").distinct().withColumn("_known", F.lit(True))
+    faults = {f"null_{k}": F.col(k).isNull() for k in ("patient_id", "seizure_state", "data_type", "data")}
+    faults["orphan_patient"] = F.col("patient_id").isNotNull() & F.col("_known").isNull()
+    found = c.join(broadcast_if_small(known), "patient_id", "left").agg(
+        *[F.struct(F.lit("data_chunks").alias("table_name"), F.lit(name).alias("check_name"),
+                   F.count_if(fault).alias("n_violations"),
+                   F.min(F.when(fault, F.col("id"))).cast("string").alias("example")).alias(name)
+          for name, fault in faults.items()])
     tree = a.tree
     heads = tree.where(F.col("path").rlike(HEADER_PATH_RE))
     datas = tree.where(F.col("path").rlike(DATA_PATH_RE))
@@ -318,11 +324,7 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     root = archive_root(F.col("path"))
     checks = [
         _check("data_chunks", "duplicate_id", dup, "id"),
-        _check("data_chunks", "null_patient_id", c.where(F.col("patient_id").isNull()), "id"),
-        _check("data_chunks", "orphan_patient", orphan, "id"),
-        _check("data_chunks", "null_seizure_state", c.where(F.col("seizure_state").isNull()), "id"),
-        _check("data_chunks", "null_data_type", c.where(F.col("data_type").isNull()), "id"),
-        _check("data_chunks", "null_data", c.where(F.col("data").isNull()), "id"),
+        found.select(F.inline(F.array(*faults))),
         _check("tree_files", "header_without_data", h_stem.join(d_stem.select("stem"), "stem", "left_anti"), "path"),
         _check("tree_files", "data_without_header", d_stem.join(h_stem.select("stem"), "stem", "left_anti"), "path"),
         _check("tree_files", "zero_byte_header", heads.where(F.col("length") == 0), "path"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ictaflow.functions.joins import broadcast_if_small
 from ictaflow.operators import payloads, selection, stats
 from ictaflow.plans.archive import Archive
+from ictaflow.session import ensure_checkpoint_dir
 from ictaflow.plans.catalog_reports import busiest_patient
 
 
@@ -130,27 +131,18 @@ def legacy_duplicate_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_sets(chunks: DataFrame) -> DataFrame:
     """(id, keep_id, keys) for every chunk that has an exact copy.
 
-    Sets are found by grouping the key columns with a SHA-256 of the payload
-    (partial aggregation keeps only one small row per set and task, however
-    large a set is); each set also keeps the payload of its smallest id.
-    Members are then matched to their set (broadcast when the set table is
-    small, otherwise a shuffle join that AQE splits for skew) and kept only
-    when their bytes equal the set's payload exactly; nulls equal nulls.
+    Payloads are compared by their SHA-256, so no payload leaves the scan:
+    grouping keeps one small row per set, however large the set is, and
+    members are then matched to their set. Nulls equal nulls.
     """
     keys = ["patient_id", "seizure_state", "data_type"]
-    h = chunks.withColumn("_h", F.sha2("data", 256))
-    sets = (h.groupBy(*keys, "_h")
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("keep_id"),
-                 F.min_by("data", "id").alias("_rep"))
-            .where(F.col("_n") >= 2).drop("_n"))
-    s = broadcast_if_small(sets.select(*[F.col(k).alias("s_" + k) for k in keys],
-                                       F.col("_h").alias("s_h"), "keep_id", "_rep"))
-    cond = None
-    for k in keys + ["_h"]:
-        c = h[k].eqNullSafe(s["s_" + k if k != "_h" else "s_h"])
-        cond = c if cond is None else cond & c
-    m = h.join(s, cond).where(F.col("data").eqNullSafe(F.col("_rep")))
-    return m.select("id", "keep_id", *keys)
+    h = chunks.select("id", *keys, F.sha2("data", 256).alias("_h"))
+    ensure_checkpoint_dir(chunks.sparkSession)
+    sets = (h.groupBy(*keys, "_h").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("keep_id"))
+            .where("_n >= 2").select("keep_id", *[F.col(k).alias(f"s_{k}") for k in [*keys, "_h"]]).checkpoint())
+    s = broadcast_if_small(sets)
+    same = [h[k].eqNullSafe(s[f"s_{k}"]) for k in [*keys, "_h"]]
+    return h.join(s, same).select("id", "keep_id", *keys)
 
 
 def legacy_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
