@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 RUN = 2  # fewest sentences in a run
 MIN_WORDS = 15  # fewest words in a run; shorter ones are set phrases, not passages
+LONG = 25  # words at which a sentence is a run by itself
 
 
 def sentences(text: str) -> list[str]:
@@ -24,10 +25,12 @@ def sentences(text: str) -> list[str]:
 def run_spans(sizes: list[int]) -> list[tuple[int, int]]:
     """Runs of consecutive sentences, given the words of each: the shortest long
     enough run that begins at each sentence, and the shortest that ends at each.
-    Together they cover any span that is itself long enough, whole."""
+    Together they cover any span that is itself long enough, whole. A long sentence
+    is also a run alone: of a passage put into running text it may be all that is whole."""
     before, n = [0, *accumulate(sizes)], len(sizes)
     spans = {(i, max(i + RUN, bisect_left(before, before[i] + MIN_WORDS))) for i in range(n)}
     spans |= {(min(j - RUN, bisect_right(before, before[j] - MIN_WORDS) - 1), j) for j in range(1, n + 1)}
+    spans |= {(i, i + 1) for i, size in enumerate(sizes) if size >= LONG}
     return sorted((i, j) for i, j in spans if 0 <= i and j <= n)
 
 
@@ -65,7 +68,8 @@ def without_runs(texts: pd.Series, seen: pd.Series) -> pd.DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Keep each run of at least two sentences and 15 words only where it comes first.
+    """Keep each run of at least two sentences and 15 words, and each sentence of at
+    least 25 words, only where it comes first.
 
     The first place of a run is the document with the smallest ``doc_id``, and
     the earliest place in it. Sentences covered by any other copy of the run are

@@ -116,6 +116,14 @@ def test_passage_inside_one_document_stays_once(docs_of):
     assert out.text == run + "A new part. "
 
 
+def test_passage_put_into_a_sentence_loses_its_whole_sentences(docs_of):
+    long_ = " ".join(f"word{i}" for i in range(47)) + ". "
+    texts = ["It begins with six short words. " + long_, "He said that it begins with six short words. " + long_ + "Then he left.",
+             "Short ones stay. " + " ".join(f"few{i}" for i in range(24)) + ".", "They do. " + " ".join(f"few{i}" for i in range(24)) + "."]
+    out = {r.doc_id: r.text for r in remove_repeated_passages(docs_of([(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert out == dict(enumerate(texts)) | {1: "He said that it begins with six short words. Then he left."}
+
+
 def test_long_shared_spans_go_whole_and_short_ones_stay(docs_of):
     draw = random.Random(8)
     pool = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(1, 12))) + "." for _ in range(40)]
