@@ -104,6 +104,10 @@ def test_main_text_of_pages(spark):
     assert rows[1].n_chars == len(article) and main_text(plain).endswith("long text End.")
 
 
+def test_icons_do_not_end_a_page():
+    assert main_text("<article>One <svg-icon></svg-icon>two <svg width='1'/>three <svg><path/></svg>four</article>") == "One two three four"
+
+
 def test_mix_reaches_targets(docs_of, odd_docs):
     draw = random.Random(5)
     docs = docs_of([(i, "w " * draw.randrange(200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(800)])
