@@ -26,6 +26,20 @@ LABELS = frozenset(
     "pagination popup promo promotion related replies reply respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: By start tag: the open elements whose end it implies, and those beyond which it has no effect.
+SCOPE = frozenset("button table td th caption object marquee".split())
+BLOCKS = SCOPE | frozenset("ul ol dl menu article aside blockquote details fieldset figure footer form header main nav section".split())
+TABLE = frozenset(["table"])
+IMPLIED = {
+    **dict.fromkeys("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+                    "h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(), (frozenset(["p"]), SCOPE)),
+    "li": (frozenset(["p", "li"]), BLOCKS),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["p", "dt", "dd"]), BLOCKS)),
+    **dict.fromkeys(["td", "th"], (frozenset("td th caption colgroup".split()), TABLE)),
+    "tr": (frozenset("tr td th caption colgroup".split()), TABLE),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset("thead tbody tfoot tr td th caption colgroup".split()), TABLE)),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist", "optgroup"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"]))}
 WINDOW = 3  # lines whose lengths are summed
 SURGE = 60  # characters in a window at which an article begins
 
@@ -40,56 +54,72 @@ def is_aside(name: str, about: str, inside: bool) -> bool:
     return not LABELS.isdisjoint(re.split(r"[^a-z]+", labels.lower())) if labels else False
 
 
-def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """Text lines of a page, and those inside its ``article`` or ``main`` elements.
+class Element:
+    """An element of a page. ``gone`` is the outermost element around it, or itself, that is not part of an article."""
 
-    Each block element is a line of its own. An element that is not part of an
-    article leaves a window of empty lines.
-    """
-    lines, inner, buffer = [], [], []
-    open_, aside, inside, at = [], None, 0, 0
+    __slots__ = ("name", "parent", "inside", "gone")
+
+    def __init__(self, name: str, about: str, parent: Element | None):
+        self.name, self.parent = name, parent
+        self.inside = name in ("article", "main") or parent is not None and parent.inside
+        self.gone = parent and parent.gone or (self if is_aside(name, about, self.inside) else None)
 
-    def close_line() -> None:
-        if text := " ".join(unescape("".join(buffer)).split()):
-            lines.append(text)
-            if inside:
-                inner.append(text)
-        buffer.clear()
 
-    def leave_gap() -> None:
-        lines.extend([""] * WINDOW)
-        if inside:
-            inner.extend([""] * WINDOW)
+def still_open(name: str, open_: list[Element]) -> int:
+    """How many of the open elements stay open when an element ``name`` begins;
+    authors may omit the end tags of the others."""
+    if open_[-1].name == "head" and name not in EMPTY:
+        return len(open_) - 1
+    left, (ended, beyond) = len(open_), IMPLIED.get(name, ((), ()))
+    for i in range(len(open_) - 1, 0, -1) if ended else ():
+        if open_[i].name in ended:
+            left = i
+        elif open_[i].name in beyond:
+            break
+    return left
 
+
+def page_pieces(html: str) -> list[tuple[Element, str | None]]:
+    """Texts of a page, each with the element it is in, and None where a line ends."""
+    open_, pieces, at = [Element("", "", None)], [], 0
     for tag in MARKUP.finditer(html):
-        if aside is None:
-            buffer.append(html[at:tag.start()])
+        if at < tag.start():
+            pieces.append((open_[-1], html[at:tag.start()]))
         at = tag.end()
         name = (tag["name"] or "").lower()
-        if not name or name in EMPTY:
-            if name in ("br", "hr") and aside is None:
-                close_line()
+        if not name:
             continue
-        if aside is None and name not in INLINE:
-            close_line()
         if not tag["end"]:
-            if aside is None and is_aside(name, tag["about"], inside > 0):
-                aside = len(open_)
-                close_line()
-                leave_gap()
-            open_.append(name)
-            inside += aside is None and name in ("article", "main")
-        elif name in open_:
-            while True:
-                last = open_.pop()
-                inside -= aside is None and last in ("article", "main")
-                if aside is not None and len(open_) <= aside:
-                    aside = None
-                if last == name:
-                    break
-    if aside is None:
-        buffer.append(html[at:])
-        close_line()
+            del open_[still_open(name, open_):]
+            if name not in EMPTY:
+                open_.append(Element(name, tag["about"], open_[-1]))
+        elif i := next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), 0):
+            del open_[i:]
+        if name in ("br", "hr") or name not in INLINE and name not in EMPTY:
+            pieces.append((open_[-1], None))
+    return [*pieces, (open_[-1], html[at:]), (open_[0], None)]
+
+
+def page_lines(html: str) -> tuple[list[str], list[str]]:
+    """Text lines of a page, and those inside its ``article`` or ``main`` elements.
+
+    Each block element is a line of its own. An element that is not part of an
+    article leaves a window of empty lines.
+    """
+    lines, inner, buffer, gone, inside = [], [], [], None, False
+    for element, piece in page_pieces(html):
+        if piece is None or element.gone:
+            if text := " ".join(unescape("".join(buffer)).split()):
+                lines.append(text)
+                if inside:
+                    inner.append(text)
+            buffer.clear()
+            if element.gone and element.gone is not gone:
+                lines.extend([""] * WINDOW)
+            gone = element.gone or gone
+        else:
+            buffer.append(piece)
+            inside = element.inside
     return lines, inner
 
 

@@ -108,6 +108,12 @@ def test_icons_do_not_end_a_page():
     assert main_text("<article>One <svg-icon></svg-icon>two <svg width='1'/>three <svg><path/></svg>four</article>") == "One two three four"
 
 
+def test_omitted_end_tags_end_what_is_dropped():
+    assert main_text("<article><p class=ad>Buy<p>One<ul><li class=ad>Buy<li>two</ul><dl><dt class=ad>Buy<dd>three</dl></article>") == "One two three"
+    assert main_text("<article><table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>One</table>two</article>") == "One two"
+    assert main_text("<html><head><title>T</title><body><article><p class=ad>Buy<div>One</div></article>") == "One"
+
+
 def test_mix_reaches_targets(docs_of, odd_docs):
     draw = random.Random(5)
     docs = docs_of([(i, "w " * draw.randrange(200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(800)])
