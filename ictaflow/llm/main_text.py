@@ -18,7 +18,7 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = frozenset("head nav footer aside form menu dialog button select figcaption".split())
+ASIDE = frozenset("head nav footer aside menu dialog button select figcaption".split())
 #: Words in class, id or role that name what is not part of an article.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -44,25 +44,57 @@ WINDOW = 3  # lines whose lengths are summed
 SURGE = 60  # characters in a window at which an article begins
 
 
-def is_aside(name: str, about: str, inside: bool) -> bool:
-    """Whether an element holds no article text by its name or its labels."""
-    if name in ASIDE or name == "header" and not inside:
-        return True
-    if name in ("html", "body", "main"):
-        return False
+def is_labelled(about: str) -> bool:
+    """Whether class, id or role name something that is not part of an article."""
     labels = " ".join(LABEL.findall(about)) if about else ""
     return not LABELS.isdisjoint(re.split(r"[^a-z]+", labels.lower())) if labels else False
 
 
 class Element:
-    """An element of a page. ``gone`` is the outermost element around it, or itself, that is not part of an article."""
+    """An element of a page.
 
-    __slots__ = ("name", "parent", "inside", "gone")
+    ``aside`` tells whether it or an element around it is no article by its name,
+    ``doubtful`` whether its labels say so, or it is a form: wrappers of whole pages
+    may look the same. ``gone`` is the outermost element around it, or itself, that
+    is left out.
+    """
+
+    __slots__ = ("name", "parent", "inside", "aside", "doubtful", "apart", "size", "gone")
 
     def __init__(self, name: str, about: str, parent: Element | None):
-        self.name, self.parent = name, parent
-        self.inside = name in ("article", "main") or parent is not None and parent.inside
-        self.gone = parent and parent.gone or (self if is_aside(name, about, self.inside) else None)
+        self.name, self.parent, self.size, self.gone = name, parent, 0, None
+        within = parent is not None and parent.inside
+        self.inside = within or name in ("article", "main")
+        self.aside = parent is not None and parent.aside or name in ASIDE or name == "header" and not within
+        whole = name in ("html", "body", "main") or name == "article" and not within
+        self.doubtful = not whole and (name == "form" or is_labelled(about))
+        self.apart = self.doubtful or parent is not None and parent.apart
+
+
+def leave_out(elements: list[Element], pieces: list[tuple[Element, str | None]]) -> None:
+    """Set ``gone`` of all elements, given in the order in which they begin.
+
+    A doubtful element stays if it holds most of the page's text or the article:
+    the fullest ``main`` or ``article`` element, unless more text is outside of all
+    doubtful elements, as beside a column of teasers.
+    """
+    outside = 0
+    for element, piece in pieces:
+        if piece and not element.aside:
+            size = len(piece.strip())
+            element.size += size
+            outside += 0 if element.apart else size
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    marked = [e for e in elements if e.name in ("article", "main") and not e.aside]
+    article, around = max(marked, key=lambda e: (e.name == "main", e.size), default=None), set()
+    if article and (article.name == "main" or article.size >= outside or not article.apart):
+        while article:
+            around.add(article)
+            article = article.parent
+    for e in elements:
+        drop = e.aside or e.doubtful and e not in around and 2 * e.size <= elements[0].size
+        e.gone = e.parent and e.parent.gone or (e if drop else None)
 
 
 def still_open(name: str, open_: list[Element]) -> int:
@@ -82,6 +114,7 @@ def still_open(name: str, open_: list[Element]) -> int:
 def page_pieces(html: str) -> list[tuple[Element, str | None]]:
     """Texts of a page, each with the element it is in, and None where a line ends."""
     open_, pieces, at = [Element("", "", None)], [], 0
+    elements = [*open_]
     for tag in MARKUP.finditer(html):
         if at < tag.start():
             pieces.append((open_[-1], html[at:tag.start()]))
@@ -93,11 +126,14 @@ def page_pieces(html: str) -> list[tuple[Element, str | None]]:
             del open_[still_open(name, open_):]
             if name not in EMPTY:
                 open_.append(Element(name, tag["about"], open_[-1]))
+                elements.append(open_[-1])
         elif i := next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), 0):
             del open_[i:]
         if name in ("br", "hr") or name not in INLINE and name not in EMPTY:
             pieces.append((open_[-1], None))
-    return [*pieces, (open_[-1], html[at:]), (open_[0], None)]
+    pieces += [(open_[-1], html[at:]), (elements[0], None)]
+    leave_out(elements, pieces)
+    return pieces
 
 
 def page_lines(html: str) -> tuple[list[str], list[str]]:

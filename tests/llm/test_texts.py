@@ -114,6 +114,16 @@ def test_omitted_end_tags_end_what_is_dropped():
     assert main_text("<html><head><title>T</title><body><article><p class=ad>Buy<div>One</div></article>") == "One"
 
 
+def test_wrappers_with_the_text_stay():
+    text = "long text " * 20 + "End"
+    assert main_text(f'<div class="layout no-sidebar"><div>Home</div><article class="post category-social"><p>{text}</article></div>') == text
+    assert main_text(f"<form><div class=menu>Home</div><main><p>{text}</main></form>") == text
+    assert main_text(f"<form><div class=menu>Home</div><p>{text}</form>") == text
+    assert main_text(f"<main><div class='has-sidebar'><p>{text}</div></main>") == text
+    assert main_text(f"<div class=sidebar><article>Read more</article></div><p>{text}</p>") == text
+    assert main_text(f"<article>{text}<form>Your name</form><div class=comments><article>Nice!</article></div></article>") == text
+
+
 def test_mix_reaches_targets(docs_of, odd_docs):
     draw = random.Random(5)
     docs = docs_of([(i, "w " * draw.randrange(200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(800)])
