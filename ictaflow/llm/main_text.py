@@ -19,6 +19,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = frozenset("head nav footer aside menu dialog button select figcaption".split())
+#: Elements that divide an article further.
+PARTS = frozenset("section blockquote figure ul ol li dl dt dd".split())
 #: Words in class, id or role that name what is not part of an article.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -136,49 +138,68 @@ def page_pieces(html: str) -> list[tuple[Element, str | None]]:
     return pieces
 
 
-def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """Text lines of a page, and those inside its ``article`` or ``main`` elements.
+def places(element: Element) -> set[Element]:
+    """The block that a line is in, and what that block is a part of."""
+    while element.name in INLINE:
+        element = element.parent
+    around = element.parent or element
+    while around.name in PARTS:
+        around = around.parent
+    return {element, around}
 
-    Each block element is a line of its own. An element that is not part of an
-    article leaves a window of empty lines.
+
+def page_lines(html: str) -> list[tuple[str, Element | None]]:
+    """Text lines of a page, each with the element it is in.
+
+    Each block element is a line of its own. An element that is left out gives
+    a window of empty lines without an element.
     """
-    lines, inner, buffer, gone, inside = [], [], [], None, False
+    lines, buffer, gone, within = [], [], None, None
     for element, piece in page_pieces(html):
         if piece is None or element.gone:
             if text := " ".join(unescape("".join(buffer)).split()):
-                lines.append(text)
-                if inside:
-                    inner.append(text)
+                lines.append((text, within))
             buffer.clear()
             if element.gone and element.gone is not gone:
-                lines.extend([""] * WINDOW)
+                lines.extend([("", None)] * WINDOW)
             gone = element.gone or gone
         else:
             buffer.append(piece)
-            inside = element.inside
-    return lines, inner
-
+            within = element
+    return lines
 
-def main_text(html: str | None) -> str:
-    """The article of a page as one line of text.
 
-    Text lengths are summed over windows of three lines. An article surges at
-    the first window with ``SURGE`` characters (or as many as the fullest window
-    has, on a short page) and dives at the first empty window; there may be
-    several such parts. Where the page marks its article, only lines inside
-    the mark count and any text is a surge.
-    """
-    lines, inner = page_lines(html or "")
-    marked = any(inner)
-    lines = (inner if marked else lines) + [""] * WINDOW
-    sizes = [len(x) for x in lines]
+def surges(lines: list[tuple[str, Element | None]]) -> list[tuple[str, Element | None]]:
+    """The lines of all parts that begin at a window with ``SURGE`` characters (or
+    as many as the fullest has, on a short page) and end at an empty window."""
+    sizes = [len(text) for text, _ in lines] + [0] * WINDOW
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(lines))]
-    surge, on, kept = 1 if marked else min(SURGE, max(sums)), False, []
+    surge, on, kept = min(SURGE, max(sums, default=0)), False, []
     for line, total in zip(lines, sums):
         on = total > 0 and (on or total >= surge)
-        if on and line:
+        if on and line[0]:
             kept.append(line)
-    return " ".join(kept)
+    return kept
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page as one line of text.
+
+    Where the page marks its article, that is all text inside the mark.
+    Elsewhere text lengths are summed over windows of three lines, and an article
+    surges and dives with them; there may be several such parts. An element that
+    is left out ends a part, but not for lines beside those of the article: they
+    count as if it were not there.
+    """
+    lines = page_lines(html or "")
+    kept = [x for x in lines if x[1] and x[1].inside]
+    if not kept:
+        kept = surges(lines)
+        beside = set().union(*(places(element) for _, element in kept))
+        sure, texts = set(map(id, kept)), [x for x in lines if x[0]]
+        more = set(map(id, surges(texts)))
+        kept = [x for x in texts if id(x) in sure or id(x) in more and not beside.isdisjoint(places(x[1]))]
+    return " ".join(text for text, _ in kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

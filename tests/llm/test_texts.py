@@ -124,6 +124,12 @@ def test_wrappers_with_the_text_stay():
     assert main_text(f"<article>{text}<form>Your name</form><div class=comments><article>Nice!</article></div></article>") == text
 
 
+def test_short_lines_beside_dropped_elements_stay():
+    text, ad = "long text " * 20 + "End.", "<div class=ad>Buy</div>"
+    page = f"<div><div>Home</div></div><nav>Menu</nav><div><h1>Head</h1>{ad}<p>{text}</p>{ad}<p>It ended <b>well</b>.</p>{ad}<ul><li>One</ul></div>"
+    assert main_text(page + "<nav>Menu</nav><div><div>Imprint</div></div>") == f"Head {text} It ended well. One"
+
+
 def test_mix_reaches_targets(docs_of, odd_docs):
     draw = random.Random(5)
     docs = docs_of([(i, "w " * draw.randrange(200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(800)])
