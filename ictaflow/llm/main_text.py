@@ -18,7 +18,7 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = frozenset("head nav footer aside menu dialog button select figcaption".split())
+ASIDE = frozenset("head nav footer aside menu dialog button select".split())
 #: Elements that divide an article further.
 PARTS = frozenset("section blockquote figure ul ol li dl dt dd".split())
 #: Words in class, id or role that name what is not part of an article.

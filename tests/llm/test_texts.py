@@ -130,6 +130,10 @@ def test_short_lines_beside_dropped_elements_stay():
     assert main_text(page + "<nav>Menu</nav><div><div>Imprint</div></div>") == f"Head {text} It ended well. One"
 
 
+def test_captions_belong_to_the_article():
+    assert main_text("<article><p>One</p><figure><img src=a><figcaption>A bridge</figcaption></figure></article>") == "One A bridge"
+
+
 def test_mix_reaches_targets(docs_of, odd_docs):
     draw = random.Random(5)
     docs = docs_of([(i, "w " * draw.randrange(200), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(800)])
