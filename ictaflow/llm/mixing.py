@@ -106,7 +106,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: fl
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as its ``copies`` in ``mix_sources``,
-    with the columns of ``docs``. Rows without a ``doc_id`` are left out."""
-    copies = mix_sources(docs, **options).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    with the columns of ``docs``. Rows without a ``doc_id`` are known by a hash of
+    source and text, so equal ones count as rows that repeat a ``doc_id``."""
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text"))
+    keyed = docs.withColumn("_key", F.struct("doc_id", unnamed.alias("hash")))
+    copies = (mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), **options).where("copies > 0")
+              .select(F.col("doc_id").alias("_key"), F.col("copies").alias("_copies")))
+    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
             .select(*docs.columns))

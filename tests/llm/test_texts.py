@@ -157,3 +157,12 @@ def test_mix_reaches_targets(docs_of, odd_docs):
     assert mix_sources(odd_docs).count() == 10 and mix_sources(odd_docs.limit(0)).count() == 0
     assert mixed_documents(odd_docs).columns == odd_docs.columns
     assert mixed_documents(odd_docs.where(F.col("text").isNull())).count() == 0
+
+
+def test_mix_takes_documents_without_an_id(docs_of):
+    docs = docs_of([(i if i % 2 else None, f"text {i} " * 20, "a") for i in range(40)])
+    mixed = [r.text for r in mixed_documents(docs, total=2.0).collect()]
+    assert set(mixed) == {f"text {i} " * 20 for i in range(40)} and len(mixed) > 75
+    named = docs.where("doc_id IS NOT NULL")
+    copies = {r.doc_id: r.copies for r in mix_sources(named).collect() if r.copies}
+    assert {r.doc_id: r["count"] for r in mixed_documents(named).groupBy("doc_id").count().collect()} == copies
