@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ictaflow.llm import byte_bpe, fingerprints, main_text, mixing, near_duplicates, quality_model, repeated_passages, repetition, toxicity
+from ictaflow.llm import (byte_bpe, fingerprints, main_text, minhash, mixing, near_duplicates, phrases, quality_model, repeated_passages,
+                          repetition, toxicity, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,24 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = repetition.quality_rules(table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          "covered", "longest_repeat")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words hold together, the firmest 2,000."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector on the eight leading components, scaled to unit variance, one row per component."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def shingle_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document by common runs of four words."""
+    return minhash.minhash_duplicates(table(spark, folder, "documents"), size=4, percent=80)
