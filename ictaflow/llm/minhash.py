@@ -16,6 +16,7 @@ from ictaflow.llm.steps import saved
 
 BANDS, ROWS = 42, 6  # two sets of similarity 0.8 share no band with a chance of 3 in a million
 HASHES = 256         # universal hash functions: 252 for the bands, all for the signature's bits
+ROUNDS = 2           # draws from the buckets before all that is left is compared
 SLICE = 512          # shingles hashed at once
 WORDS = 500_000      # word hashes that a task remembers
 
@@ -89,48 +90,93 @@ def lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.ascontiguousarray(rows).view(np.int64).ravel())
 
 
-def likely(a: Column, b: Column, similarity: float) -> Column:
-    """Whether two signatures' bits leave a similarity possible.
+def differing(a: str, b: str) -> Column:
+    """Number of differing bits of two signatures."""
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(HASHES // 64))
 
-    Bits agree with a chance of (1 + s) / 2; less than that by six standard
-    deviations has a chance below one in a hundred million.
+
+def most_differing(similarity: float) -> float:
+    """Bits by which the signatures of sets of some similarity may differ.
+
+    A bit agrees with a chance of (1 + s) / 2; more than 4.5 standard deviations
+    below that have a chance of 3 in a million.
     """
     share = (1 + similarity) / 2
-    most = HASHES * (1 - share) + 6 * (HASHES * share * (1 - share)) ** 0.5
-    return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(HASHES // 64)) <= most
-
+    return HASHES * (1 - share) + 4.5 * (HASHES * share * (1 - share)) ** 0.5
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures allow and whose full sets have the similarity."""
-    bits = nodes.select("node", "bits")
-    for end in ("a", "b"):
-        pairs = look_up(pairs, bits.toDF(end, f"bits_{end}"), end)
-    pairs = saved(pairs.where(likely(F.col("bits_a"), F.col("bits_b"), percent / 100)).select("a", "b"))
 
+def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``node`` and its full ``set`` of shingles for the documents in ``nodes``."""
     @F.arrow_udf("array<long>")
-    def set_of(texts: pa.Array) -> pa.Array:
+    def of(texts: pa.Array) -> pa.Array:
         words = WordHashes()
         return pa.array([shingle_set(t.as_py(), size, words).view(np.int64) for t in texts], pa.list_(pa.int64()))
-    wanted = saved(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"))
-    sets = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    sets = saved(sets.select("doc_id", set_of("text").alias("set")))
+    wanted = broadcast_if_small(nodes.select(F.col("node").alias("doc_id")))
+    found = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(wanted, "doc_id", "left_semi")
+    return saved(found.select(F.col("doc_id").alias("node"), of("text").alias("set")))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have the similarity."""
     for end in ("a", "b"):
         pairs = look_up(pairs, sets.toDF(end, f"set_{end}"), end)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return saved(pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct())
 
 
+def merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with one ``place`` for all nodes that ``links`` connect."""
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("node").alias(end), "place"), end).withColumn(end, F.col("place")).drop("place")
+    lower = star_components(links).toDF("place", "lower")
+    return saved(nodes.join(lower, "place", "left").select("node", "bits", F.coalesce("lower", "place").alias("place")))
+
+
+def grouped_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``place``, the smallest node that it can reach, for all ``nodes`` (node,
+    bands, bits) that agree with another one in a band.
+
+    Such nodes form a bucket. In each round every node of a bucket meets one drawn
+    from it, and the most similar of those that it meets is checked on the full
+    sets. That joins large groups at the cost of a pair for each node. Only nodes
+    that then still lie in other groups than most of their bucket are compared
+    with all of it.
+    """
+    most = most_differing(percent / 100)
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    members = saved(spread_join(banded, shared, "band"))
+    nodes = saved(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "bits", F.col("node").alias("place")))
+    sets = shingle_sets(docs, nodes, size)
+    for number in range(ROUNDS):
+        rows = members.join(nodes, "node")
+        drawn = members.groupBy("band").agg(F.min_by("node", F.xxhash64("node", F.lit(number))).alias("node"), F.count(F.lit(1)).alias("n"))
+        drawn = saved(look_up(drawn, nodes, "node").toDF("a", "band", "n", "bits_a", "place_a"))
+        met = spread_join(rows, drawn, "band").where("place <> place_a").withColumn("apart", differing("bits", "bits_a")).where(F.col("apart") <= most)
+        nearest = saved(met.groupBy(F.col("node").alias("b")).agg(F.min(F.struct("apart", "a")).alias("m")).select("m.a", "b"))
+        links = confirmed(nearest, sets, percent)
+        if links.isEmpty():
+            break
+        nodes = merged(nodes, links)
+
+    rows = saved(members.join(nodes, "node"))
+    mixed = (rows.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band").agg(F.max_by("place", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("places")))
+    mixed = saved(mixed.where("places > 1").drop("places"))
+    rows = saved(spread_join(rows, mixed, "band"))
+    apart = rows.where("place <> main").select("band", F.col("node").alias("b"), F.col("place").alias("place_b"), F.col("bits").alias("bits_b"))
+    apart = saved(apart.join(mixed.select("band", "n"), "band"))
+    pairs = spread_join(rows, apart, "band").where((differing("bits", "bits_b") <= most) & F.expr("place <> place_b AND (place = main OR node < b)"))
+    return merged(nodes, confirmed(saved(pairs.select(F.col("node").alias("a"), "b").distinct()), sets, percent))
+
+
 def minhash_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by ``percent`` or more common shingles of ``size`` words.
 
     The share is that of the shingles of both sets together. Returns one row per
     input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable)
-    and ``kept``, true for the document that names its group.
-
-    Documents with equal sets are one node. In every bucket (documents that agree
-    in a band) each node is first compared with the smallest one; only nodes
-    of a bucket that are then still in different groups are compared with each
-    other, so a large group costs no pairs of its own, and no link is lost.
+    and ``kept``, true for the document that names its group. Documents with equal
+    sets are compared once, by the smallest ``doc_id`` of them.
 
     Texts without words have empty sets and are linked with nothing. Rows without
     a ``doc_id`` only join documents with an equal set, and are kept where there are
@@ -139,34 +185,11 @@ def minhash_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     """
     limit_batches(docs.sparkSession)
     rows = saved(sketches(docs, size))
-    nodes = saved(rows.where("n_shingles > 0").groupBy("digest").agg(
+    equal = saved(rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.count(F.lit(1)).alias("n")))
-    named = nodes.where("node IS NOT NULL")
-    banded = named.select("node", F.explode("bands").alias("band"))
-    buckets = saved(banded.groupBy("band").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    members = saved(spread_join(banded, buckets, "band"))
-
-    # one link to a smaller node for each node that has one
-    first = saved(members.where("node <> low").groupBy(F.col("node").alias("b")).agg(F.min("low").alias("a")))
-    groups = star_components(confirmed(first, named, docs, size, percent)).toDF("node", "place")
-
-    # then every pair of a bucket that is not in one group yet
-    members = saved(members.select("node", "band").join(groups, "node", "left")
-                    .select("node", "band", F.coalesce("place", "node").alias("place")))
-    mixed = (members.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max_by("place", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("places")))
-    mixed = saved(mixed.where("places > 1").drop("places"))
-    members = saved(spread_join(members, mixed, "band"))
-    apart = members.where("place <> main").select("band", F.col("node").alias("b"), F.col("place").alias("place_b"))
-    apart = saved(apart.join(mixed.select("band", "n"), "band"))
-    pairs = spread_join(members, apart, "band").where("place <> place_b AND (place = main OR node < b)")
-    links = confirmed(saved(pairs.select(F.col("node").alias("a"), "b").distinct()), named, docs, size, percent)
-    for end in ("a", "b"):
-        links = links.join(groups.toDF(end, "place"), end, "left").withColumn(end, F.coalesce("place", end)).drop("place")
-    merged = star_components(links).toDF("place", "component")
-
-    found = nodes.select("digest", "node", "n").join(groups, "node", "left").withColumn("place", F.coalesce("place", "node"))
-    found = saved(found.join(merged, "place", "left").select("digest", "n", F.coalesce("component", "place").alias("component_id")))
+    groups = grouped_nodes(equal.where("node IS NOT NULL").select("node", "bands", "bits"), docs, size, percent)
+    found = saved(equal.select("digest", "node", "n").join(groups.select("node", "place").distinct(), "node", "left")
+                  .select("digest", "n", F.coalesce("place", "node").alias("component_id")))
     grouped = spread_join(rows.where("n_shingles > 0").select("doc_id", "n_shingles", "digest"), found, "digest")
     result = grouped.select("doc_id", "n_shingles", "component_id").union(
         rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))

@@ -3,8 +3,8 @@
 Frequent phrases are mined from a sample of the documents first. One pass over
 all documents then counts, exactly, every phrase found there and its negative
 border: the phrases that are not in the sample's set although everything inside
-them is. A border phrase that turns out frequent may have frequent extensions
-that were not counted, so further passes count those until none is left.
+them is. Border phrases that turn out frequent are failures of the sample. Longer
+phrases that hold one were not counted, so another pass counts all of those.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictaflow.llm.byte_bpe import limit_batches
-from ictaflow.session import ensure_checkpoint_dir
+from ictaflow.llm.steps import saved
 
 BREAK = b"."
 #: A-Z become a-z by ``lower``; here every break becomes BREAK, a tab a blank.
@@ -86,46 +86,47 @@ def phrase_hashes(langs: list[str], phrases: list[str]) -> np.ndarray:
     return hashes
 
 
-def count_text(lang: str, texts: list[str], known: KnownPhrases, counted: KnownPhrases | None,
+def count_text(lang: str, texts: list[str], known: KnownPhrases, failed: KnownPhrases | None,
                longest: int) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Phrases of some texts in one language, with their counts.
 
-    A phrase counts if it is one word, or if the phrases without its first and
-    without its last word are both known; those whose parts were already known
-    to ``counted`` are left out, as an earlier pass has them. The empty phrase
-    stands for the number of words.
+    Without ``failed``, a phrase counts if it is one word, or if the phrases without
+    its first and without its last word are both known; the empty phrase stands
+    for the number of words. With ``failed``, only phrases count that hold a failed
+    one and did not count without.
     """
     data = BREAK.join([t.encode("utf-8", "surrogatepass") for t in texts]).lower().translate(CHARACTERS)
     words = pa.array(data.replace(BREAK, b" . ").split(), pa.binary()).dictionary_encode()
     names, codes = words.dictionary.cast(pa.string()), words.indices.to_numpy()
     real = codes != names.index(BREAK.decode()).as_py()
-    if counted is None:
+    if failed is None:
         each = pc.value_counts(words.indices.filter(pa.array(real)))
         yield names.take(each.field("values")), each.field("counts")
         yield pa.array([""]), pa.array([real.sum()], pa.int64())
-    each_hash, first = hash_each(names.to_pylist()), hash_each([lang])
-    # starts: places where a phrase of k words begins; part: hash of those k words
+    each_hash = hash_each(names.to_pylist())
+    # the phrases of k words that begin at starts, their hashes, whether they were counted and whether they hold a failed one
     starts = np.flatnonzero(real)
-    part = extend(first, each_hash[codes[starts]])
-    phrases = names.take(pa.array(codes[starts]))
+    hashes = extend(hash_each([lang]), each_hash[codes[starts]])
+    counted, holds = np.ones(len(starts), bool), np.zeros(len(starts), bool)
     for k in range(2, longest + 1):
-        now = known.holds(part)
-        before = counted.holds(part) if counted else np.zeros(len(part), bool)
-        # the phrase of k words at i has the parts of k - 1 words at i and at i + 1
-        next_to = np.flatnonzero((np.diff(starts) == 1) & now[:-1] & now[1:])
-        after = starts[next_to] + k - 1
-        part = extend(part[next_to], each_hash[codes[after]])
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(next_to)), names.take(pa.array(codes[after])), " ")
-        starts = starts[next_to]
-        fresh = phrases.filter(pa.array(~(before[next_to] & before[next_to + 1]))) if counted else phrases
-        each = fresh.value_counts()
-        yield each.field("values"), each.field("counts")
-
-
-def count_phrases(docs: DataFrame, known: KnownPhrases, counted: KnownPhrases | None, longest: int, least: int) -> DataFrame:
+        counted &= known.holds(hashes)
+        if failed:
+            holds |= failed.holds(hashes)
+        # two phrases of k - 1 words that begin next to each other make one of k words
+        both = np.diff(starts) == 1
+        counted, holds = counted[:-1] & counted[1:], holds[:-1] | holds[1:]
+        place = np.flatnonzero(both if failed else both & counted)
+        starts, counted, holds = starts[:-1][place], counted[place], holds[place]
+        hashes = extend(hashes[place], each_hash[codes[starts + k - 1]])
+        chosen = starts[holds & ~counted] if failed else starts
+        found = pc.binary_join_element_wise(*(names.take(pa.array(codes[chosen + i])) for i in range(k)), " ").value_counts()
+        yield found.field("values"), found.field("counts")
+
+
+def count_phrases(docs: DataFrame, known: KnownPhrases, failed: KnownPhrases | None, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases that ``count_text`` counts and
     that occur ``least`` times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast((known, counted))
+    shared = docs.sparkSession.sparkContext.broadcast((known, failed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,28 +140,23 @@ def count_phrases(docs: DataFrame, known: KnownPhrases, counted: KnownPhrases |
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def mine(docs: DataFrame, known: KnownPhrases, longest: int, least: int) -> tuple[DataFrame, KnownPhrases]:
-    """All phrases of up to ``longest`` words that occur ``least`` times or more,
-    and a table that knows them.
+def unknown_phrases(found: DataFrame, known: KnownPhrases, longest: int) -> KnownPhrases:
+    """The phrases in ``found`` that ``known`` lacks and that longer ones may hold."""
+    shared = found.sparkSession.sparkContext.broadcast(known)
 
-    Each pass counts the known phrases and their negative border; frequent
-    phrases of the border become known for the next one.
-    """
-    found, counted = None, None
-    while True:
-        new = count_phrases(docs, known, counted, longest, least).checkpoint()
-        found = new if found is None else found.union(new)
-        shared = docs.sparkSession.sparkContext.broadcast(known)
-
-        @F.arrow_udf("boolean")
-        def is_known(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-            return pa.array(shared.value.holds(phrase_hashes(langs.to_pylist(), phrases.to_pylist())))
-        size = F.size(F.split("phrase", " "))
-        failed = new.where((F.col("phrase") != "") & (size < longest)).where(~is_known("lang", "phrase"))
-        more = KnownPhrases.of(failed, TABLE_BITS)
-        if not more.bits.any():
-            return found, known
-        known, counted = known | more, known
+    @F.arrow_udf("boolean")
+    def is_known(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+        return pa.array(shared.value.holds(phrase_hashes(langs.to_pylist(), phrases.to_pylist())))
+    shorter = found.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
+    return KnownPhrases.of(shorter.where(~is_known("lang", "phrase")), TABLE_BITS)
+
+
+def mine_sample(docs: DataFrame, longest: int, least: int) -> KnownPhrases:
+    """The phrases that occur ``least`` times or more, one word longer in each pass."""
+    known = KnownPhrases(np.zeros((1 << TABLE_BITS) // 64, np.uint64))
+    for k in range(1, longest):
+        known |= unknown_phrases(count_phrases(docs, known, None, k, least), known, longest)
+    return known
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample: int = 8) -> DataFrame:
@@ -170,16 +166,18 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30, sample:
     The empty phrase has the number of words of the language (if that is at least
     ``least``). One document in ``sample``, picked by a hash of its text, proposes
     phrases; the threshold there is half of its share, at least 2. The sample
-    steers how many passes follow, never the result. Null texts have no words,
+    steers how much is counted in which pass, never the result. Null texts have no words,
     a null ``lang`` is ``und``; other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     limit_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0)
-    _, known = mine(part, KnownPhrases(np.zeros((1 << TABLE_BITS) // 64, np.uint64)), longest, max(2, least // sample // 2))
-    return mine(texts, known, longest, least)[0]
+    known = mine_sample(part, longest, max(2, least // sample // 2))
+    found = saved(count_phrases(texts, known, None, longest, least))
+    failed = unknown_phrases(found, known, longest)
+    # a frequent phrase that was not counted holds a frequent one that was, but is not known
+    return found.union(saved(count_phrases(texts, known, failed, longest, least))) if failed.bits.any() else found
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int | None = 2000) -> DataFrame:
@@ -192,7 +190,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int |
     each language by score, count and bytes (all for None), ``rank`` from 1.
     See ``frequent_phrases`` for odd rows; an empty table gives no rows.
     """
-    counts = frequent_phrases(docs, longest, least).checkpoint()
+    counts = frequent_phrases(docs, longest, least)
     words = counts.where("phrase <> ''").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     words = words.withColumn("size", F.size("words")).where("size > 1")
 

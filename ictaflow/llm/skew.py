@@ -20,7 +20,10 @@ def spread_join(many: DataFrame, few: DataFrame, key: str, size: str = "n") -> D
     holds, and the key's rows are dealt over the copies by a hash. At most PARTS
     keys are that frequent, so their list is broadcast. ``few`` is read several times.
     """
-    part = max((few.agg(F.sum(size)).first()[0] or 0) / PARTS, LEAST)
+    total, most = few.agg(F.sum(size), F.max(size)).first()
+    part = max((total or 0) / PARTS, LEAST)
+    if (most or 0) <= part:
+        return many.join(few.drop(size), key)
     copies, salt = free_name(many, "_copies"), free_name(many, "_salt")
     few = few.withColumn(copies, F.ceil(F.col(size) / part).cast("int"))
     hot = F.broadcast(few.where(F.col(copies) > 1).select(key, copies).distinct())
