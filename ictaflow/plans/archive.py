@@ -60,6 +60,12 @@ class Archive:
     def legacy(self) -> DataFrame:
         return read_table(self.spark, self.folder, "data_chunks")
 
+    @cached_property
+    def locations(self) -> DataFrame | None:
+        """(data_file, location) where data files are read in place; None where
+        their bytes are in ``blocks``."""
+        return None
+
     # ---- catalog ----------------------------------------------------------
     @cached_property
     def patients(self) -> DataFrame:
@@ -112,8 +118,3 @@ class Archive:
     @cached_property
     def labelled_windows(self) -> DataFrame:
         return labels.label_windows(self.windows, self.seizures, self.horizon_s)
-
-    @cached_property
-    def archive_patients(self) -> DataFrame:
-        """Distinct patient ids with a folder under a known root."""
-        return self.patients.select("patient_id").distinct()

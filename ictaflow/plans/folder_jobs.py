@@ -3,12 +3,13 @@ job reads, and write recordings and seizures back as such a folder."""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictaflow.functions.paths import DATASET_ROOTS, folder_patient_id, patient_folder
+from ictaflow.plans import ingest
 from ictaflow.plans.archive import Archive
 from ictaflow.plans.catalog_jobs import roots_mapping
 from ictaflow.plans.signal_jobs import raw_files
@@ -23,21 +24,19 @@ def file_kind(path) -> "F.Column":
             .when(F.element_at(F.split(path, "/"), -1) == "seizure_list", "seizure_list").otherwise("other"))
 
 
-def load_archive_folder(spark: SparkSession, root_folders: list[str], out: str | None = None) -> DataFrame:
-    """Load the files below ``root_folders``, wherever they lie, into raw
-    tables in ``out`` (default: a new folder below the work folder).
+def read_archive_texts(spark: SparkSession, root_folders: list[str], out: str) -> DataFrame:
+    """List the files below ``root_folders`` and write their listing, headers and
+    seizure lists as raw tables to ``out``; data files are only listed.
 
     A root ending in ``inv`` is dataset inv, in ``surf30`` dataset surf; any
     other root fails the job before it writes. The tables name files as if the
     roots lay at ``/archive/inv`` and ``/archive/surf30``, so every job runs on
     them. Roots of one dataset may not hold the same relative path.
 
-    Returns one row per file: dataset, path relative to its root, kind, length
-    and the SHA-256 of its bytes (null for kind other).
+    Returns the listing: dataset, path, its part below the root (relative), kind,
+    location, length and modified.
     """
-    ship_package(spark)
     datasets = [next(iter(roots_mapping([root]).values())) for root in root_folders]
-    out = out or fresh_dir(spark, "raw-tables")
     homes = {dataset: f"/archive/{root}/" for root, dataset in DATASET_ROOTS.items()}
     listings = [files.list_files(spark, root).select(
         F.lit(dataset).alias("dataset"), F.col("path").alias("relative"),
@@ -55,17 +54,62 @@ def load_archive_folder(spark: SparkSession, root_folders: list[str], out: str |
     lines = (lists.select("path", F.posexplode(F.split(F.regexp_replace("content", r"\n\z", ""), "\n")))
              .select("path", (F.col("pos") + 1).cast("int").alias("line_no"),
                      F.regexp_replace("col", r"\r\z", "").alias("line")))
-    data = found.where(F.col("kind") == "data")
-    size = data.agg(F.coalesce(F.sum("length"), F.lit(0))).head()[0]
     texts.write.parquet(table_path(out, "head_texts"))
     lines.write.parquet(table_path(out, "seizure_lines"))
-    files.read_pieces(data, size).write.parquet(table_path(out, "signal_blocks"))
     found.select("path", "length", "modified").write.parquet(table_path(out, "tree_files"))
-    digests = files.file_digests(spread.where(F.col("kind") != "other"))
-    return (found.join(digests, "path", "left")
+    return found
+
+
+def load_archive_folder(spark: SparkSession, root_folders: list[str], out: str | None = None) -> DataFrame:
+    """Load the files below ``root_folders``, wherever they lie, into raw
+    tables in ``out`` (default: a new folder below the work folder); see
+    :func:`read_archive_texts` for the roots and names.
+
+    Returns one row per file: dataset, path relative to its root, kind, length
+    and the SHA-256 of its bytes (null for kind other).
+    """
+    ship_package(spark)
+    out = out or fresh_dir(spark, "raw-tables")
+    found = read_archive_texts(spark, root_folders, out)
+    data = found.where(F.col("kind") == "data")
+    size = data.agg(F.coalesce(F.sum("length"), F.lit(0))).head()[0]
+    files.read_pieces(data, size).write.parquet(table_path(out, "signal_blocks"))
+    spread = found.where(F.col("kind") != "other").repartition(spark.sparkContext.defaultParallelism, "path")
+    return (found.join(files.file_digests(spread), "path", "left")
             .select("dataset", F.col("relative").alias("path"), "kind", "length", "sha256"))
 
 
+class FolderArchive(Archive):
+    """An archive whose data files stay where they are.
+
+    ``folder`` receives the small tables of :func:`read_archive_texts`.
+    """
+
+    def __init__(self, spark: SparkSession, root_folders: list[str], folder: str, **options):
+        super().__init__(spark, folder, **options)
+        self._found = read_archive_texts(spark, root_folders, folder)
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return self._found.where(F.col("kind") == "data").select(F.col("path").alias("data_file"), "location")
+
+
+def ingest_archive_folder(spark: SparkSession, root_folders: list[str], out: str | None = None,
+                          strict: bool = False) -> DataFrame:
+    """Turn the archive files below ``root_folders`` into the labelled chunk table.
+
+    Tasks read the byte ranges of their blocks from the data files where they
+    lie; the signal is neither copied to a table nor shuffled. Rules, layout and
+    reruns are those of :func:`ictaflow.plans.ingest.ingest`: chunks, the status
+    and the failures of every file go to ``out`` (default: a new folder below the
+    work folder). Returns the published chunks.
+    """
+    out = out or fresh_dir(spark, "ingest")
+    archive = FolderArchive(spark, root_folders, fresh_dir(spark, "raw-tables"))
+    ingest.ingest(spark, archive.folder, out, strict=strict, archive=archive)
+    return ingest.read_chunks(spark, out)
+
+
 def _header_text(recording: DataFrame) -> DataFrame:
     """(path, content) of a header that describes the frames as written."""
     seconds = F.coalesce(F.try_divide("n_frames", "sample_freq").cast("int"), F.lit(0))

@@ -96,9 +96,11 @@ def chunk_rows(a: Archive, st: DataFrame, horizon_s: int = labels.DEFAULT_HORIZO
               .select("recording_id", "block_id", F.col("_s.seizure_state").alias("states")))
     files = ok.select("data_file", "recording_id", "num_channels", "n_frames", "q", "n_windows",
                       "patient_id", "start_ts", "electrodes", "channel_types")
+    if a.locations is not None:
+        files = files.join(a.locations, "data_file")
     plan = signal.block_plan(files)
     plan = plan.with_rows(plan.rows.join(states, ["recording_id", "block_id"], "left"))
-    c = signal.decode(a.blocks, plan, "chunks")
+    c = signal.decode(a.blocks, plan, "chunks") if a.locations is None else signal.decode_in_place(plan, "chunks")
     start = F.timestamp_add("SECOND", F.col("chunk_idx"), F.col("rec_start_ts"))
     return c.select("recording_id", "chunk_idx", "channel_idx", "patient_id", "electrode",
                     "data_type", "seizure_state", start.alias("start_ts"),

@@ -23,7 +23,8 @@ MAX_READ_TASKS = 20_000
 FOLDER_LEVELS = 3                    # patient, admission and recording folders
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a local path or URI, and the path in it."""
     if "://" in location:
         return fs.FileSystem.from_uri(location)
     return fs.LocalFileSystem(), location.removeprefix("file:")
@@ -36,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     def expand(recursive: bool):
         def run(batches):
-            system, top = _open(root)
+            system, top = open_location(root)
             top = top.rstrip("/")
             for batch in batches:
                 known = batch.filter(batch.column("length").is_valid())
@@ -66,7 +67,7 @@ def read_texts(files: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                system, name = _open(row["location"])
+                system, name = open_location(row["location"])
                 with system.open_input_stream(name) as f:
                     text = f.read().decode("utf-8", "replace")
                 yield pa.record_batch({"path": [row["path"]], "content": [text]})
@@ -80,7 +81,7 @@ def read_pieces(files: DataFrame, total_bytes: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                system, name = _open(row["location"])
+                system, name = open_location(row["location"])
                 with system.open_input_file(name) as f:
                     f.seek(row["start"])
                     offset, stop = row["start"], min(row["start"] + RUN_BYTES, row["length"])
@@ -110,7 +111,7 @@ def file_digests(files: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                system, name = _open(row["location"])
+                system, name = open_location(row["location"])
                 digest = hashlib.sha256()
                 with system.open_input_stream(name) as f:
                     while data := f.read(1 << 20):
@@ -128,7 +129,7 @@ def write_files(pieces: DataFrame, target: str, report: str) -> DataFrame:
     replaces it by the same bytes. Pieces that leave a gap are an error.
     """
     def run(batches):
-        system, top = _open(target)
+        system, top = open_location(target)
         current, part, out, digest, length = None, None, None, None, 0
 
         def finish():

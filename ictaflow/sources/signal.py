@@ -29,6 +29,7 @@ from ictaflow.functions.decimation import overlap_frames, zero_phase
 from ictaflow.functions.joins import MAX_BROADCAST_ROWS
 from ictaflow.functions.paths import recording_id_of
 from ictaflow.operators.ordinals import running_total
+from ictaflow.sources.files import open_location
 
 WINDOW_FRAMES = 256                  # output frames per one-second window
 BLOCK_WINDOWS = 60                   # windows per block (one minute at 256 Hz)
@@ -180,22 +181,33 @@ SAMPLE_TYPES = {"uint16": "<u2", "int16": "<i2"}
 
 
 def decode_block(mode: str, sample_type: str = "uint16"):
-    """The co-group function for one output mode (see :data:`MODES`).
-    Samples are little-endian ``uint16`` (the archive's format) or ``int16``."""
-    dtype = SAMPLE_TYPES[sample_type]
+    """The co-group function for one output mode (see :data:`MODES`): one
+    block's parameter row and the pieces that cover it."""
+    decode_bytes = block_decoder(mode, sample_type)
 
     def run(group: pa.Table) -> pa.Table:
         is_block = pc.equal(group.column("kind"), "block")
         block = group.filter(is_block)
         pieces = group.filter(pc.invert(is_block))
-        empty = pa.Table.from_batches([], schema=decode_schema(mode).arrow)
         if block.num_rows == 0:
-            return empty
+            return pa.Table.from_batches([], schema=decode_schema(mode).arrow)
         b = {k: v[0] for k, v in block.to_pydict().items()}
-        c = int(b["num_channels"])
-        raw = _assemble(pieces, int(b["byte_lo"]), int(b["byte_hi"]))
+        return decode_bytes(b, _assemble(pieces, int(b["byte_lo"]), int(b["byte_hi"])))
+
+    return run
+
+
+def block_decoder(mode: str, sample_type: str = "uint16"):
+    """The function from a block's parameters and bytes to its output rows; a
+    block without bytes gives none. Samples are little-endian ``uint16`` (the
+    archive's format) or ``int16``."""
+    dtype = SAMPLE_TYPES[sample_type]
+
+    def run(b: dict, raw: np.ndarray | None) -> pa.Table:
+        empty = pa.Table.from_batches([], schema=decode_schema(mode).arrow)
         if raw is None:
             return empty
+        c = int(b["num_channels"])
         frames = raw.view(dtype).reshape(-1, c)
         in_lo, core_lo, core_hi = int(b["in_lo"]), int(b["core_lo"]), int(b["core_hi"])
         rid = b["recording_id"]
@@ -380,6 +392,40 @@ def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
     return grouped.applyInArrow(decode_block(mode, sample_type), decode_schema(mode).spark)
 
 
+def decode_in_place(plan: BlockPlan, mode: str, sample_type: str = "uint16", max_tasks: int = MAX_TASKS) -> DataFrame:
+    """Decode every block of ``plan`` from the files themselves.
+
+    Block rows carry ``location``, where their file lies. A task opens each file
+    and reads only the byte range of its blocks, so no signal is copied or
+    shuffled; only the small block rows move. A file that has become shorter
+    gives no rows for the blocks it no longer covers.
+    """
+    cols = {"chunks": INGEST_BLOCK_COLUMNS, "windows": WINDOW_BLOCK_COLUMNS}.get(mode, BLOCK_COLUMNS)
+    schema = decode_schema(mode)
+
+    def run(batches):
+        decode_bytes, opened, file = block_decoder(mode, sample_type), None, None
+        for batch in batches:
+            for b in batch.to_pylist():
+                if b["location"] != opened:
+                    if file is not None:
+                        file.close()
+                    system, name = open_location(b["location"])
+                    opened, file = b["location"], system.open_input_file(name)
+                size = b["byte_hi"] - b["byte_lo"]
+                data = file.read_at(size, b["byte_lo"])
+                raw = np.frombuffer(data, np.uint8) if len(data) == size else None
+                yield from decode_bytes(b, raw).cast(schema.arrow).to_batches()
+        if file is not None:
+            file.close()
+
+    blocks_per_task = max(BLOCKS_PER_TASK, -(-plan.n_blocks // max_tasks))
+    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
+    rows = plan.rows.select(*cols, "location", task.alias("task_no"))
+    return (rows.repartition(max(1, -(-plan.n_blocks // blocks_per_task)), "task_no")
+            .sortWithinPartitions("path", "block_id").mapInArrow(run, schema.spark))
+
+
 def raw_files(headers_valid: DataFrame, extents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Data files to decode as raw frames, sized by their pieces, and load
     failures: (files, failures). A file's recording comes from its path; its

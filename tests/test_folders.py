@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
 import pytest
 
 import archive_builder
-from ictaflow.plans import folder_jobs, signal_jobs
+from ictaflow.plans import folder_jobs, ingest, signal_jobs
 from ictaflow.plans.archive import Archive
 
 
@@ -78,3 +79,35 @@ def test_unknown_root_loads_nothing(spark):
     with pytest.raises(ValueError):
         folder_jobs.load_archive_folder(spark, ["/data/inv", "/data/other"], f"{out}/tables")
     assert os.listdir(out) == []
+
+
+def test_ingest_in_place_equals_ingest_of_tables(spark, loaded):
+    """Same chunks as from the loaded tables, without a shuffle of signal."""
+    _, target, _, _, out, _ = loaded
+    work = tempfile.mkdtemp(prefix="in-place-", dir="/tmp")
+
+    def rows(df):
+        return {(r["recording_id"], r["chunk_idx"], r["channel_idx"]): r for r in df.collect()}
+
+    got = rows(folder_jobs.ingest_archive_folder(spark, [f"{target}/inv", f"file://{target}/surf30"], f"{work}/chunks"))
+    want = rows(ingest.ingest_recordings(spark, out, f"{work}/expected"))
+    assert got == want and got
+    status = spark.read.parquet(f"{work}/chunks/file_status")
+    assert status.where("failed_stage IS NOT NULL AND reason IS NULL").count() == 0
+
+    archive = folder_jobs.FolderArchive(spark, [f"{target}/inv"], f"{work}/texts")
+    plan = ingest.chunk_rows(archive, ingest.ingest_status(archive))._jdf.queryExecution().executedPlan().toString()
+    assert "payload" not in plan
+
+
+def test_shortened_file_is_not_published(spark, loaded):
+    """A file cut off after it was listed leaves no partial chunks."""
+    _, target, _, _, _, _ = loaded
+    work = tempfile.mkdtemp(prefix="cut-", dir="/tmp")
+    shutil.copytree(f"{target}/inv", f"{work}/inv")
+    archive = folder_jobs.FolderArchive(spark, [f"{work}/inv"], f"{work}/texts")
+    windows = archive.status.where("n_windows > 0").orderBy("recording_id").first()
+    os.truncate(f"{work}/{windows['recording_id']}.data", windows["data_length"] // 2)
+    ingest.ingest(spark, archive.folder, f"{work}/chunks", archive=archive)
+    kept = {r[0] for r in ingest.read_chunks(spark, f"{work}/chunks").select("recording_id").distinct().collect()}
+    assert windows["recording_id"] not in kept
