@@ -113,23 +113,33 @@ def horizon_sweep(windows: DataFrame, seizures: DataFrame, horizons=(600, 1800,
     return out
 
 
+def windows_near_seizures(labelled: DataFrame, seizures: DataFrame,
+                          horizon_s: int = DEFAULT_HORIZON_S) -> DataFrame:
+    """Windows with each distinct seizure of their patient that they count for:
+    ``touches`` it, or is a pre-seizure window within the horizon ``before`` it.
+
+    Only windows of state 1 or 2 can count. They meet a seizure in the bucket of
+    their end.
+    """
+    near = seizures_by_bucket(seizures.select("patient_id", "onset_ts", "offset_ts").distinct(), horizon_s)
+    w = (labelled.where(F.col("seizure_state") > 0)
+         .select("recording_id", "patient_id", "seizure_state", "start_ts", "end_ts", end_bucket().alias("bucket")))
+    s, e, onset = F.col("start_ts"), F.col("end_ts"), F.col("onset_ts")
+    before = ((F.col("seizure_state") == 2) & (onset >= e)
+              & (F.timestamp_add("SECOND", F.lit(-horizon_s), onset) <= e))
+    return (w.join(near, ["patient_id", "bucket"])
+            .select("recording_id", "patient_id", "onset_ts", "offset_ts",
+                    ((onset <= e) & (F.col("offset_ts") >= s)).alias("touches"), before.alias("before"))
+            .where("touches OR before"))
+
+
 def windows_per_seizure(labelled: DataFrame, seizures: DataFrame,
                         horizon_s: int = DEFAULT_HORIZON_S) -> DataFrame:
     """Seizure rows with ``n_seizure``, the windows that touch the seizure, and
     ``n_pre``, the pre-seizure windows within the horizon before its onset.
-
-    Only windows of state 1 or 2 can count. They meet each distinct seizure in
-    the bucket of their end, and repeated seizure rows share its counts.
-    """
+    Repeated seizure rows share these counts."""
     key = ["patient_id", "onset_ts", "offset_ts"]
-    near = seizures_by_bucket(seizures.select(*key).distinct(), horizon_s)
-    w = (labelled.where(F.col("seizure_state") > 0)
-         .select("patient_id", "seizure_state", "start_ts", "end_ts", end_bucket().alias("bucket")))
-    s, e, onset = F.col("start_ts"), F.col("end_ts"), F.col("onset_ts")
-    pre = ((F.col("seizure_state") == 2) & (onset >= e)
-           & (F.timestamp_add("SECOND", F.lit(-horizon_s), onset) <= e))
-    counts = (w.join(near, ["patient_id", "bucket"]).groupBy(*key)
-              .agg(F.count_if((onset <= e) & (F.col("offset_ts") >= s)).alias("n_seizure"),
-                   F.count_if(pre).alias("n_pre")))
+    counts = (windows_near_seizures(labelled, seizures, horizon_s).groupBy(*key)
+              .agg(F.count_if("touches").alias("n_seizure"), F.count_if("before").alias("n_pre")))
     return (seizures.join(counts, key, "left")
             .withColumns({n: F.coalesce(n, F.lit(0)).cast("bigint") for n in ("n_seizure", "n_pre")}))

@@ -10,10 +10,10 @@ folders before any file is opened.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ictaflow.operators.ordinals import with_ordinal
+from ictaflow.operators.ordinals import running_total, with_ordinal
 
 DEFAULT_STATES = (0, 2)
 DEFAULT_PAGE_SIZE = 1000
@@ -43,16 +43,30 @@ def selection_size(selected: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> D
             .withColumn("n_pages", F.expr(f"CAST((n_rows + {page_size - 1}) DIV {page_size} AS BIGINT)")))
 
 
-def ordinals(selected: DataFrame, order_col: str = "id") -> DataFrame:
-    """(order_col, ordinal) of a selection: only the key column is sorted,
+def ordinals(selected: DataFrame, order_col: str = "id") -> tuple[DataFrame, bool]:
+    """(order_col, ordinal) of a selection, and whether some value repeats; then
+    ``ordinal`` is the position of its first row. Only the key column is sorted,
     checkpointed and numbered, never the payloads."""
-    return with_ordinal(selected.select(order_col), [order_col])
+    keys = selected.groupBy(order_col).agg(F.count(F.lit(1)).alias("_n"))
+    rows, n_keys, n_rows, _ = running_total(keys, [order_col], "_n", "ordinal")
+    return rows.select(order_col, "ordinal"), n_rows > n_keys
+
+
+def _placed(rows: DataFrame, order_col: str, repeats: bool) -> DataFrame:
+    """Rows with the ordinal of their key's first row, moved on to their own;
+    rows of one key are ordered by a hash of all columns."""
+    if not repeats:
+        return rows
+    own = Window.partitionBy(order_col).orderBy(F.xxhash64(*rows.columns))
+    return rows.withColumn("ordinal", F.col("ordinal") + F.row_number().over(own) - 1)
 
 
 def numbered(selected: DataFrame, order_col: str = "id") -> DataFrame:
     """Selection with its 0-based ``ordinal`` in ``order_col`` order (the
-    narrow ordinal table joined back on the key)."""
-    return selected.join(ordinals(selected, order_col), order_col)
+    narrow ordinal table joined back on the key). Rows that repeat a key get
+    ordinals of their own."""
+    found, repeats = ordinals(selected, order_col)
+    return _placed(selected.join(found, order_col), order_col, repeats)
 
 
 def page(numbered_sel: DataFrame, k: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -65,15 +79,17 @@ def page_of(selected: DataFrame, k: int, page_size: int = DEFAULT_PAGE_SIZE,
             order_col: str = "id") -> DataFrame:
     """Page k of a selection reading only that page's rows: the narrow
     ordinals give the page's key range, which becomes a scan filter, and the
-    page's (at most ``page_size``) ordinals are broadcast back."""
+    page's (at most ``page_size`` + 1) keys are broadcast back."""
     lo = k * page_size
-    ords = ordinals(selected, order_col).where(
-        (F.col("ordinal") >= lo) & (F.col("ordinal") < lo + page_size))
-    bounds = ords.agg(F.min(order_col).alias("a"), F.max(order_col).alias("b")).first()
+    found, repeats = ordinals(selected, order_col)
+    # with repeated keys the page may begin inside the rows of the last key before it
+    first = found.where(F.col("ordinal") <= lo).agg(F.max("ordinal")).first()[0]
+    keys = found.where((F.col("ordinal") >= (lo if first is None else first)) & (F.col("ordinal") < lo + page_size))
+    bounds = keys.agg(F.min(order_col).alias("a"), F.max(order_col).alias("b")).first()
     if bounds["a"] is None:
         return selected.where(F.lit(False)).withColumn("ordinal", F.lit(None).cast("bigint"))
     rows = selected.where(F.col(order_col).between(bounds["a"], bounds["b"]))
-    return rows.join(F.broadcast(ords), order_col)
+    return page(_placed(rows.join(F.broadcast(keys), order_col), order_col, repeats), k, page_size)
 
 
 def page_order(numbered_sel: DataFrame, seed: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictaflow.functions.paths import archive_root, dataset_of_root
-from ictaflow.operators import catalog, labels, status, timeline
+from ictaflow.operators import catalog, folds, labels, status, timeline
 from ictaflow.operators.stats import seizure_counts as _seizure_counts
 from ictaflow.plans.archive import Archive
 from ictaflow.sources import archive as archive_src
@@ -213,10 +213,23 @@ def uncovered_seizures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlapping_seizures(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of seizures of one list whose intervals intersect."""
+    """Pairs of seizures of one patient whose intervals intersect."""
     return timeline.overlapping_seizures(Archive(spark, folder).seizures)
 
 
+def locate_seizures(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each seizure begins in its patient's long recording, in samples."""
+    a = Archive(spark, folder)
+    return timeline.locate_seizures(a.seizures, a.recordings)
+
+
+def training_folds(spark: SparkSession, folder: str, k: int = folds.DEFAULT_FOLDS,
+                   horizon_s: int = labels.DEFAULT_HORIZON_S) -> DataFrame:
+    """Recordings in ``k`` folds that share no seizure and no long recording."""
+    a = Archive(spark, folder, horizon_s=horizon_s)
+    return folds.training_folds(a.labelled_windows, a.seizures, a.recordings, k, horizon_s)
+
+
 def merge_recording_sessions(spark: SparkSession, folder: str, gap_s: float = 0.0) -> DataFrame:
     """Continuous sessions of touching or overlapping files per patient."""
     return timeline.merge_recording_sessions(Archive(spark, folder).recordings, gap_s)

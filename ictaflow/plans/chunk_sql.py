@@ -152,11 +152,26 @@ FROM sz s
 WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.patient_id = s.patient_id AND f.lo <= s.hi AND f.hi >= s.lo)"""
 
 OVERLAPPING_SEIZURES_SQL = _with(SEIZURE_PARSE_CTE) + """
-SELECT a.patient_id, a.path, a.line_no AS line_no_a, b.line_no AS line_no_b,
+SELECT a.patient_id, a.path AS path_a, a.line_no AS line_no_a, b.path AS path_b, b.line_no AS line_no_b,
        a.onset_ts = b.onset_ts AND a.offset_ts = b.offset_ts AS identical
-FROM seizures a JOIN seizures b ON a.path = b.path AND a.line_no <> b.line_no
+FROM seizures a JOIN seizures b ON a.patient_id = b.patient_id
   AND a.onset_ts <= b.offset_ts AND a.offset_ts >= b.onset_ts
-  AND (a.onset_ts < b.onset_ts OR (a.onset_ts = b.onset_ts AND a.line_no < b.line_no))"""
+  AND (a.onset_ts, a.path, a.line_no) < (b.onset_ts, b.path, b.line_no)"""
+
+LOCATE_SEIZURES_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_CTE) + """,
+parts AS (SELECT * FROM recordings WHERE sample_freq > 0),
+last AS (
+  SELECT z.path, z.line_no, max((p.start_ts, p.recording_id, p.rec_id)) AS f
+  FROM seizures z JOIN parts p ON p.patient_id = z.patient_id AND p.start_ts <= z.onset_ts GROUP BY ALL
+)
+SELECT z.path, z.line_no, z.patient_id, z.onset_ts, l.f[3] AS rec_id, l.f[2] AS recording_id,
+       CAST(sum(least(p.num_samples, (epoch_us(z.onset_ts) - epoch_us(p.start_ts)) * p.sample_freq::HUGEINT // 1000000
+                + CASE WHEN (epoch_us(z.onset_ts) - epoch_us(p.start_ts)) * p.sample_freq::HUGEINT % 1000000 > 0 THEN 1 ELSE 0 END))
+            AS BIGINT) AS frames_before,
+       coalesce(bool_or((epoch_us(z.onset_ts) - epoch_us(p.start_ts))::HUGEINT * p.sample_freq < p.num_samples::HUGEINT * 1000000), false) AS recorded
+FROM seizures z LEFT JOIN last l ON l.path = z.path AND l.line_no = z.line_no
+LEFT JOIN parts p ON p.patient_id = z.patient_id AND p.rec_id = l.f[3] AND p.start_ts <= z.onset_ts
+GROUP BY ALL"""
 
 MERGE_RECORDING_SESSIONS_SQL = _with(FOUND_CTE, HEADERS_CTE, RECORDINGS_CTE, SEIZURE_PARSE_CTE,
                                      _FILES) + """,

@@ -43,6 +43,7 @@ CASES = [
     (catalog_reports.patient_timeline, chunk_sql.PATIENT_TIMELINE_SQL),
     (catalog_reports.uncovered_seizures, chunk_sql.UNCOVERED_SEIZURES_SQL),
     (catalog_reports.overlapping_seizures, chunk_sql.OVERLAPPING_SEIZURES_SQL),
+    (catalog_reports.locate_seizures, chunk_sql.LOCATE_SEIZURES_SQL),
     (catalog_reports.merge_recording_sessions, chunk_sql.MERGE_RECORDING_SESSIONS_SQL),
     (chunk_reports.chunk_summary, chunk_sql.CHUNK_SUMMARY_SQL),
     (chunk_reports.summary_totals, chunk_sql.SUMMARY_TOTALS_SQL),
