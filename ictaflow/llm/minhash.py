@@ -16,7 +16,7 @@ from ictaflow.llm.steps import saved
 
 BANDS, ROWS = 42, 6  # two sets of similarity 0.8 share no band with a chance of 3 in a million
 HASHES = 256         # universal hash functions: 252 for the bands, all for the signature's bits
-ROUNDS = 2           # draws from the buckets before all that is left is compared
+ROUNDS = 1           # draws from the buckets before all that is left is compared
 SLICE = 512          # shingles hashed at once
 WORDS = 500_000      # word hashes that a task remembers
 

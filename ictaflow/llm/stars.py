@@ -25,17 +25,20 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.select(F.col("other").alias("node"), F.col("low").alias("other")).union(near.select("node", "low")).distinct()
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node without edges of its own."""
+    n, nodes = edges.agg(F.count(F.lit(1)), F.count_distinct("node")).first()
+    return n == nodes and edges.join(edges.select(F.col("node").alias("other")), "other", "left_semi").isEmpty()
+
+
 def star_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it can reach, for every node
     of ``pairs`` (a, b) that can reach a smaller one. Ids may have any type with an order.
 
-    The steps keep components and turn each into a star around its smallest node;
-    then nothing changes any more. Edges only move between tasks, never to the driver.
+    The steps keep components and turn each into a star around its smallest node.
+    Edges only move between tasks, never to the driver.
     """
     edges = saved(pairs.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-    before = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select("node", F.col("other").alias("component"))
-        before, edges = now, saved(small_star(saved(large_star(edges))))
+    while not are_stars(edges):
+        edges = saved(small_star(saved(large_star(edges))))
+    return edges.select("node", F.col("other").alias("component"))
