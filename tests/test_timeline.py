@@ -6,7 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from ictaflow.operators.timeline import merge_recording_sessions, montage_changes
+from ictaflow.operators import selection
+from ictaflow.operators.timeline import merge_recording_sessions, montage_changes, overlapping_seizures
 
 
 def _recordings(spark):
@@ -54,3 +55,24 @@ def test_montage_changes_match_direct_scan(spark):
             if names != prev_names:
                 want.append((rid, prev_id))
     assert got == sorted(want) and len(want) > 0
+
+
+def test_overlapping_seizures_of_two_lists(spark):
+    """One patient's list under both roots, with a line that stands there three times."""
+    at = lambda minute: dt.datetime(2008, 5, 1, 12, minute)
+    rows = [("a", 1, 7, at(0), at(2)), ("a", 2, 7, at(0), at(2)), ("b", 1, 7, at(0), at(2)), ("b", 2, 7, at(2), at(3)),
+            ("b", 3, 7, at(10), at(11)), ("c", 1, 8, at(0), at(2))]
+    df = spark.createDataFrame(rows, "path string, line_no int, patient_id int, onset_ts timestamp_ntz, offset_ts timestamp_ntz")
+    got = {tuple(r) for r in overlapping_seizures(df).collect()}
+    assert got == {(7, "a", 1, "a", 2, True), (7, "a", 1, "b", 1, True), (7, "a", 2, "b", 1, True),
+                   (7, "a", 1, "b", 2, False), (7, "a", 2, "b", 2, False), (7, "b", 1, "b", 2, False)}
+
+
+def test_rows_with_repeated_ids_get_own_ordinals(spark):
+    rows = [(i // 2, f"x{i}") for i in range(9)] + [(4, "x8")]
+    df = spark.createDataFrame(rows, "id long, data string").repartition(3)
+    got = selection.numbered(df).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in got] == list(range(10)) and sorted((r["id"], r["data"]) for r in got) == sorted(rows)
+    assert [r["id"] for r in got] == sorted(r["id"] for r in got)
+    pages = [r for k in range(5) for r in selection.page_of(df, k, 3).collect()]
+    assert sorted((r["ordinal"], r["id"], r["data"]) for r in pages) == sorted((r["ordinal"], r["id"], r["data"]) for r in got)
