@@ -16,7 +16,6 @@ from ictaflow.llm.steps import saved
 
 BANDS, ROWS = 42, 6  # two sets of similarity 0.8 share no band with a chance of 3 in a million
 HASHES = 256         # universal hash functions: 252 for the bands, all for the signature's bits
-ROUNDS = 1           # draws from the buckets before all that is left is compared
 SLICE = 512          # shingles hashed at once
 WORDS = 500_000      # word hashes that a task remembers
 
@@ -124,50 +123,67 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct())
 
 
+def common_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``size`` of its set and ``common``, how many of its shingles another set has,
+    for the sets that can have the similarity to another one."""
+    alone = (sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
+             .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    counts = sets.select("node", F.size("set").alias("size")).join(alone, "node", "left")
+    counts = counts.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).cast("int").alias("common"))
+    return saved(counts.where(100 * F.col("common") >= percent * F.col("size")))
+
+
 def merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with one ``place`` for all nodes that ``links`` connect."""
     for end in ("a", "b"):
         links = links.join(nodes.select(F.col("node").alias(end), "place"), end).withColumn(end, F.col("place")).drop("place")
     lower = star_components(links).toDF("place", "lower")
-    return saved(nodes.join(lower, "place", "left").select("node", "bits", F.coalesce("lower", "place").alias("place")))
+    return saved(nodes.join(lower, "place", "left").select("node", F.coalesce("lower", "place").alias("place")))
+
+
+def mixed_buckets(rows: DataFrame) -> DataFrame:
+    """``band``, the ``main`` place and the size ``n`` of buckets with nodes of several places."""
+    places = rows.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"))
+    found = places.groupBy("band").agg(F.max_by("place", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("places"))
+    return saved(found.where("places > 1").drop("places"))
 
 
 def grouped_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``place``, the smallest node that it can reach, for all ``nodes`` (node,
-    bands, bits) that agree with another one in a band.
-
-    Such nodes form a bucket. In each round every node of a bucket meets one drawn
-    from it, and the most similar of those that it meets is checked on the full
-    sets. That joins large groups at the cost of a pair for each node. Only nodes
-    that then still lie in other groups than most of their bucket are compared
-    with all of it.
+    bands, bits) that can have a link.
+
+    Nodes that agree in a band form a bucket. No two sets have more in common than
+    either shares with any set at all, which rules out most links of edited copies.
+    First every node meets the one of each of its buckets that has the fewest
+    shingles of its own, often the original, and the most similar of those is
+    checked on the full sets. That joins large groups at the cost of a pair for each
+    node. Only nodes that then still lie in other groups than most of their bucket
+    are compared with all of it.
     """
-    most = most_differing(percent / 100)
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     members = saved(spread_join(banded, shared, "band"))
-    nodes = saved(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "bits", F.col("node").alias("place")))
-    sets = shingle_sets(docs, nodes, size)
-    for number in range(ROUNDS):
-        rows = members.join(nodes, "node")
-        drawn = members.groupBy("band").agg(F.min_by("node", F.xxhash64("node", F.lit(number))).alias("node"), F.count(F.lit(1)).alias("n"))
-        drawn = saved(look_up(drawn, nodes, "node").toDF("a", "band", "n", "bits_a", "place_a"))
-        met = spread_join(rows, drawn, "band").where("place <> place_a").withColumn("apart", differing("bits", "bits_a")).where(F.col("apart") <= most)
-        nearest = saved(met.groupBy(F.col("node").alias("b")).agg(F.min(F.struct("apart", "a")).alias("m")).select("m.a", "b"))
-        links = confirmed(nearest, sets, percent)
-        if links.isEmpty():
-            break
-        nodes = merged(nodes, links)
-
+    sets = shingle_sets(docs, members.select("node").distinct(), size)
+    nodes = saved(nodes.join(common_shingles(sets, percent), "node").select("node", "bits", "size", "common", F.col("node").alias("place")))
     rows = saved(members.join(nodes, "node"))
-    mixed = (rows.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max_by("place", "n").alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("places")))
-    mixed = saved(mixed.where("places > 1").drop("places"))
+
+    other = [F.col(c).alias(f"{c}_b") for c in nodes.columns]
+    most = F.least("common", "common_b")
+    possible = ((100 * most >= percent * (F.col("size") + F.col("size_b") - most)) & (F.col("place") != F.col("place_b"))
+                & (differing("bits", "bits_b") <= most_differing(percent / 100)))
+    first = F.struct(F.col("size") - F.col("common"), F.xxhash64("node"))
+    drawn = rows.groupBy("band").agg(F.min_by(F.struct(*other), first).alias("drawn"), F.count(F.lit(1)).alias("n"))
+    met = spread_join(rows, saved(drawn.select("band", "n", "drawn.*")), "band").where(possible)
+    nearest = met.groupBy(F.col("node").alias("a")).agg(F.min_by("node_b", F.struct(differing("bits", "bits_b"), "node_b")).alias("b"))
+    nodes = merged(nodes, confirmed(saved(nearest), sets, percent))
+
+    rows = saved(rows.drop("place").join(nodes.select("node", "place"), "node"))
+    mixed = mixed_buckets(rows)
     rows = saved(spread_join(rows, mixed, "band"))
-    apart = rows.where("place <> main").select("band", F.col("node").alias("b"), F.col("place").alias("place_b"), F.col("bits").alias("bits_b"))
-    apart = saved(apart.join(mixed.select("band", "n"), "band"))
-    pairs = spread_join(rows, apart, "band").where((differing("bits", "bits_b") <= most) & F.expr("place <> place_b AND (place = main OR node < b)"))
-    return merged(nodes, confirmed(saved(pairs.select(F.col("node").alias("a"), "b").distinct()), sets, percent))
+    apart = saved(rows.where("place <> main").select("band", *other).join(mixed.select("band", "n"), "band"))
+    pairs = spread_join(rows, apart, "band").where(possible & F.expr("place = main OR node < node_b"))
+    pairs = saved(pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+    return merged(nodes, confirmed(pairs, sets, percent)).select("node", "place")
 
 
 def minhash_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
