@@ -115,26 +115,30 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return saved(found.select(F.col("doc_id").alias("node"), of("text").alias("set")))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have the similarity."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the number of shingles ``shared`` by their full sets and in ``both`` together."""
     for end in ("a", "b"):
         pairs = look_up(pairs, sets.toDF(end, f"set_{end}"), end)
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return saved(pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct())
+    return pairs.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("both"))
 
 
 def common_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """``node``, ``size`` of its set and ``common``, how many of its shingles another set has,
-    for the sets that can have the similarity to another one."""
+    for the sets that can have the similarity to another one. Where rows repeat a node with
+    other texts, nothing is taken to be its own."""
+    single = sets.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
     alone = (sets.select("node", F.explode("set").alias("shingle")).groupBy("shingle")
-             .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+             .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")).join(single, "node", "left_semi"))
     counts = sets.select("node", F.size("set").alias("size")).join(alone, "node", "left")
     counts = counts.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).cast("int").alias("common"))
-    return saved(counts.where(100 * F.col("common") >= percent * F.col("size")))
+    return saved(counts.where(100 * F.col("common") >= percent * F.col("size")).distinct())
 
 
 def merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` with one ``place`` for all nodes that ``links`` connect."""
+    """``node`` and one ``place`` for all ``nodes`` that ``links`` connect; without a ``place``, each is its own."""
+    if "place" not in nodes.columns:
+        nodes = nodes.withColumn("place", F.col("node"))
     for end in ("a", "b"):
         links = links.join(nodes.select(F.col("node").alias(end), "place"), end).withColumn(end, F.col("place")).drop("place")
     lower = star_components(links).toDF("place", "lower")
@@ -152,38 +156,49 @@ def grouped_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     """``node`` and ``place``, the smallest node that it can reach, for all ``nodes`` (node,
     bands, bits) that can have a link.
 
-    Nodes that agree in a band form a bucket. No two sets have more in common than
-    either shares with any set at all, which rules out most links of edited copies.
-    First every node meets the one of each of its buckets that has the fewest
-    shingles of its own, often the original, and the most similar of those is
-    checked on the full sets. That joins large groups at the cost of a pair for each
-    node. Only nodes that then still lie in other groups than most of their bucket
-    are compared with all of it.
+    Nodes that agree in a band form a bucket, named after the one with the fewest
+    shingles of its own, often the original of edited copies. First every node is
+    checked on the full sets with two of its buckets' originals: the most similar
+    one and the one with the fewest own shingles, its pivot. That joins large groups
+    at the cost of two pairs for each node. Only nodes that then still lie in other
+    groups than most of their bucket are compared with all of it, unless counts rule
+    a link out: two sets share at most what each shares with the pivot, and
+    besides that what each shares with any other set.
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     members = saved(spread_join(banded, shared, "band"))
     sets = shingle_sets(docs, members.select("node").distinct(), size)
-    nodes = saved(nodes.join(common_shingles(sets, percent), "node").select("node", "bits", "size", "common", F.col("node").alias("place")))
+    nodes = saved(nodes.join(common_shingles(sets, percent), "node").select("node", "bits", "size", "common"))
     rows = saved(members.join(nodes, "node"))
 
+    def possible(most: Column) -> Column:
+        enough = 100 * most >= percent * (F.col("size") + F.col("size_b") - most)
+        return enough & (differing("bits", "bits_b") <= most_differing(percent / 100))
+
+    own = F.struct((F.col("size") - F.col("common")).alias("own"), F.xxhash64("node").alias("hash"), "node")
     other = [F.col(c).alias(f"{c}_b") for c in nodes.columns]
-    most = F.least("common", "common_b")
-    possible = ((100 * most >= percent * (F.col("size") + F.col("size_b") - most)) & (F.col("place") != F.col("place_b"))
-                & (differing("bits", "bits_b") <= most_differing(percent / 100)))
-    first = F.struct(F.col("size") - F.col("common"), F.xxhash64("node"))
-    drawn = rows.groupBy("band").agg(F.min_by(F.struct(*other), first).alias("drawn"), F.count(F.lit(1)).alias("n"))
-    met = spread_join(rows, saved(drawn.select("band", "n", "drawn.*")), "band").where(possible)
-    nearest = met.groupBy(F.col("node").alias("a")).agg(F.min_by("node_b", F.struct(differing("bits", "bits_b"), "node_b")).alias("b"))
-    nodes = merged(nodes, confirmed(saved(nearest), sets, percent))
-
-    rows = saved(rows.drop("place").join(nodes.select("node", "place"), "node"))
+    drawn = rows.groupBy("band").agg(F.min_by(F.struct(*other, own.alias("own")), own).alias("drawn"), F.count(F.lit(1)).alias("n"))
+    met = spread_join(rows, saved(drawn.select("band", "n", "drawn.*")), "band").where(possible(F.least("common", "common_b")))
+    apart = F.when(F.col("node") != F.col("node_b"), F.struct(differing("bits", "bits_b").alias("bits"), F.col("node_b").alias("node")))
+    chosen = saved(met.groupBy("node").agg(F.min("own").getField("node").alias("pivot"), F.min(apart).getField("node").alias("nearest")))
+    pairs = chosen.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("pivot", "nearest"))).alias("b")).where("a <> b")
+    found = saved(compared(saved(pairs), sets))
+    with_pivot = chosen.join(found.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "shared"), ["node", "pivot"], "left")
+    nodes = merged(nodes, found.where(100 * F.col("shared") >= percent * F.col("both")).select("a", "b"))
+    nodes = saved(nodes.join(with_pivot.select("node", "pivot", "shared"), "node", "left"))
+
+    rows = saved(rows.join(nodes, "node").withColumn("shared", F.coalesce("shared", "common")))
     mixed = mixed_buckets(rows)
     rows = saved(spread_join(rows, mixed, "band"))
+    other = [F.col(c).alias(f"{c}_b") for c in ("node", "bits", "size", "common", "place", "pivot", "shared")]
     apart = saved(rows.where("place <> main").select("band", *other).join(mixed.select("band", "n"), "band"))
-    pairs = spread_join(rows, apart, "band").where(possible & F.expr("place = main OR node < node_b"))
+    beside = F.least(F.col("common") - F.col("shared"), F.col("common_b") - F.col("shared_b"))
+    most = F.when(F.col("pivot") == F.col("pivot_b"), F.least("shared", "shared_b") + beside).otherwise(F.least("common", "common_b"))
+    pairs = spread_join(rows, apart, "band").where(F.expr("place <> place_b AND (place = main OR node < node_b)") & possible(most))
     pairs = saved(pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
-    return merged(nodes, confirmed(pairs, sets, percent)).select("node", "place")
+    links = saved(compared(pairs, sets).where(100 * F.col("shared") >= percent * F.col("both")).select("a", "b"))
+    return merged(nodes, links)
 
 
 def minhash_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -59,3 +59,29 @@ def test_groups_equal_all_pairs(spark):
     assert len(got) == len(rows)
     assert {tuple(r) for r in got if r.doc_id is not None} == {(i, len(s), low[i], low[i] == i) for i, s in sets.items()}
     assert [tuple(r)[1:] for r in got if r.doc_id is None] == [(1, None, True)]
+
+
+def test_links_of_rows_that_repeat_an_id(spark):
+    """Made-up texts: two unlike ones under one id, each with a near copy."""
+    first, second = ([f"{c}{i}" for i in range(200)] for c in "ab")
+    rows = [(1, first), (1, second), (2, first[:-3] + ["x"]), (3, ["y"] + second[2:]), (4, first[:100] + second[:100])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in minhash.minhash_duplicates(docs, size=4).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
+def test_groups_of_many_edited_copies(spark):
+    """Made-up copies of one text with up to a fifth of it edited, some edits being shared,
+    so that many lie just beyond the limit."""
+    draw, base = random.Random(9), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(draw.randrange(9)):
+            place = draw.randrange(150)
+            copy[place] = f"x{place}" if draw.random() < 0.3 else f"y{i}.{place}"
+        rows.append((i, " ".join(copy)))
+    got = minhash.minhash_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    sets = {i: shingles(t, 4) for i, t in rows}
+    low = groups(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    assert {r.doc_id: r.component_id for r in got} == low and len(set(low.values())) > 5
