@@ -16,6 +16,7 @@ from ictaflow.plans.archive import Archive
 from ictaflow.plans.catalog_reports import busiest_patient
 from ictaflow.plans.catalog_reports import window_label_counts as _window_label_counts
 from ictaflow.session import fresh_dir
+from ictaflow.sources import signal
 
 CHUNK_PARTITIONS = ["patient_id", "seizure_state", "data_type"]
 ROWS_PER_FILE = 200_000       # about 100 MB of 64-value chunks per output file
@@ -51,33 +52,32 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
     8 bytes) are written with their payload decoded to float64 values,
     partitioned by patient, state and type; every other row goes to a
     quarantine table with its reasons. The import runs in id ranges of
-    ``range_ids`` ids. Each attempt at a range writes to a folder of its own
-    and is recorded once both tables are complete; readers take recorded
-    folders only, and a restarted import skips recorded ranges, so a stop at
-    any point neither loses nor repeats a row. Returns the imported valid rows.
+    ``range_ids`` ids, of which those without rows are passed over. Each
+    attempt at a range writes to a folder of its own and is recorded once both
+    tables are complete; readers take recorded folders only, and a restarted
+    import skips recorded ranges, so a stop at any point neither loses nor
+    repeats a row. Returns the imported valid rows.
     """
     out = out or fresh_dir(spark, "legacy-import")
     a = Archive(spark, folder)
     legacy = a.legacy
-    bounds = legacy.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    number = F.expr(f"id DIV {range_ids} - IF(id % {range_ids} < 0, 1, 0)")
     done = imported_ranges(spark, out)
-    if bounds["lo"] is not None:
-        for k in range(bounds["lo"] // range_ids, bounds["hi"] // range_ids + 1):
-            if k in done:
-                continue
-            attempt = f"{out}/ranges/{k}-{versions.new_run_id()}"
-            part = legacy.where((F.col("id") >= k * range_ids) & (F.col("id") < (k + 1) * range_ids))
-            checked = legacy_reasons(part, a.patients).cache()
-            valid = (checked.where(F.size("reasons") == 0)
-                     .select("id", "patient_id", "seizure_state", "data_type",
-                             payloads.unpack_values(F.col("data")).alias("values")))
-            n_files = _n_files(checked.where(F.size("reasons") == 0))
-            (valid.repartitionByRange(n_files, *CHUNK_PARTITIONS, "id")
-             .write.partitionBy(*CHUNK_PARTITIONS).parquet(f"{attempt}/chunks"))
-            (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")
-             .write.parquet(f"{attempt}/quarantine"))
-            checked.unpersist()
-            record_range(spark, out, k, attempt)
+    held = legacy.where("id IS NOT NULL").select(number.alias("k")).distinct().collect()
+    for k in sorted({r["k"] for r in held} - set(done)):
+        attempt = f"attempt={k}-{versions.new_run_id()}"
+        part = legacy.where(F.col("id").between(max(k * range_ids, -2 ** 63), min((k + 1) * range_ids, 2 ** 63) - 1))
+        checked = legacy_reasons(part, a.patients).cache()
+        valid = (checked.where(F.size("reasons") == 0)
+                 .select("id", "patient_id", "seizure_state", "data_type",
+                         payloads.unpack_values(F.col("data")).alias("values")))
+        n_files = _n_files(checked.where(F.size("reasons") == 0))
+        (valid.repartitionByRange(n_files, *CHUNK_PARTITIONS, "id")
+         .write.partitionBy(*CHUNK_PARTITIONS).parquet(f"{out}/chunks/{attempt}"))
+        (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")
+         .write.parquet(f"{out}/quarantine/{attempt}"))
+        checked.unpersist()
+        record_range(spark, out, k, attempt)
     return imported_rows(spark, out, "chunks", IMPORTED)
 
 
@@ -101,8 +101,10 @@ def imported_ranges(spark: SparkSession, out: str) -> dict[int, str]:
 
 def imported_rows(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
     """The ``chunks`` or ``quarantine`` rows of all recorded ranges."""
-    folders = [f"{f}/{table}" for f in imported_ranges(spark, out).values()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    folders = [f"{out}/{table}/{attempt}" for attempt in imported_ranges(spark, out).values()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{out}/{table}").parquet(*folders).drop("attempt")
 
 
 def legacy_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,9 +259,13 @@ def cascade_delete(spark: SparkSession, folder: str, datasets=("surf",), patient
 
 def first_chunk_ids(a: Archive) -> DataFrame:
     """``first_id``, ``n_windows`` and ``num_channels`` of every recording the
-    ingest writes, from metadata. Ids continue after the current maximum in
-    (recording_id, chunk_idx, channel_idx) order, so only recordings are ordered."""
-    st = ingest_job.ingest_status(a)
+    ingest writes, from metadata and the extents of the signal pieces: a file with
+    missing pieces is never published, so it takes no ids. Ids continue after the
+    current maximum in (recording_id, chunk_idx, channel_idx) order, so only
+    recordings are ordered."""
+    whole = (signal.piece_extents(a.blocks).withColumnRenamed("path", "data_file")
+             .where(signal.pieces_complete()).select("data_file", "piece_end"))
+    st = ingest_job.ingest_status(a).join(whole, "data_file").where("piece_end >= data_length")
     ok = st.where(F.col("failed_stage").isNull() & (F.col("n_windows") > 0)).select(
         "recording_id", F.col("n_windows").cast("long"), F.col("num_channels").cast("long"))
     m = a.legacy.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]

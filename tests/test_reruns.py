@@ -139,3 +139,17 @@ def test_deviation_of_a_nearly_flat_channel(spark, built):
     found = {r.channel_idx: r for r in signal_jobs.channel_signal_stats(spark, changed(built, "signal_blocks", flat)).collect()}
     n = 256 * 3 + 17
     assert found[0].std_value == pytest.approx((1 / n - 1 / n ** 2) ** 0.5, rel=1e-12) and found[1].std_value == 0
+
+
+def test_legacy_import_passes_over_empty_id_ranges(spark, sf0001):
+    def edit(t: pa.Table) -> pa.Table:
+        """Ids far apart, made up for the test."""
+        ids = t["id"].to_pylist()
+        ids[:3] = [2 ** 62 + 5, 2 ** 63 - 1, -7]
+        return t.set_column(t.schema.get_field_index("id"), "id", pa.array(ids, t.schema.field("id").type))
+    folder = changed(sf0001, "data_chunks", edit)
+    out = tempfile.mkdtemp(prefix="legacy-", dir="/tmp")
+    chunk_jobs.import_legacy_chunks(spark, folder, out)
+    parts = [chunk_jobs.imported_rows(spark, out, *kind) for kind in (("chunks", chunk_jobs.IMPORTED), ("quarantine", chunk_jobs.QUARANTINED))]
+    found = [r.id for part in parts for r in part.select("id").collect()]
+    assert sorted(found) == sorted(pq.read_table(os.path.join(folder, "data_chunks.parquet"))["id"].to_pylist())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import archive_builder
 from ictaflow.functions.decimation import (cheby1_sections, impulse_response, zero_phase,
                                            zero_phase_direct)
-from ictaflow.plans import ingest, signal_jobs
+from ictaflow.plans import chunk_jobs, ingest, signal_jobs
 from ictaflow.plans.archive import Archive
 from ictaflow.plans.catalog_reports import window_label_counts
 from ictaflow.sources import signal
@@ -204,6 +204,10 @@ def test_file_with_missing_piece_is_never_published_in_part(spark, built, work_d
     rids = {r[0] for r in chunks.select("recording_id").distinct().collect()}
     assert "inv/pat_12/adm_1/rec_0/a_0000" not in rids
     assert "inv/pat_12/adm_1/rec_1/b_0000" in rids
+    key = ["recording_id", "chunk_idx", "channel_idx"]
+    ids = chunk_jobs.assign_chunk_ids(spark, broken).orderBy("id").collect()
+    assert [tuple(r)[:3] for r in ids] == sorted(map(tuple, chunks.select(*key).collect()))
+    assert [r["id"] - ids[0]["id"] for r in ids] == list(range(len(ids)))
     ex = spark.read.parquet(f"{out}/excluded")
     assert [r["recording_id"] for r in ex.collect()] == ["inv/pat_12/adm_1/rec_0/a_0000"]
     out2 = tempfile.mkdtemp(prefix="ingest-verify-", dir=work_dir)
