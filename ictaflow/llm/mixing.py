@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ictaflow.llm.columns import free_name
 from ictaflow.llm.scans import scan_before
 from ictaflow.session import ensure_checkpoint_dir
 
@@ -109,8 +110,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     with the columns of ``docs``. Rows without a ``doc_id`` are known by a hash of
     source and text, so equal ones count as rows that repeat a ``doc_id``."""
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text"))
-    keyed = docs.withColumn("_key", F.struct("doc_id", unnamed.alias("hash")))
-    copies = (mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), **options).where("copies > 0")
-              .select(F.col("doc_id").alias("_key"), F.col("copies").alias("_copies")))
-    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    key, copies, copy = (free_name(docs, name) for name in ("_key", "_copies", "_copy"))
+    keyed = docs.withColumn(key, F.struct("doc_id", unnamed.alias("hash")))
+    taken = (mix_sources(keyed.select(F.col(key).alias("doc_id"), "source", "text"), **options).where("copies > 0")
+             .select(F.col("doc_id").alias(key), F.col("copies").alias(copies)))
+    return (keyed.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
             .select(*docs.columns))

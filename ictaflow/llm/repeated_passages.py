@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ictaflow.llm.columns import free_name
+
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 RUN = 2  # fewest sentences in a run
 MIN_WORDS = 15  # fewest words in a run; shorter ones are set phrases, not passages
@@ -90,9 +92,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .where("first < last").select("high", "low", "first"))
     copies = (runs.join(first, ["high", "low"]).where("doc_id > first")
               .groupBy("doc_id").agg(F.collect_set(F.struct("high", "low")).alias("_seen")))
-    rest = [c for c in docs.columns if c not in ("text", "n_sentences", "n_removed", "_seen")]
-    joined = docs.select(*rest, "text").join(copies, "doc_id", "left")
-    cleaned = joined.select(*rest, cut(F.col("text").cast("string"), F.col("_seen")).alias("_new"))
-    new = {c: F.col(f"_new.{c}") for c in ("text", "n_sentences", "n_removed")}
+    rest = [c for c in docs.columns if c not in ("text", "n_sentences", "n_removed")]
+    seen, changed = free_name(docs, "_seen"), free_name(docs, "_new")
+    joined = docs.select(*rest, "text").join(copies.withColumnRenamed("_seen", seen), "doc_id", "left")
+    cleaned = joined.select(*rest, cut(F.col("text").cast("string"), F.col(seen)).alias(changed))
+    new = {c: F.col(f"{changed}.{c}") for c in ("text", "n_sentences", "n_removed")}
     order = [*docs.columns, *[c for c in ("n_sentences", "n_removed") if c not in docs.columns]]
     return cleaned.select(*[new.get(c, F.col(c)).alias(c) for c in order])

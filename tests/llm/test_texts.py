@@ -166,3 +166,13 @@ def test_mix_takes_documents_without_an_id(docs_of):
     named = docs.where("doc_id IS NOT NULL")
     copies = {r.doc_id: r.copies for r in mix_sources(named).collect() if r.copies}
     assert {r.doc_id: r["count"] for r in mixed_documents(named).groupBy("doc_id").count().collect()} == copies
+
+
+def test_columns_named_like_work_columns_stay(spark):
+    from ictaflow.llm.mixing import mixed_documents
+    from ictaflow.llm.repeated_passages import remove_repeated_passages
+    docs = spark.createDataFrame([(i, "a", f"some words of document {i}", i, i, i, i, i) for i in range(5)],
+                                 "doc_id long, source string, text string, _seen int, _new int, _key int, _copies int, _copy int")
+    for found in (remove_repeated_passages(docs), mixed_documents(docs)):
+        rows = found.collect()
+        assert rows and all(r.doc_id == r._seen == r._new == r._key == r._copies == r._copy for r in rows)
