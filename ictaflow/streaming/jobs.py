@@ -55,7 +55,7 @@ def start_chunk_counts(spark: SparkSession, chunks_stream: DataFrame, out: str,
     def sink(df: DataFrame, batch_id: int) -> None:
         if batches.is_committed(spark, out, "chunk_counts", batch_id):
             return
-        folder = batches.write_batch(df.coalesce(1), out, "chunk_counts", batch_id)
+        folder = batches.write_batch(df.repartition(1), out, "chunk_counts", batch_id)
         batches.commit(spark, out, "chunk_counts", batch_id, folder)
 
     writer = chunk_counts(chunks_stream).writeStream.outputMode("complete").foreachBatch(sink)
