@@ -25,6 +25,7 @@ BREAK = b"."
 #: A-Z become a-z by ``lower``; here every break becomes BREAK, a tab a blank.
 CHARACTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
 TABLE_BITS = 26  # a table of known phrases takes 8 MB whatever their number
+SHARES = 8  # phrases are written out and counted in so many shares, dealt by hash, to hold few texts at once
 
 
 def extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -118,9 +119,12 @@ def count_text(lang: str, texts: list[str], known: KnownPhrases, failed: KnownPh
         place = np.flatnonzero(both if failed else both & counted)
         starts, counted, holds = starts[:-1][place], counted[place], holds[place]
         hashes = extend(hashes[place], each_hash[codes[starts + k - 1]])
-        chosen = starts[holds & ~counted] if failed else starts
-        found = pc.binary_join_element_wise(*(names.take(pa.array(codes[chosen + i])) for i in range(k)), " ").value_counts()
-        yield found.field("values"), found.field("counts")
+        chosen = holds & ~counted if failed else np.ones(len(starts), bool)
+        share = hashes & np.uint64(SHARES - 1)
+        for number in range(SHARES):
+            of = starts[chosen & (share == number)]
+            found = pc.binary_join_element_wise(*(names.take(pa.array(codes[of + i])) for i in range(k)), " ").value_counts()
+            yield found.field("values"), found.field("counts")
 
 
 def count_phrases(docs: DataFrame, known: KnownPhrases, failed: KnownPhrases | None, longest: int, least: int) -> DataFrame:

@@ -71,3 +71,13 @@ def test_failures_of_the_sample_are_counted(spark):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_are_counted_in_small_shares():
+    """Each share holds a small part of the different phrases, and none is in two."""
+    text = " ".join(f"w{i % 5000} v{i % 4999}" for i in range(20_000))
+    known = phrases.KnownPhrases(np.full((1 << phrases.TABLE_BITS) // 64, 2 ** 64 - 1, np.uint64))
+    shares = [found.to_pylist() for found, _ in phrases.count_text("en", [text], known, None, 4)][2:]
+    every = [p for share in shares for p in share]
+    assert len(every) == len(set(every)) > 50_000
+    assert max(map(len, shares)) < len(every) / 15
