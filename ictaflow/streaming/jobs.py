@@ -109,7 +109,7 @@ def start_catalog_stream(spark: SparkSession, listing_stream: DataFrame, folder:
         recs, rejected = _catalog_for(spark, folder, seen, affected)
         prev = batches.latest_committed(spark, out, "catalog")
         merged = recs if prev is None else prev.join(affected, "recording_id", "left_anti").unionByName(recs)
-        folder_out = batches.write_batch(merged.coalesce(1), out, "catalog", batch_id)
+        folder_out = batches.write_batch(merged, out, "catalog", batch_id)
         rej_out = batches.write_batch(rejected, out, "rejected_headers", batch_id)
         batches.commit(spark, out, "rejected_headers", batch_id, rej_out)
         batches.commit(spark, out, "catalog", batch_id, folder_out)
