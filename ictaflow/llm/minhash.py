@@ -152,6 +152,16 @@ def mixed_buckets(rows: DataFrame) -> DataFrame:
     return saved(found.where("places > 1").drop("places"))
 
 
+def bucket_pairs(rows: DataFrame, apart: DataFrame, possible: Column) -> DataFrame:
+    """The ``possible`` pairs of a node in ``rows`` and one in ``apart`` that lie in different places.
+
+    Similar nodes share many buckets. Each pair is made once, in the lowest of the
+    ``bands`` that both have.
+    """
+    met = spread_join(rows, apart, "band").where(F.expr("place <> place_b AND (place = main OR node < node_b)") & possible)
+    return met.where("band = array_min(array_intersect(bands, bands_b))")
+
+
 def grouped_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``place``, the smallest node that it can reach, for all ``nodes`` (node,
     bands, bits) that can have a link.
@@ -191,12 +201,12 @@ def grouped_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     rows = saved(rows.join(nodes, "node").withColumn("shared", F.coalesce("shared", "common")))
     mixed = mixed_buckets(rows)
     rows = saved(spread_join(rows, mixed, "band"))
-    other = [F.col(c).alias(f"{c}_b") for c in ("node", "bits", "size", "common", "place", "pivot", "shared")]
+    rows = saved(rows.join(rows.groupBy("node").agg(F.collect_set("band").alias("bands")), "node"))
+    other = [F.col(c).alias(f"{c}_b") for c in ("node", "bits", "size", "common", "place", "pivot", "shared", "bands")]
     apart = saved(rows.where("place <> main").select("band", *other).join(mixed.select("band", "n"), "band"))
     beside = F.least(F.col("common") - F.col("shared"), F.col("common_b") - F.col("shared_b"))
     most = F.when(F.col("pivot") == F.col("pivot_b"), F.least("shared", "shared_b") + beside).otherwise(F.least("common", "common_b"))
-    pairs = spread_join(rows, apart, "band").where(F.expr("place <> place_b AND (place = main OR node < node_b)") & possible(most))
-    pairs = saved(pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+    pairs = saved(bucket_pairs(rows, apart, possible(most)).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
     links = saved(compared(pairs, sets).where(100 * F.col("shared") >= percent * F.col("both")).select("a", "b"))
     return merged(nodes, links)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ictaflow.llm import minhash
 from ictaflow.llm.skew import spread_join
 from ictaflow.llm.stars import star_components
@@ -85,3 +87,11 @@ def test_groups_of_many_edited_copies(spark):
     sets = {i: shingles(t, 4) for i, t in rows}
     low = groups(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
     assert {r.doc_id: r.component_id for r in got} == low and len(set(low.values())) > 5
+
+
+def test_a_pair_is_made_once_however_many_buckets_it_shares(spark):
+    rows = [(band, node, node, 1, bands) for node, bands in ((1, [4, 6, 8]), (2, [2, 4, 6, 8]), (3, [2, 6, 8])) for band in bands]
+    rows = spark.createDataFrame(rows, "band long, node long, place long, main long, bands array<long>")
+    apart = rows.where("place <> main").selectExpr("band", "node AS node_b", "place AS place_b", "bands AS bands_b", "3L AS n")
+    pairs = minhash.bucket_pairs(rows, apart, F.lit(True)).select("node", "node_b").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3)]
