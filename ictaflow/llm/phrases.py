@@ -26,6 +26,8 @@ BREAK = b"."
 CHARACTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", BREAK * 9 + b" ")
 TABLE_BITS = 26  # a table of known phrases takes 8 MB whatever their number
 SHARES = 8  # phrases are written out and counted in so many shares, dealt by hash, to hold few texts at once
+GROUPS = 2048  # groups in which the phrases of a language are added up
+SAMPLE_GROUPS = 256
 
 
 def extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -88,8 +90,8 @@ def phrase_hashes(langs: list[str], phrases: list[str]) -> np.ndarray:
 
 
 def count_text(lang: str, texts: list[str], known: KnownPhrases, failed: KnownPhrases | None,
-               longest: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Phrases of some texts in one language, with their counts.
+               longest: int) -> Iterator[tuple[pa.Array, tuple[np.ndarray, np.ndarray]]]:
+    """Phrases of some texts in one language, with their counts and hashes.
 
     Without ``failed``, a phrase counts if it is one word, or if the phrases without
     its first and without its last word are both known; the empty phrase stands
@@ -100,11 +102,12 @@ def count_text(lang: str, texts: list[str], known: KnownPhrases, failed: KnownPh
     words = pa.array(data.replace(BREAK, b" . ").split(), pa.binary()).dictionary_encode()
     names, codes = words.dictionary.cast(pa.string()), words.indices.to_numpy()
     real = codes != names.index(BREAK.decode()).as_py()
-    if failed is None:
-        each = pc.value_counts(words.indices.filter(pa.array(real)))
-        yield names.take(each.field("values")), each.field("counts")
-        yield pa.array([""]), pa.array([real.sum()], pa.int64())
     each_hash = hash_each(names.to_pylist())
+    if failed is None:
+        counts = np.bincount(codes[real], minlength=len(names))
+        place = np.flatnonzero(counts)
+        yield names.take(pa.array(place)), (counts[place], each_hash[place])
+        yield pa.array([""]), (np.array([real.sum()]), np.zeros(1, np.uint64))
     # the phrases of k words that begin at starts, their hashes, whether they were counted and whether they hold a failed one
     starts = np.flatnonzero(real)
     hashes = extend(hash_each([lang]), each_hash[codes[starts]])
@@ -122,14 +125,35 @@ def count_text(lang: str, texts: list[str], known: KnownPhrases, failed: KnownPh
         chosen = holds & ~counted if failed else np.ones(len(starts), bool)
         share = hashes & np.uint64(SHARES - 1)
         for number in range(SHARES):
-            of = starts[chosen & (share == number)]
-            found = pc.binary_join_element_wise(*(names.take(pa.array(codes[of + i])) for i in range(k)), " ").value_counts()
-            yield found.field("values"), found.field("counts")
-
-
-def count_phrases(docs: DataFrame, known: KnownPhrases, failed: KnownPhrases | None, longest: int, least: int) -> DataFrame:
+            place = np.flatnonzero(chosen & (share == number))
+            of = starts[place]
+            found = pc.binary_join_element_wise(*(names.take(pa.array(codes[of + i])) for i in range(k)), " ").dictionary_encode()
+            numbers = found.indices.to_numpy()
+            each = np.empty(len(found.dictionary), np.uint64)
+            each[numbers] = hashes[place]
+            yield found.dictionary, (np.bincount(numbers, minlength=len(each)), each)
+
+
+def pack(lang: str, phrases: pa.Array, counts: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """One row for each group of phrases: the phrases, a line each, and their counts as 64-bit numbers."""
+    order = np.argsort(groups, kind="stable")
+    numbers, first = np.unique(groups[order], return_index=True)
+    ends = np.append(first, len(order)).astype(np.int32)
+    lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), phrases.take(pa.array(order))), "\n")
+    amounts = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(8 * ends), pa.py_buffer(counts[order].astype(np.int64))])
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(numbers), pa.string()), pa.array(numbers.astype(np.int64)), lines.cast(pa.binary()), amounts],
+                                      names=["lang", "part", "phrases", "counts"])
+
+
+def count_phrases(docs: DataFrame, known: KnownPhrases, failed: KnownPhrases | None, longest: int, least: int,
+                  groups: int = GROUPS) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases that ``count_text`` counts and
-    that occur ``least`` times or more."""
+    that occur ``least`` times or more.
+
+    Most phrases are rare, and there are far more of them than words. So they do not
+    move between tasks as rows of their own: each batch of texts gives one row for
+    each of ``groups`` groups, and the counts of a group are added up in one place.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((known, failed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +161,17 @@ def count_phrases(docs: DataFrame, known: KnownPhrases, failed: KnownPhrases | N
             langs = batch.column("lang").dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 texts = batch.column("text").filter(pc.equal(langs.indices, code)).to_pylist()
-                for phrases, counts in count_text(lang, texts, *shared.value, longest):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, counts],
-                                                     names=["lang", "phrase", "n"])
-    found = docs.mapInArrow(count, "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                for phrases, (counts, hashes) in count_text(lang, texts, *shared.value, longest):
+                    yield pack(lang, phrases, counts, hashes % np.uint64(groups))
+
+    def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(rows["phrases"].combine_chunks().cast(pa.string()), "\n").flatten()
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int64)
+        found = pa.table({"phrase": phrases, "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        found = found.filter(pc.greater_equal(found["n_sum"], least))
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(found), pa.string()), "phrase": found["phrase"], "n": found["n_sum"]})
+    found = docs.mapInArrow(count, "lang string, part long, phrases binary, counts binary")
+    return found.groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase string, n long")
 
 
 def unknown_phrases(found: DataFrame, known: KnownPhrases, longest: int) -> KnownPhrases:
@@ -159,7 +189,7 @@ def mine_sample(docs: DataFrame, longest: int, least: int) -> KnownPhrases:
     """The phrases that occur ``least`` times or more, one word longer in each pass."""
     known = KnownPhrases(np.zeros((1 << TABLE_BITS) // 64, np.uint64))
     for k in range(1, longest):
-        known |= unknown_phrases(count_phrases(docs, known, None, k, least), known, longest)
+        known |= unknown_phrases(count_phrases(docs, known, None, k, least, SAMPLE_GROUPS), known, longest)
     return known
 
 

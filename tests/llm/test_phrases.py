@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from ictaflow.llm import phrases
 
@@ -81,3 +82,14 @@ def test_phrases_are_counted_in_small_shares():
     every = [p for share in shares for p in share]
     assert len(every) == len(set(every)) > 50_000
     assert max(map(len, shares)) < len(every) / 15
+
+
+def test_phrases_move_in_few_rows():
+    """A row for each group of phrases, not one for each phrase, with nothing lost."""
+    names = [f"é {i}" for i in range(10_000)]
+    rows = phrases.pack("en", pa.array(names), np.arange(10_000), np.arange(10_000, dtype=np.uint64) % np.uint64(16)).to_pylist()
+    assert [r["part"] for r in rows] == list(range(16))
+    found = {}
+    for r in rows:
+        found |= zip(r["phrases"].decode().split("\n"), np.frombuffer(r["counts"], np.int64).tolist(), strict=True)
+    assert found == dict(zip(names, range(10_000)))
