@@ -27,7 +27,7 @@ def changed(built: str, name: str, edit) -> str:
     """A copy of the tables folder with one table edited."""
     folder = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
     for f in os.listdir(built):
-        shutil.copy(os.path.join(built, f), folder)
+        shutil.copyfile(os.path.join(built, f), os.path.join(folder, f))
     path = os.path.join(folder, f"{name}.parquet")
     pq.write_table(edit(pq.read_table(path)), path)
     return folder
