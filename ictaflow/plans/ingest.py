@@ -38,6 +38,7 @@ from ictaflow.operators import labels, status
 from ictaflow.operators.catalog import channel_type_arrays
 from ictaflow.plans.archive import Archive
 from ictaflow.schemas import CHUNK_COLUMNS
+from ictaflow.session import ensure_checkpoint_dir
 from ictaflow.sources import signal
 
 
@@ -107,11 +108,13 @@ def chunk_rows(a: Archive, st: DataFrame, horizon_s: int = labels.DEFAULT_HORIZO
                     F.timestamp_add("SECOND", F.lit(1), start).alias("end_ts"), "values")
 
 
-def patient_fingerprints(a: Archive, horizon_s: int) -> DataFrame:
-    """patient_id -> text fingerprint of every input that shapes its chunks."""
+def patient_fingerprints(a: Archive, horizon_s: int, recordings: DataFrame | None = None) -> DataFrame:
+    """patient_id -> text fingerprint of every input that shapes its chunks.
+    ``recordings`` may hold the archive's recordings where they are stored
+    already, so that headers are not parsed again."""
     d = "decimal(38,0)"
     tree = a.tree.select(F.col("path").alias("data_file"), F.col("modified").alias("data_modified"))
-    rec = (a.recordings.join(tree, "data_file", "left")
+    rec = ((a.recordings if recordings is None else recordings).join(tree, "data_file", "left")
            .select("patient_id", F.xxhash64("recording_id", "data_file", "data_length",
                                             "data_modified", "start_ts", "num_samples",
                                             "sample_freq", "num_channels",
@@ -208,7 +211,12 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
     ``["/archive/inv"]``), with all their recordings, also those under other
     roots: a patient is published as a whole. By default every known root is
     processed. Removed patients stay removed unless ``restore_removed``.
+
+    The file status, the patients to do and the written counts are small but
+    have long plans and several readers each. They are checkpointed, so each
+    is worked out once and the queries over them stay short.
     """
+    ensure_checkpoint_dir(spark)
     a = archive or Archive(spark, folder, horizon_s=horizon_s)
     run_id = new_run_id()
     st = ingest_status(a, verify_pieces)
@@ -216,15 +224,14 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         from ictaflow.plans.catalog_jobs import roots_mapping
         chosen = st.where(F.col("dataset").isin(sorted(set(roots_mapping(root_folders).values()))))
         st = st.join(chosen.select("patient_id").distinct(), "patient_id", "left_semi")
-    st = st.cache()
+    st = st.checkpoint()
     (status_report(st).write.mode("append").parquet(f"{out}/file_status/run_id={run_id}"))
     failures = status.ingest_failures(st, limit)
     failures.write.mode("append").parquet(f"{out}/ingest_failures/run_id={run_id}")
     over = [r["patient_id"] for r in failures.where("over_limit").select("patient_id").collect()]
     if strict and over:
-        st.unpersist()
         raise OverLimitError(f"patients over the failure limit: {sorted(over)}")
-    fp = patient_fingerprints(a, horizon_s)
+    fp = patient_fingerprints(a, horizon_s, st)
     if root_folders is not None:
         fp = fp.join(st.select("patient_id").distinct(), "patient_id", "left_semi")
     todo = (st.select("patient_id").unionByName(fp.select("patient_id"))
@@ -236,27 +243,26 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         todo = (todo.join(old, "patient_id", "left")
                 .where(F.col("_old").isNull() | (~removed & (F.col("_partial") | (F.col("_old") != F.col("fingerprint")))))
                 .drop("_old", "_partial"))
-    todo = todo.withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(waves))).cache()
+    todo = todo.withColumn("wave", F.pmod(F.xxhash64("patient_id"), F.lit(waves))).checkpoint()
     done_waves = 0
     n_written = 0
     for wave in range(waves):
         if max_waves is not None and done_waves >= max_waves:
             break
         wave_patients = todo.where(F.col("wave") == wave).select("patient_id", "fingerprint")
-        if wave_patients.limit(1).count() == 0:
+        ids = [r["patient_id"] for r in wave_patients.select("patient_id").collect()]
+        if not ids:
             continue
-        st_w = st.join(F.broadcast(wave_patients.select("patient_id")), "patient_id", "left_semi") \
-            if wave_patients.count() <= 100_000 else st.join(wave_patients.select("patient_id"),
-                                                            "patient_id", "left_semi")
+        chosen = wave_patients.select("patient_id")
+        st_w = st.join(F.broadcast(chosen) if len(ids) <= 100_000 else chosen, "patient_id", "left_semi")
         rows = chunk_rows(a, st_w, horizon_s)
         path = f"{out}/chunk_versions/run_id={run_id}"
         (rows.sortWithinPartitions("patient_id", "seizure_state", "data_type")
          .write.mode("append").partitionBy("patient_id", "seizure_state", "data_type")
          .parquet(path))
-        ids = [r["patient_id"] for r in wave_patients.select("patient_id").collect()]
         written = (spark.read.schema(_stored_schema()).option("basePath", f"{out}/chunk_versions")
                    .parquet(path).where(F.col("patient_id").isin(ids))
-                   .groupBy("patient_id", "recording_id").agg(F.count(F.lit(1)).alias("n")))
+                   .groupBy("patient_id", "recording_id").agg(F.count(F.lit(1)).alias("n")).checkpoint())
         excluded = incomplete_recordings(st_w, written)
         excluded.write.mode("append").parquet(f"{out}/excluded/run_id={run_id}")
         counts = (written.join(excluded.select("recording_id"), "recording_id", "left_anti")
@@ -270,8 +276,6 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         manifest.coalesce(1).write.mode("append").parquet(f"{out}/published")
         n_written += len(ids)
         done_waves += 1
-    todo.unpersist()
-    st.unpersist()
     return {"run_id": run_id, "patients_published": n_written, "over_limit": sorted(over),
             "complete": max_waves is None or done_waves >= waves}
 

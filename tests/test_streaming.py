@@ -8,8 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 import archive_builder
-from ictaflow.plans import catalog_reports
+from ictaflow.plans import catalog_reports, ingest
+from ictaflow.plans.archive import Archive
 from ictaflow.schemas import LEGACY_CHUNKS, TREE_FILES
 from ictaflow.streaming import jobs
 
@@ -84,3 +87,21 @@ def test_ingest_latency_keeps_recorded_times(spark, work_dir):
     for path, r in first.items():
         assert r.n_chunks == counts.get(path[len("/archive/"):-len(".data")], 0)
         assert r.latency_s > 0 if r.n_chunks else r.published_at is r.latency_s is None
+
+
+def test_ingest_parses_each_header_once(spark, work_dir):
+    folder = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+    archive_builder.build(folder)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def noted(content):
+        parsed.add(1)
+        return content
+
+    a = Archive(spark, folder)
+    n = a.head_texts.count()
+    a.head_texts = a.head_texts.withColumn("content", F.udf(noted, "string").asNondeterministic()("content"))
+    out = tempfile.mkdtemp(prefix="ingest-", dir=work_dir)
+    ingest.ingest(spark, folder, out, archive=a)
+    assert ingest.read_chunks(spark, out).count() > 0
+    assert 0 < parsed.value <= n
