@@ -20,10 +20,19 @@ from ictaflow.sources import signal
 
 CHUNK_PARTITIONS = ["patient_id", "seizure_state", "data_type"]
 ROWS_PER_FILE = 200_000       # about 100 MB of 64-value chunks per output file
+LEAST_TASK_ROWS = 2_000       # fewer rows are not worth a write task of their own
+
+
+def _n_write_tasks(df: DataFrame) -> int:
+    """Tasks for a write in ranges of the layout columns. Its time goes into
+    opening the files of many layout folders, so a small table is also dealt
+    over the session's shuffle partitions; each further task splits at most one
+    folder's file."""
+    rows = df.count()
+    tasks = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // LEAST_TASK_ROWS)
+    return max(1, tasks, -(-rows // ROWS_PER_FILE))
 
 
-def _n_files(df: DataFrame) -> int:
-    return max(1, -(-df.count() // ROWS_PER_FILE))
 LEGACY_COLUMNS = ["id", "patient_id", "seizure_state", "data_type", "data"]
 
 
@@ -68,11 +77,9 @@ def import_legacy_chunks(spark: SparkSession, folder: str, out: str | None = Non
         attempt = f"attempt={k}-{versions.new_run_id()}"
         part = legacy.where(F.col("id").between(max(k * range_ids, -2 ** 63), min((k + 1) * range_ids, 2 ** 63) - 1))
         checked = legacy_reasons(part, a.patients).cache()
-        valid = (checked.where(F.size("reasons") == 0)
-                 .select("id", "patient_id", "seizure_state", "data_type",
-                         payloads.unpack_values(F.col("data")).alias("values")))
-        n_files = _n_files(checked.where(F.size("reasons") == 0))
-        (valid.repartitionByRange(n_files, *CHUNK_PARTITIONS, "id")
+        valid = checked.where(F.size("reasons") == 0)
+        (valid.repartitionByRange(_n_write_tasks(valid), *CHUNK_PARTITIONS, "id")
+         .select("id", *CHUNK_PARTITIONS, payloads.unpack_values(F.col("data")).alias("values"))
          .write.partitionBy(*CHUNK_PARTITIONS).parquet(f"{out}/chunks/{attempt}"))
         (checked.where(F.size("reasons") > 0).select(*LEGACY_COLUMNS, "reasons")
          .write.parquet(f"{out}/quarantine/{attempt}"))
@@ -202,7 +209,7 @@ def relayout_chunks(spark: SparkSession, folder: str, layout: str = "patient_sta
     legacy = Archive(spark, folder).legacy.select(F.col("id").cast("bigint").alias("id"),
                                                   "patient_id", "seizure_state", "data_type", "data")
     run = versions.new_run_id()
-    n = _n_files(legacy)
+    n = _n_write_tasks(legacy)
     versions.write_version(legacy.repartitionByRange(n, *cols, "id").sortWithinPartitions(*cols, "id"),
                            out, "chunks", run, partition_by=cols)
     versions.publish(spark, out, ["chunks"], run)

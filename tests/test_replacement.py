@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 import archive_builder
@@ -37,3 +38,19 @@ def test_each_patient_has_one_origin(spark, work_dir):
     assert len(kept) == 2
     assert table.select("id").distinct().count() == table.count() == fresh.count() + len(kept)
     assert rows(replacement.replace_legacy_chunks(spark, folder, out)) == rows(table)
+
+
+def test_legacy_import_writes_in_parallel(spark, work_dir):
+    folder = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+    archive_builder.build(folder)
+    chunks = pq.read_table(f"{folder}/data_chunks.parquet")
+    n = 10_000
+    row = next(r for r in chunks.to_pylist() if r["patient_id"] is not None and r["data"])
+    # chunks made up for the test: one known patient, all states and types
+    many = [row | {"id": i, "seizure_state": i % 3, "data_type": i % 4, "data": bytes(8)} for i in range(n)]
+    pq.write_table(pa.Table.from_pylist(many, schema=chunks.schema), f"{folder}/data_chunks.parquet")
+    out = tempfile.mkdtemp(prefix="import-", dir=work_dir)
+    got = chunk_jobs.import_legacy_chunks(spark, folder, out)
+    assert got.count() == got.select("id").distinct().count() == n
+    tasks = {f.name.split("-")[1] for f in pathlib.Path(out, "chunks").rglob("part-*.parquet")}
+    assert len(tasks) > 1
