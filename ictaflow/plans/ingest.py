@@ -43,6 +43,8 @@ from ictaflow.sources import signal
 
 
 REMOVED = "removed"    # fingerprint of a patient whose chunks were removed on purpose
+PUBLISHED = ("patient_id int, run_id string, fingerprint string, n_chunks bigint, published_at timestamp, "
+             "excluded array<string>")
 
 
 class OverLimitError(RuntimeError):
@@ -154,7 +156,7 @@ def published(spark: SparkSession, out: str) -> DataFrame | None:
     """Latest published row per patient, or None before the first publish."""
     if not _exists(spark, f"{out}/published"):
         return None
-    pub = spark.read.parquet(f"{out}/published")
+    pub = spark.read.schema(PUBLISHED).parquet(f"{out}/published")
     latest = pub.groupBy("patient_id").agg(
         F.max_by(F.struct("run_id", "fingerprint", "n_chunks", "excluded"), "published_at").alias("p"))
     return latest.select("patient_id", "p.run_id", "p.fingerprint", "p.n_chunks", "p.excluded")
@@ -257,14 +259,17 @@ def ingest(spark: SparkSession, folder: str, out: str, strict: bool = False,
         st_w = st.join(F.broadcast(chosen) if len(ids) <= 100_000 else chosen, "patient_id", "left_semi")
         rows = chunk_rows(a, st_w, horizon_s)
         path = f"{out}/chunk_versions/run_id={run_id}"
+        # samples hardly repeat, so a dictionary of them only costs time
         (rows.sortWithinPartitions("patient_id", "seizure_state", "data_type")
-         .write.mode("append").partitionBy("patient_id", "seizure_state", "data_type")
-         .parquet(path))
+         .write.mode("append").option("parquet.enable.dictionary#values.list.element", "false")
+         .partitionBy("patient_id", "seizure_state", "data_type").parquet(path))
         written = (spark.read.schema(_stored_schema()).option("basePath", f"{out}/chunk_versions")
                    .parquet(path).where(F.col("patient_id").isin(ids))
                    .groupBy("patient_id", "recording_id").agg(F.count(F.lit(1)).alias("n")).checkpoint())
         excluded = incomplete_recordings(st_w, written)
         excluded.write.mode("append").parquet(f"{out}/excluded/run_id={run_id}")
+        excluded = (spark.read.schema(excluded.schema).parquet(f"{out}/excluded/run_id={run_id}")
+                    .join(F.broadcast(chosen) if len(ids) <= 100_000 else chosen, "patient_id", "left_semi"))
         counts = (written.join(excluded.select("recording_id"), "recording_id", "left_anti")
                   .groupBy("patient_id").agg(F.sum("n").alias("n_chunks")))
         bad = excluded.groupBy("patient_id").agg(F.collect_list("recording_id").alias("excluded"))

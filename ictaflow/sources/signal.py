@@ -34,8 +34,9 @@ from ictaflow.sources.files import open_location
 WINDOW_FRAMES = 256                  # output frames per one-second window
 BLOCK_WINDOWS = 60                   # windows per block (one minute at 256 Hz)
 
-BLOCKS_PER_TASK = 4                  # consecutive blocks that share a task, at least
-MAX_TASKS = 20_000                   # larger archives put more blocks in a task
+TASK_BYTES = 32 << 20                # signal bytes of consecutive blocks that share a task
+TASKS_PER_CORE = 3                   # smaller archives are dealt over this many tasks a core
+MAX_TASKS = 20_000                   # larger archives put more bytes in a task
 
 MODES = ("raw", "stats", "histogram", "decimated", "normalized", "windows", "chunks")
 
@@ -65,23 +66,36 @@ def overlap_expr(qs: list[int]) -> "F.Column":
 
 
 class BlockPlan:
-    """Block rows (one per (path, block_id)) with the file count, block
-    count and decimation factors that sized them."""
+    """Block rows (one per (path, block_id)) with the file count, signal
+    bytes and decimation factors that sized them."""
 
-    def __init__(self, rows: DataFrame, n_files: int, n_blocks: int, factors: list[int],
+    def __init__(self, rows: DataFrame, n_files: int, n_bytes: int, factors: list[int],
                  geometry: DataFrame | None = None):
         self.rows = rows
         self.n_files = n_files
-        self.n_blocks = n_blocks
+        self.n_bytes = n_bytes
         self.factors = factors
         # per-file geometry, taken before callers add columns to the rows
         self.geometry = geometry if geometry is not None else (
             rows.where(F.col("block_id") == 0)
-            .select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base"))
+            .select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "byte_base"))
 
     def with_rows(self, rows: DataFrame) -> "BlockPlan":
         """The same plan with extra per-block columns (labels, names)."""
-        return BlockPlan(rows, self.n_files, self.n_blocks, self.factors, self.geometry)
+        return BlockPlan(rows, self.n_files, self.n_bytes, self.factors, self.geometry)
+
+    def task_bytes(self, max_tasks: int = MAX_TASKS) -> int:
+        """Signal bytes for one task: :data:`TASK_BYTES`, less where that would
+        leave cores idle and more where it would take over ``max_tasks`` tasks."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        even = -(-self.n_bytes // (TASKS_PER_CORE * cores))
+        return max(1, min(TASK_BYTES, even), -(-self.n_bytes // max_tasks))
+
+
+def task_number(task_bytes: int) -> "F.Column":
+    """The task of a block: by the signal bytes before it in file-path order."""
+    before = F.col("byte_base") + F.col("block_id") * F.col("block_in") * F.col("frame_bytes")
+    return F.floor(before / task_bytes).cast("int")
 
 
 def block_plan(files: DataFrame, filtered: bool = True,
@@ -91,18 +105,19 @@ def block_plan(files: DataFrame, filtered: bool = True,
     ``files`` needs: data_file, recording_id, num_channels, n_frames and q
     (1 for a raw read); any other columns are carried to the block rows.
     Adds frame_bytes, block geometry (core and input frame ranges, byte
-    range), first_chunk and block_base: blocks are numbered consecutively over
-    files in path order (a patient's files are adjacent), so consecutive
-    blocks of one patient can share a task. The numbering, the counts and the
-    decimation factors present come from one small aggregation over the
-    per-file rows, which are checkpointed there.
+    range), first_chunk and byte_base, the signal bytes of all files before this
+    one in path order (a patient's files are adjacent), so consecutive blocks of
+    one patient can share a task, however short its files are. These sums, the
+    file count and the decimation factors present come from one small
+    aggregation over the per-file rows, which are checkpointed there.
     """
     f = (files.withColumn("frame_bytes", (2 * F.col("num_channels")).cast("bigint"))
          .withColumn("block_in", (F.lit(block_windows * WINDOW_FRAMES) * F.col("q")).cast("bigint"))
          .withColumn("n_blocks", F.ceil(F.col("n_frames") / F.col("block_in")).cast("bigint"))
+         .withColumn("n_bytes", F.col("n_frames") * F.col("frame_bytes"))
          .where(F.col("n_blocks") > 0))
-    f, n_files, n_blocks, qs = running_total(f, ["data_file"], "n_blocks", "block_base",
-                                             collect_set_of="q")
+    f, n_files, n_bytes, qs = running_total(f, ["data_file"], "n_bytes", "byte_base",
+                                            collect_set_of="q")
     f = f.withColumn("overlap", overlap_expr(qs) if filtered else F.lit(0).cast("bigint"))
     b = f.withColumn("block_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                       F.col("n_blocks") - 1)))
@@ -114,19 +129,19 @@ def block_plan(files: DataFrame, filtered: bool = True,
          .withColumn("byte_lo", F.col("in_lo") * F.col("frame_bytes"))
          .withColumn("byte_hi", F.col("in_hi") * F.col("frame_bytes"))
          .withColumn("first_chunk", (F.col("block_id") * block_windows).cast("int")))
-    return BlockPlan(b.withColumnRenamed("data_file", "path"), n_files, n_blocks, qs)
+    return BlockPlan(b.withColumnRenamed("data_file", "path"), n_files, n_bytes, qs)
 
 
 def assign_pieces(blocks: DataFrame, files: DataFrame, n_files: int,
-                  blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
+                  task_bytes: int = TASK_BYTES) -> DataFrame:
     """(path, block_id, task_no, byte_offset, payload) for every block a
     piece touches.
 
     ``files`` is the per-file geometry (path, frame_bytes, block_in, overlap,
-    n_blocks, block_base); it has ``n_files`` rows (counted when the plan was
+    n_blocks, byte_base); it has ``n_files`` rows (counted when the plan was
     made) and is broadcast when that count is within the broadcast bound.
     """
-    geo = files.select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "block_base")
+    geo = files.select("path", "frame_bytes", "block_in", "overlap", "n_blocks", "byte_base")
     p = blocks.join(F.broadcast(geo) if n_files <= MAX_BROADCAST_ROWS else geo, "path")
     bb = F.col("block_in") * F.col("frame_bytes")
     pb = F.col("overlap") * F.col("frame_bytes")
@@ -137,8 +152,8 @@ def assign_pieces(blocks: DataFrame, files: DataFrame, n_files: int,
          .withColumn("block_id", F.explode(F.sequence(lo, hi))))
     touches = ((F.col("byte_offset") < (F.col("block_id") + 1) * bb + pb)
                & (end > F.col("block_id") * bb - pb))
-    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
-    return p.where(touches).select("path", "block_id", task.alias("task_no"), "byte_offset", "payload")
+    return p.where(touches).select("path", "block_id", task_number(task_bytes).alias("task_no"),
+                                   "byte_offset", "payload")
 
 
 # ---- executor side ----------------------------------------------------------
@@ -371,8 +386,8 @@ def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
     """Decode every block of ``plan`` (from :func:`block_plan`) in the given
     mode.
 
-    Pieces (routed to their blocks) and block rows are unioned and hash
-    partitioned on a task number: consecutive blocks in file-path order share
+    Pieces (routed to their blocks) and block rows are unioned and partitioned
+    by a task number: consecutive blocks in file-path order share
     a task number, so a task holds blocks of few patients and writes few
     partition folders. There are at most ``max_tasks`` tasks, however large the
     archive; a task decodes its blocks one at a time and sorts them on disk. Grouping by (task, file, block) then needs no further shuffle,
@@ -380,15 +395,14 @@ def decode(blocks_table: DataFrame, plan: BlockPlan, mode: str,
     """
     cols = {"chunks": INGEST_BLOCK_COLUMNS, "windows": WINDOW_BLOCK_COLUMNS}.get(mode, BLOCK_COLUMNS)
     rows = plan.rows
-    blocks_per_task = max(BLOCKS_PER_TASK, -(-plan.n_blocks // max_tasks))
-    pieces = (assign_pieces(blocks_table, plan.geometry, plan.n_files, blocks_per_task)
+    task_bytes = plan.task_bytes(max_tasks)
+    pieces = (assign_pieces(blocks_table, plan.geometry, plan.n_files, task_bytes)
               .withColumn("kind", F.lit("piece")))
-    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
     params = rows.select(*[c if c in rows.columns else F.lit(0).alias(c) for c in cols],
-                         task.alias("task_no"), F.lit("block").alias("kind"))
+                         task_number(task_bytes).alias("task_no"), F.lit("block").alias("kind"))
     both = pieces.unionByName(params, allowMissingColumns=True)
-    n_tasks = max(1, -(-plan.n_blocks // blocks_per_task))
-    grouped = both.repartition(n_tasks, "task_no").groupBy("task_no", "path", "block_id")
+    n_tasks = max(1, -(-plan.n_bytes // task_bytes))
+    grouped = both.repartitionById(n_tasks, "task_no").groupBy("task_no", "path", "block_id")
     return grouped.applyInArrow(decode_block(mode, sample_type), decode_schema(mode).spark)
 
 
@@ -419,10 +433,9 @@ def decode_in_place(plan: BlockPlan, mode: str, sample_type: str = "uint16", max
         if file is not None:
             file.close()
 
-    blocks_per_task = max(BLOCKS_PER_TASK, -(-plan.n_blocks // max_tasks))
-    task = ((F.col("block_base") + F.col("block_id")) / blocks_per_task).cast("bigint")
-    rows = plan.rows.select(*cols, "location", task.alias("task_no"))
-    return (rows.repartition(max(1, -(-plan.n_blocks // blocks_per_task)), "task_no")
+    task_bytes = plan.task_bytes(max_tasks)
+    rows = plan.rows.select(*cols, "location", task_number(task_bytes).alias("task_no"))
+    return (rows.repartitionById(max(1, -(-plan.n_bytes // task_bytes)), "task_no")
             .sortWithinPartitions("path", "block_id").mapInArrow(run, schema.spark))
 
 

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from ictaflow.plans.versions import path_exists
 
+LOG = "batch_id bigint, folder string"
+
 
 def committed(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     log = f"{out}/_commits/{name}"
     if not path_exists(spark, log):
         return None
-    return (spark.read.parquet(log).groupBy("batch_id")
+    return (spark.read.schema(LOG).parquet(log).groupBy("batch_id")
             .agg(F.min("folder").alias("folder")))
 
 
@@ -37,8 +39,9 @@ def write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> str:
 
 
 def commit(spark: SparkSession, out: str, name: str, batch_id: int, folder: str) -> None:
-    (spark.createDataFrame([(int(batch_id), folder)], "batch_id bigint, folder string")
-     .coalesce(1).write.mode("append").parquet(f"{out}/_commits/{name}"))
+    row = F.lit(int(batch_id)).cast("bigint").alias("batch_id"), F.lit(folder).alias("folder")
+    (spark.range(0, 1, numPartitions=1).select(*row)
+     .write.mode("append").parquet(f"{out}/_commits/{name}"))
 
 
 def read_committed(spark: SparkSession, out: str, name: str, schema=None) -> DataFrame | None:

@@ -144,9 +144,7 @@ def start_ingest_stream(spark: SparkSession, listing_stream: DataFrame, folder:
         seen = batches.read_committed(spark, out, "listing", TREE_FILES)
         a = Archive(spark, folder, listing=seen)
         ingest_job.ingest(spark, folder, f"{out}/chunks", archive=a)
-        done = batches.write_batch(spark.createDataFrame([(int(batch_id),)], "batch_id bigint"),
-                                   out, "ingested_marker", batch_id)
-        batches.commit(spark, out, "ingested", batch_id, done)
+        batches.commit(spark, out, "ingested", batch_id, f"{out}/chunks")
 
     writer = listing_stream.writeStream.foreachBatch(sink)
     return _run(writer, checkpoint, available_now)

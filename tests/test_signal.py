@@ -241,3 +241,16 @@ def test_windows_hold_normalised_frames_and_times(spark, built):
         assert r["frames"] == [frames[r["recording_id"]][first * 256 + k] for k in range(256)]
         assert r["start_ts"] == start + dt.timedelta(seconds=first)
         assert r["end_ts"] == start + dt.timedelta(seconds=first + 1)
+
+
+def test_short_files_share_decode_tasks(spark):
+    """400 files of 3 frames, made up for the test: every file is decoded, in few tasks."""
+    frames = [[k, 2 * k, 7, 9, k, 1] for k in range(400)]
+    files = spark.createDataFrame([(f"/f/{k:03d}.data", f"r{k}", 2, 3, 1) for k in range(400)],
+                                  "data_file string, recording_id string, num_channels int, n_frames bigint, q int")
+    pieces = spark.createDataFrame([(f"/f/{k:03d}.data", 0, bytearray(np.array(v, "<u2").tobytes()))
+                                    for k, v in enumerate(frames)], "path string, byte_offset bigint, payload binary")
+    got = signal.decode(pieces, signal.block_plan(files, filtered=False), "stats")
+    sums = {(r.recording_id, r.channel_idx): r.sum_value for r in got.collect()}
+    assert sums == {(f"r{k}", c): sum(v[c::2]) for k, v in enumerate(frames) for c in (0, 1)}
+    assert got.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
